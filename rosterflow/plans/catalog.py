@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.functions.text import file_stem_before_dot, remove_space
 from rosterflow.operators import catalog as ops
 from rosterflow.operators.paging import plan_pages
 from rosterflow.schemas import DEFAULT_TEMPLATE_NAME
@@ -86,3 +87,19 @@ def run_plan_export(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     return paths
 
 
+
+
+def artifact_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """File names the export, dedup and upload steps derive from each segment name."""
+    return names_of_artifacts(Tables(spark, data_dir).segments)
+
+
+def names_of_artifacts(segments: DataFrame, page_no: int = 1) -> DataFrame:
+    """``<name>.csv``; ``<name without white space>-part-<page>.csv``; ``<text before the first dot>.json``."""
+    csv_name = F.concat(F.col("name"), F.lit(".csv"))
+    return segments.select(
+        "segment_id",
+        csv_name.alias("csv_name"),
+        F.concat(remove_space("name"), F.lit(f"-part-{page_no}.csv")).alias("part_name"),
+        F.concat(file_stem_before_dot(csv_name), F.lit(".json")).alias("json_name"),
+    )

@@ -1,0 +1,87 @@
+"""Each query against its reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from rosterflow.plans import audiences, batches, catalog, dedup, members, paging, sql
+from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
+
+QUERIES = {
+    "dedup_segments_by_size": dedup.dedup_segments_by_size,
+    "dedup_summary": dedup.dedup_summary,
+    "dedup_fitments_first": dedup.dedup_fitments_first,
+    "dedup_by_email": dedup.dedup_by_email,
+    "segment_bytes": dedup.segment_bytes,
+    "segment_priority": dedup.segment_priority,
+    "normalize_year": dedup.normalize_year,
+    "union_segments": dedup.union_segments,
+    "merge_fitments": dedup.merge_fitments,
+    "compare_segments": dedup.compare_segments,
+    "remove_duplicates": dedup.remove_duplicates,
+    "identical_segments": dedup.identical_segments,
+    "segment_overlap_matrix": dedup.segment_overlap_matrix,
+    "near_copy_segments": dedup.near_copy_segments,
+    "scan_manifest": catalog.scan_manifest,
+    "validate_manifest": catalog.validate_manifest,
+    "segment_counts": catalog.segment_counts,
+    "segment_size_report": catalog.segment_size_report,
+    "nonempty_segments": catalog.nonempty_segments,
+    "scan_segments": catalog.scan_segments,
+    "scan_audiences": catalog.scan_audiences,
+    "lookup_audience": catalog.lookup_audience,
+    "plan_segment_export": catalog.plan_segment_export,
+    "artifact_names": catalog.artifact_names,
+    "export_plan": paging.export_plan,
+    "page_ranges": paging.page_ranges,
+    "export_request_ops": paging.export_request_ops,
+    "export_completeness": paging.export_completeness,
+    "refetch_missing_pages": paging.refetch_missing_pages,
+    "export_segments_from_pages": paging.export_segments_from_pages,
+    "flatten_members": paging.flatten_members,
+    "scan_member_pages": paging.scan_member_pages,
+    "scan_segment_members": paging.scan_segment_members,
+    "paginate_members": paging.paginate_members,
+    "page_slice": paging.page_slice,
+    "template_fields": audiences.template_fields,
+    "add_text_fields": audiences.add_text_fields,
+    "parse_audience_registry": audiences.parse_audience_registry,
+    "route_members": audiences.route_members,
+    "load_members_to_audiences": audiences.load_members_to_audiences,
+    "filter_subscribed": members.filter_subscribed,
+    "subscriber_hashes": members.subscriber_hashes,
+    "subscribed_counts": members.subscribed_counts,
+    "scan_audience_members": members.scan_audience_members,
+    "cross_audience_duplicates": members.cross_audience_duplicates,
+    "latest_audience_members": members.latest_audience_members,
+    "upload_conflicts": members.upload_conflicts,
+    "delete_member_ops": members.delete_member_ops,
+    "delete_members": members.delete_members,
+    "clear_audience": members.clear_audience,
+    "clear_segment": members.clear_segment,
+    "delete_audience": members.delete_audience,
+    "upsert_members_snapshot": members.upsert_members_snapshot,
+    "create_member_ops": members.create_member_ops,
+    "nest_members": members.nest_members,
+    "batch_status_report": batches.batch_status_report,
+    "lookup_batch": batches.lookup_batch,
+    "batch_error_summary": batches.batch_error_summary,
+    "stalled_batches": batches.stalled_batches,
+    "archive_name": batches.archive_name,
+}
+
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_reference_sql(spark, name, folder):
+    where = data_dir(folder)
+    got = rows_of_spark(QUERIES[name](spark, where))
+    want = rows_of_sql(duck(where), sql.load(name))
+    assert_same_rows(got, want, f"{name} on {folder}")
+
+
+def test_every_sql_file_has_a_query():
+    streamed = {"ingest_pages_stream", "stream_export_progress", "stream_batch_throughput"}
+    assert set(sql.available()) - streamed <= set(QUERIES)
