@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from rosterflow.schemas import MISSING_YEAR
 
-# Unicode white space at either end of a value (covers tabs and the no-break space).
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-_ANY_SPACE = r"(?U)\s+"
+# The Unicode White_Space characters: tab to carriage return, space, next line, no-break
+# space, ogham space mark, en quad to hair space, line and paragraph separators, narrow
+# no-break space, medium mathematical space and ideographic space.
+WHITE_SPACE = "".join(
+    chr(c) for c in (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
+                     0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+)
 _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -19,13 +23,13 @@ def col(c: str | Column) -> Column:
 
 
 def trim_space(c: str | Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.trim(col(c), F.lit(WHITE_SPACE))
 
 
 def remove_space(c: str | Column) -> Column:
     """Remove every Unicode white-space character."""
-    return F.regexp_replace(col(c), _ANY_SPACE, "")
+    return F.translate(col(c), WHITE_SPACE, "")
 
 
 def parse_long(c: str | Column) -> Column:
@@ -56,7 +60,7 @@ def csv_field_bytes(c: str | Column) -> Column:
     is wrapped in quotes with inner quotes doubled."""
     v = F.coalesce(col(c), F.lit(""))
     quotes = F.length(v) - F.length(F.replace(v, F.lit('"'), F.lit("")))
-    needs_quotes = v.rlike('[,"\r\n]')
+    needs_quotes = F.length(F.translate(v, ',"\r\n', "")) < F.length(v)
     return F.octet_length(v) + F.when(needs_quotes, quotes + 2).otherwise(0)
 
 
