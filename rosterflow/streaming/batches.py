@@ -11,26 +11,28 @@ from rosterflow.schemas import MEMBER_COLUMNS
 from rosterflow.sources.archives import pick_data_entry, scan_batch_archives
 from rosterflow.streaming.common import StreamRun, file_stream, run_until_caught_up, start, write_batch
 
-# How far behind the newest completion time a finished snapshot may arrive and still count.
-# Snapshots land at most about three days late, so four days loses none of them.
-DEFAULT_LATENESS = "4 days"
+# By default batches are remembered for good, so a snapshot counts however late it lands.
+DEFAULT_LATENESS = None
 
 
-def finished_once(snapshots: DataFrame, lateness: str, operation: str | None = None) -> DataFrame:
-    """Each batch once, from its first finished snapshot.
+def finished_once(snapshots: DataFrame, lateness: str | None, operation: str | None = None) -> DataFrame:
+    """Each batch once, from the first finished snapshot that arrives for it.
 
-    All finished snapshots of a batch carry the same completed_at, so de-duplicating on
-    (batch_id, completed_at) under a watermark on completed_at keeps state bounded: a
-    batch is forgotten once the watermark passes its completion, and any later copy of it
-    is older than the watermark and dropped as the repeat it is.
+    Without ``lateness`` the state store keeps one small key per finished batch, so a
+    repeated or late snapshot of a batch is never counted again, also across restarts.
+    With ``lateness`` (e.g. "4 days") a watermark on completed_at bounds that state: a
+    batch is forgotten once the watermark passes it, and snapshots completed before the
+    watermark are dropped.
     """
     done = snapshots.where(F.col("status") == "finished")
     if operation:
         done = done.where(F.col("operation") == operation)
-    return done.withWatermark("completed_at", lateness).dropDuplicates(["batch_id", "completed_at"])
+    if lateness:
+        return done.withWatermark("completed_at", lateness).dropDuplicatesWithinWatermark(["batch_id"])
+    return done.dropDuplicates(["batch_id"])
 
 
-def track_throughput(spark: SparkSession, snapshots_path: str, run: StreamRun, lateness: str = DEFAULT_LATENESS,
+def track_throughput(spark: SparkSession, snapshots_path: str, run: StreamRun, lateness: str | None = DEFAULT_LATENESS,
                      max_files: int | None = None, available_now: bool = True):
     """Hourly finished batches and operations per operation type, updated as snapshots arrive.
 
@@ -39,7 +41,10 @@ def track_throughput(spark: SparkSession, snapshots_path: str, run: StreamRun, l
     """
     schema = spark.read.parquet(snapshots_path).schema
     stream = file_stream(spark, snapshots_path, schema, max_files)
-    hourly = finished_once(stream, lateness).groupBy(F.window("completed_at", "1 hour"), "operation").agg(
+    # The hour is computed with date_trunc rather than window(), which would silently drop a
+    # finished snapshot whose completed_at is missing; such a batch is kept under a NULL hour.
+    hour = F.date_trunc("hour", "completed_at").alias("window_start")
+    hourly = finished_once(stream, lateness).groupBy(hour, "operation").agg(
         F.count(F.lit(1)).alias("n_batches"),
         F.sum("finished_operations").alias("operations_finished"),
         F.sum("errored_operations").alias("operations_errored"),
@@ -47,7 +52,7 @@ def track_throughput(spark: SparkSession, snapshots_path: str, run: StreamRun, l
 
     def sink(updated: DataFrame, batch_id: int) -> None:
         rows = updated.select(
-            F.col("window.start").alias("window_start"), "operation",
+            "window_start", "operation",
             F.col("n_batches").cast("bigint").alias("n_batches"),
             F.col("operations_finished").cast("bigint").alias("operations_finished"),
             F.col("operations_errored").cast("bigint").alias("operations_errored"),
@@ -68,7 +73,7 @@ def throughput_table(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def stream_batch_throughput(spark: SparkSession, snapshots_path: str, run: StreamRun | None = None,
-                            lateness: str = DEFAULT_LATENESS, max_files: int | None = None) -> DataFrame:
+                            lateness: str | None = DEFAULT_LATENESS, max_files: int | None = None) -> DataFrame:
     """Run the throughput stream until caught up and return the hourly table."""
     run = run or StreamRun.fresh(spark, "batch-throughput")
     run_until_caught_up(track_throughput(spark, snapshots_path, run, lateness, max_files))
@@ -76,7 +81,7 @@ def stream_batch_throughput(spark: SparkSession, snapshots_path: str, run: Strea
 
 
 def decode_finished_exports(spark: SparkSession, snapshots_path: str, archives: DataFrame, run: StreamRun,
-                            lateness: str = DEFAULT_LATENESS, max_files: int | None = None,
+                            lateness: str | None = DEFAULT_LATENESS, max_files: int | None = None,
                             available_now: bool = True):
     """Decode the result archive of each export batch once, when it first reports finished.
 
@@ -114,7 +119,7 @@ def decoded_members(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 def decode_finished_export_batches(spark: SparkSession, snapshots_path: str, archives: DataFrame,
-                                   run: StreamRun | None = None, lateness: str = DEFAULT_LATENESS,
+                                   run: StreamRun | None = None, lateness: str | None = DEFAULT_LATENESS,
                                    max_files: int | None = None) -> DataFrame:
     """Run the export decoder until caught up and return the decoded members."""
     run = run or StreamRun.fresh(spark, "finished-exports")

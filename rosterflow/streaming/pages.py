@@ -10,8 +10,13 @@ from rosterflow.streaming.common import StreamRun, file_stream, run_until_caught
 
 
 def _flatten_batch(pages: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(page copies, kept members) of one micro-batch of landed pages."""
-    copies = pages.select("segment_id", "page_no", "landed_at").distinct()
+    """(page copies, kept members) of one micro-batch of landed pages.
+
+    A copy is identified by (segment_id, page_no, landed_at); repeats of it in the batch
+    are read once.
+    """
+    pages = pages.dropDuplicates(["segment_id", "page_no", "landed_at"])
+    copies = pages.select("segment_id", "page_no", "landed_at")
     exploded = pages.join(counts, "segment_id").select(
         "segment_id", "page_no", "page_offset", "landed_at", "member_count",
         F.posexplode("members").alias("_i", "_m"),
@@ -45,13 +50,17 @@ def ingest_pages(spark: SparkSession, pages_path: str, segments: DataFrame, run:
 
 
 def ingested_members(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """The member table so far: for each page only the members of its latest landed copy."""
-    copies = spark.read.parquet(f"{run.output}/copies").drop("batch")
-    latest = copies.groupBy("segment_id", "page_no").agg(F.max("landed_at").alias("landed_at"))
-    members = spark.read.parquet(f"{run.output}/members").drop("batch")
-    kept = members.join(latest, ["segment_id", "page_no", "landed_at"], "left_semi")
+    """The member table so far: for each page only the members of its latest landed copy.
+
+    When the same copy landed in several micro-batches, the latest micro-batch's rows are used.
+    """
+    copies = spark.read.parquet(f"{run.output}/copies")
+    latest = copies.groupBy("segment_id", "page_no").agg(F.max(F.struct("landed_at", "batch")).alias("_c")).select(
+        "segment_id", "page_no", "_c.landed_at", "_c.batch")
+    members = spark.read.parquet(f"{run.output}/members")
+    kept = members.join(latest, ["segment_id", "page_no", "landed_at", "batch"], "left_semi")
     return kept.select("segment_id", "page_no", "position", "landed_at", *[
-        c for c in members.columns if c not in ("segment_id", "page_no", "position", "landed_at")])
+        c for c in members.columns if c not in ("segment_id", "page_no", "position", "landed_at", "batch")])
 
 
 def ingest_pages_stream(spark: SparkSession, pages_path: str, segments: DataFrame, run: StreamRun | None = None,
