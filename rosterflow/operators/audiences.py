@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import parse_long
-from rosterflow.operators.catalog import TEMPLATE_SETTINGS
+from rosterflow.operators.catalog import TEMPLATE_SETTINGS, audience_id_by_name
+from rosterflow.operators.common import bounded_broadcast
 from rosterflow.schemas import TAGS, TEMPLATE_EXCLUDED_TAGS
 
 REGISTRY_HEADER = "# id  name"
 
 
 def template_fields(audiences: DataFrame, merge_fields: DataFrame, template_name: str) -> DataFrame:
-    """The template's merge fields except exactly FNAME and LNAME, each made public."""
-    template = audiences.where(F.col("name") == template_name).select("list_id")
+    """The template's merge fields except exactly FNAME and LNAME, each made public.
+
+    The template is the audience with exactly this name (the smallest id if several).
+    """
+    template_id = audience_id_by_name(audiences, template_name)
     return (
-        merge_fields.join(template, "list_id", "left_semi")
+        merge_fields.where(F.col("list_id") == template_id)
         .where(~F.col("tag").isin(*TEMPLATE_EXCLUDED_TAGS))
         .select("tag", "name", "type", F.lit(True).alias("public"), "display_order")
     )
@@ -59,18 +63,20 @@ def create_audiences(manifest: DataFrame, audiences: DataFrame, merge_fields: Da
                      template_name: str, seed: str) -> DataFrame:
     """One new audience per manifest segment row with a list name, copying the template.
 
-    The template is matched by exact name through an equi-join on that name, so each
-    manifest row meets the single template row without a cross join.
+    Every manifest row meets the template through an equi-join on the template's id,
+    never a cross join. The template is one row (audience ids are unique) and its tag
+    list one aggregated row, so broadcasting both is bounded.
     """
-    template = audiences.where(F.col("name") == template_name).select(
-        F.col("name").alias("_template"), *TEMPLATE_SETTINGS
+    template_id = audience_id_by_name(audiences, template_name)
+    template = audiences.where(F.col("list_id") == template_id).select(
+        F.col("list_id").alias("_template"), *TEMPLATE_SETTINGS
     )
     fields = template_fields(audiences, merge_fields, template_name)
-    tags = fields.groupBy().agg(
+    tags = fields.agg(
         F.array_sort(F.collect_list(F.struct("display_order", "tag"))).alias("_f")
-    ).select(F.lit(template_name).alias("_template"), F.transform("_f", lambda f: f["tag"]).alias("field_tags"))
+    ).select(F.lit(template_id).alias("_template"), F.transform("_f", lambda f: f["tag"]).alias("field_tags"))
     wanted = manifest.where((F.col("kind") == "segment") & F.col("list_name").isNotNull()).select(
-        "pos", F.col("list_name").alias("name"), F.lit(template_name).alias("_template")
+        "pos", F.col("list_name").alias("name"), F.lit(template_id).alias("_template")
     )
     ids = new_audience_ids(wanted, audiences, seed)
     return (
@@ -85,10 +91,10 @@ def create_audiences(manifest: DataFrame, audiences: DataFrame, merge_fields: Da
 def new_audience_fields(created: DataFrame, audiences: DataFrame, merge_fields: DataFrame,
                         template_name: str) -> DataFrame:
     """The template's copied merge fields on every new audience (name, type, tag, public)."""
-    fields = template_fields(audiences, merge_fields, template_name).withColumn("_template", F.lit(template_name))
+    fields = template_fields(audiences, merge_fields, template_name).withColumn("_template", F.lit(1))
     return (
-        created.select("list_id", F.lit(template_name).alias("_template"))
-        .join(F.broadcast(fields), "_template")
+        created.select("list_id", F.lit(1).alias("_template"))
+        .join(bounded_broadcast(fields), "_template")
         .select("list_id", "tag", "name", "type", "public")
     )
 

@@ -38,6 +38,22 @@ def materialize_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return bounded_broadcast(df.checkpoint(eager=True), limit)
 
 
+def stage_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Used where a result feeds two later branches and both must see exactly the same rows
+    (for example ids assigned after a sampled range shuffle): the branches read the written
+    table instead of each recomputing it, and a lost executor re-reads files instead of
+    re-running the lineage.
+    """
+    from rosterflow.session import new_run_folder
+
+    spark = df.sparkSession
+    path = new_run_folder(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str],
                  right_keys: Sequence[str] | None = None) -> Column:
     """Join condition equating ``keys`` with NULL equal to NULL."""

@@ -259,10 +259,10 @@ def identical_segments(rows: DataFrame, keys: Sequence[str] = MEMBER_COLUMNS) ->
     copies = rows.groupBy("segment_id", *keys).agg(F.count(F.lit(1)).alias("_c"))
     h1 = F.xxhash64(row_fingerprint(keys, "a"), F.col("_c")).cast("decimal(38,0)")
     h2 = F.xxhash64(row_fingerprint(keys, "b"), F.col("_c")).cast("decimal(38,0)")
-    prints = copies.groupBy("segment_id").agg(
+    prints = materialize_small(copies.groupBy("segment_id").agg(
         F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
         F.sum(h1).alias("h1"), F.sum(h2).alias("h2"),
-    )
+    ))
     a = prints.alias("a")
     b = prints.alias("b")
     candidates = a.join(

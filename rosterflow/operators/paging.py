@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.paging import ceil_div, page_size
 from rosterflow.functions.payloads import segment_members_path
-from rosterflow.operators.common import bounded_broadcast
+from rosterflow.operators.common import bounded_broadcast, materialize_small
 from rosterflow.operators.ranking import number_rows
 from rosterflow.schemas import MEMBER_COLUMNS, TAGS
 
@@ -88,7 +88,7 @@ def paginate_members(rows: DataFrame, columns: Sequence[str] = MEMBER_COLUMNS) -
     counts = rows.groupBy("segment_id").agg(F.count(F.lit(1)).alias("_n"))
     sizes = counts.select("segment_id", page_size("_n").alias("_s"))
     numbered = number_rows(rows.select("segment_id", *columns), "segment_id", list(columns), "_r")
-    paged = numbered.join(bounded_broadcast(sizes), "segment_id")
+    paged = numbered.join(materialize_small(sizes), "segment_id")
     page_no = F.floor((F.col("_r") - 1) / F.col("_s")) + 1
     return paged.select(
         "segment_id", page_no.cast("bigint").alias("page_no"),

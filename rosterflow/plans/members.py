@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators import members as ops
+from rosterflow.operators.common import bounded_broadcast
 from rosterflow.operators.catalog import audience_id_by_name, segment_list_id
 from rosterflow.operators.operations import create_member_ops as create_ops
 from rosterflow.operators.operations import nest_members as nest
@@ -81,7 +82,7 @@ def _audience_tables(t: Tables, list_id: str) -> dict[str, tuple[DataFrame, Data
         "audiences": (t.audiences, t.audiences.where(F.col("list_id") != list_id)),
         "merge_fields": (t.merge_fields, t.merge_fields.where(F.col("list_id") != list_id)),
         "segments": (t.segments, t.segments.where(F.col("list_id") != list_id)),
-        "segment_rows": (t.segment_rows, t.segment_rows.join(F.broadcast(owned), "segment_id", "left_anti")),
+        "segment_rows": (t.segment_rows, t.segment_rows.join(bounded_broadcast(owned), "segment_id", "left_anti")),
         "audience_members": (t.audience_members, t.audience_members.where(F.col("list_id") != list_id)),
     }
 

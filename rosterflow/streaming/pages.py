@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rosterflow.operators.common import bounded_broadcast
 from rosterflow.operators.paging import completeness_from_summary, kept_count, member_columns
 from rosterflow.streaming.common import StreamRun, file_stream, run_until_caught_up, start, write_batch
 
@@ -39,10 +40,10 @@ def ingest_pages(spark: SparkSession, pages_path: str, segments: DataFrame, run:
     """
     schema = spark.read.parquet(pages_path).schema
     stream = file_stream(spark, pages_path, schema, max_files)
-    counts = segments.select("segment_id", "member_count")
+    counts = bounded_broadcast(segments.select("segment_id", "member_count"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        copies, members = _flatten_batch(batch, F.broadcast(counts))
+        copies, members = _flatten_batch(batch, counts)
         write_batch(copies, f"{run.output}/copies", batch_id)
         write_batch(members, f"{run.output}/members", batch_id)
 
@@ -85,10 +86,10 @@ def track_export_progress(spark: SparkSession, pages_path: str, segments: DataFr
         F.max_by(F.struct("page_offset", "page_count", F.size("members").alias("n_members")), "landed_at").alias("_p"),
         F.collect_set("landed_at").alias("_landings"),
     )
-    counts = segments.select("segment_id", "member_count")
+    counts = bounded_broadcast(segments.select("segment_id", "member_count"))
 
     def sink(state: DataFrame, batch_id: int) -> None:
-        summary = state.join(F.broadcast(counts), "segment_id").select(
+        summary = state.join(counts, "segment_id").select(
             "segment_id", "page_no", "_p.page_offset", "_p.page_count", "member_count",
             F.size("_landings").alias("copies"),
             kept_count(F.col("member_count"), F.col("_p.page_offset"), F.col("_p.n_members")).alias("kept"),
