@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.functions.payloads import member_body_json, members_path, merge_fields_json
+from rosterflow.functions.payloads import member_body_json, members_path, merge_fields_json, segment_members_path
 from rosterflow.operators.common import bounded_broadcast
 from rosterflow.schemas import MEMBER_COLUMNS, TAGS
 
@@ -59,3 +59,20 @@ def nested_members(rows: DataFrame, columns: Sequence[str] = MEMBER_COLUMNS,
     tags = [c for c in columns if c not in ("email_address", "status")]
     merge = F.create_map(*[x for t in tags for x in (F.lit(t), F.coalesce(F.col(t).cast("string"), F.lit("")))])
     return rows.select(*keep, "email_address", "status", merge.alias("merge_fields"))
+
+
+def export_batch_ops(audiences: DataFrame, segments: DataFrame, count: int = 100, offset: int = 0) -> DataFrame:
+    """The GET requests of a batch export: every audience's member list and every segment's members.
+
+    Each carries ``params`` (count, offset), as one request of a batch operation.
+    """
+    params = F.struct(F.lit(count).cast("bigint").alias("count"), F.lit(offset).cast("bigint").alias("offset"))
+    lists = audiences.select(
+        "list_id", F.lit(None).cast("bigint").alias("segment_id"), F.lit("GET").alias("method"),
+        members_path("list_id").alias("path"), params.alias("params"),
+    )
+    segs = segments.select(
+        "list_id", "segment_id", F.lit("GET").alias("method"),
+        segment_members_path("list_id", "segment_id").alias("path"), params.alias("params"),
+    )
+    return lists.unionByName(segs)

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.text import normalize_year as normalize_year_expr
 from rosterflow.operators import dedup as ops
+from rosterflow.functions.text import parse_long
 from rosterflow.operators.catalog import validate_manifest
+from rosterflow.operators.common import bounded_broadcast
 from rosterflow.sources.tables import Tables
 
 
@@ -149,3 +151,41 @@ def write_partitioned(df: DataFrame, path: str, column: str, fmt: str = "parquet
     df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).format(fmt).save(path)
 
 
+
+
+def segment_rows_from_files(manifest: DataFrame, rows: DataFrame) -> DataFrame:
+    """Member rows read from ``<segment name>.csv`` files given the manifest's segment ids.
+
+    A file belongs to every manifest listing whose segment name equals its stem exactly;
+    the manifest is small and broadcast when its size allows.
+    """
+    names = manifest.select(parse_long("segment_id").alias("segment_id"), "segment_name").where(
+        F.col("segment_id").isNotNull()).dropDuplicates(["segment_id"])
+    return rows.join(bounded_broadcast(names), "segment_name").drop("segment_name")
+
+
+def run_dedup_files(spark: SparkSession, manifest_csv: str, segments_folder: str, out_dir: str,
+                    multi_line: bool = True) -> dict[str, str]:
+    """Dedup straight from files: a manifest CSV and a folder of member CSVs in, CSVs out.
+
+    Member CSVs in either column order are aligned by name; each is matched to the
+    manifest by its file name. Writes ``summary`` (Parquet) and ``segments``: one CSV folder
+    per segment name with the paged column order, YEAR as its integer text.
+    """
+    from rosterflow.schemas import MEMBER_COLUMNS
+    from rosterflow.sources import files
+
+    manifest = files.scan_manifest_csv(spark, manifest_csv)
+    rows = segment_rows_from_files(manifest, files.union_segment_csvs(spark, segments_folder, multi_line=multi_line))
+    for c in MEMBER_COLUMNS:
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None).cast("string"))
+    out = out_dir.rstrip("/")
+    paths = {"summary": f"{out}/summary", "segments": f"{out}/segments"}
+    ops.dedup_summary(manifest, rows).write.mode("overwrite").parquet(paths["summary"])
+    kept = ops.dedup_segments_by_size(manifest, rows)
+    names = manifest.select("segment_name", parse_long("segment_id").alias("segment_id"))
+    named = kept.join(bounded_broadcast(names.dropDuplicates(["segment_id"])), "segment_id")
+    files.sink_segment_csv(named.withColumn("YEAR", F.col("YEAR").cast("string")), paths["segments"], "segment_name",
+                           MEMBER_COLUMNS)
+    return paths

@@ -218,3 +218,14 @@ def scan_member_page_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed page responses stored as JSON, one page object per line, as the member_pages table."""
     return spark.read.schema(PAGE_FILE_SCHEMA).json(path)
 
+
+
+def segment_file_bytes(spark: SparkSession, path: str) -> DataFrame:
+    """Size on disk of each member CSV under ``path``: (segment_name, size_bytes).
+
+    Only file metadata is selected, so the binaryFile source does not read the contents.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
+    name = F.url_decode(F.replace(F.substring_index(F.col("path"), "/", -1), F.lit("+"), F.lit("%2B")))
+    return files.select(F.regexp_replace(name, r"\.csv$", "").alias("segment_name"),
+                        F.col("length").cast("bigint").alias("size_bytes"))

@@ -166,3 +166,55 @@ def test_tar_and_zip_give_the_same_members(spark):
     members = decode_results(archives.pick_data_entry(entries), ["file_name"]).collect()
     assert len(members) == 2
     assert {(m["email_address"], m["YEAR"], m["CITY"]) for m in members} == {("a@example.com", "2015", None)}
+
+
+def test_dedup_from_files_equals_dedup_from_tables(spark):
+    """Member CSVs written from the landed rows (half in batch order with a BOM) dedup the same way."""
+    import csv
+
+    import pandas as pd
+
+    from rosterflow.plans import dedup
+    from tests.conftest import data_dir
+
+    where = data_dir("sf0.001")
+    manifest = pd.read_parquet(f"{where}/manifest.parquet").sort_values("pos")
+    rows = pd.read_parquet(f"{where}/segment_rows.parquet")
+    folder = tempfile.mkdtemp(prefix="segments-")
+    names = {}
+    for r in manifest.itertuples():
+        try:
+            sid = int(str(r.segment_id).strip())
+        except ValueError:
+            continue
+        names.setdefault(sid, r.segment_name)
+    for i, (sid, name) in enumerate(sorted(names.items())):
+        seg = rows[rows.segment_id == sid]
+        if seg.empty or "/" in name or any(v == "" for v in seg[PAGED.split(",")].stack()):
+            continue
+        order = PAGED.split(",") if i % 2 == 0 else BATCH.split(",")
+        with open(os.path.join(folder, f"{name}.csv"), "w", newline="", encoding="utf-8-sig" if i % 2 else "utf-8") as f:
+            w = csv.writer(f, lineterminator="\n")
+            w.writerow(order)
+            for rec in seg[order].itertuples(index=False):
+                w.writerow(["" if v is None else v for v in rec])
+    manifest_csv = os.path.join(tempfile.mkdtemp(prefix="manifest-"), "segments.csv")
+    with open(manifest_csv, "w", newline="", encoding="utf-8") as f:
+        w = csv.writer(f, lineterminator="\n")
+        w.writerow(["Segment id", "Segment Name", "List Name"])
+        for r in manifest.itertuples():
+            if r.kind == "segment":
+                w.writerow([r.segment_id, r.segment_name, r.list_name or ""])
+    written = {n for n in os.listdir(folder)}
+    paths = dedup.run_dedup_files(spark, manifest_csv, folder, tempfile.mkdtemp(prefix="out-") + "/dedup")
+    out = spark.read.options(header="true", escape='"', multiLine="true").csv(paths["segments"])
+    got = sorted(tuple(r) for r in out.select("segment_name", *PAGED.split(",")).collect())
+    ok_names = {n[:-4] for n in written}
+    table_kept = dedup.dedup_segments_by_size(spark, where)
+    name_of = {sid: n for sid, n in names.items()}
+    table_rows = [r for r in table_kept.collect() if name_of.get(r["segment_id"]) in ok_names]
+    skipped = {sid for sid, n in names.items() if n not in ok_names and not rows[rows.segment_id == sid].empty}
+    assert not skipped and got
+    want = sorted((name_of[r["segment_id"]], *[None if r[c] is None else str(r[c]) for c in PAGED.split(",")])
+                  for r in table_rows)
+    assert got == want
