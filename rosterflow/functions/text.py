@@ -65,12 +65,20 @@ def csv_field_bytes(c: str | Column) -> Column:
 
 
 def csv_line_bytes(columns) -> Column:
-    """Bytes of a row written as a CSV line: fields, separating commas and the newline."""
-    total = None
-    for c in columns:
-        b = csv_field_bytes(c)
-        total = b if total is None else total + b
-    return (total + len(columns)).cast("bigint")
+    """Bytes of a row written as a CSV line: fields, separating commas and the newline.
+
+    The values joined by commas are measured once. Every quote in the line belongs to a
+    field that gets wrapped, so each adds one byte for its doubling; each field holding a
+    comma, quote, CR or LF adds two bytes for its wrapping quotes.
+    """
+    values = [F.coalesce(col(c), F.lit("")) for c in columns]
+    joined = F.concat_ws(",", *values)
+    quotes = F.length(joined) - F.length(F.replace(joined, F.lit('"'), F.lit("")))
+    wrapped = None
+    for v in values:
+        w = v.rlike('[,"\r\n]').cast("int")
+        wrapped = w if wrapped is None else wrapped + w
+    return (F.octet_length(joined) + 1 + quotes + 2 * wrapped).cast("bigint")
 
 
 def file_stem_before_dot(c: str | Column) -> Column:

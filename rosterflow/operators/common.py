@@ -25,16 +25,26 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if fits_broadcast(df, limit) else df
 
 
+# Rows of a derived lookup table (one row per segment, per audience, ...) that may be held
+# as a local table in the plan; a larger one is checkpointed instead.
+LOCAL_ROW_LIMIT = 10_000
+
+
 def materialize_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Compute a small derived table once and cut its lineage.
 
-    The table is written to the session's checkpoint folder, so later plans read it instead
-    of recomputing it (and the large scan behind it), and is marked for broadcast when its
-    row count is within ``limit``.
+    At most ``LOCAL_ROW_LIMIT + 1`` rows are fetched in one job; when the table fits, it
+    becomes a local table in the plan (broadcast for free, never recomputed). Otherwise it
+    is written to the session's checkpoint folder and broadcast only when its row count is
+    within ``limit``.
     """
     from rosterflow.session import checkpoint_root
 
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    head = df.limit(LOCAL_ROW_LIMIT + 1).collect()
+    if len(head) <= LOCAL_ROW_LIMIT:
+        return F.broadcast(spark.createDataFrame(head, df.schema))
+    checkpoint_root(spark)
     return bounded_broadcast(df.checkpoint(eager=True), limit)
 
 

@@ -43,14 +43,14 @@ def segment_sizes(rows: DataFrame, segments: DataFrame | None = None,
     The per-segment sums are combined map-side, so a hot segment costs no more than others.
     """
     if segments is not None:
-        ids = segments.select("segment_id").distinct()
-        rows = rows.join(bounded_broadcast(ids), "segment_id", "left_semi")
+        segments = materialize_small(segments.select("segment_id").distinct())
+        rows = rows.join(segments, "segment_id", "left_semi")
     sizes = rows.groupBy("segment_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum(csv_line_bytes(columns)).alias("line_bytes"),
     )
     if segments is not None:
-        sizes = segments.select("segment_id").distinct().join(sizes, "segment_id", "left")
+        sizes = segments.join(sizes, "segment_id", "left")
     return sizes.select(
         "segment_id",
         F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
@@ -70,7 +70,7 @@ def rank_by_size(sizes: DataFrame, order_col: str = "first_pos", offset: int = 0
 def segment_priority(manifest: DataFrame, rows: DataFrame, kind: str = "segment",
                      offset: int = 0) -> DataFrame:
     """Listed segments of ``kind`` with n_rows, size_bytes, first_pos and priority (largest first)."""
-    listed = listed_segments(manifest, kind)
+    listed = materialize_small(listed_segments(manifest, kind))
     sizes = segment_sizes(rows, listed).join(listed, "segment_id")
     return materialize_small(rank_by_size(sizes, "first_pos", offset))
 
@@ -80,19 +80,44 @@ def with_normalized_year(rows: DataFrame, year_col: str = "YEAR") -> DataFrame:
     return rows.withColumn(year_col, normalize_year(year_col))
 
 
+def match_keys(df: DataFrame, keys: Sequence[str], prefix: str) -> tuple[DataFrame, list[str]]:
+    """Add NULL-free columns that compare like ``keys`` with NULL equal to NULL.
+
+    Each key becomes its value with NULL replaced by a default, plus one bit mask of which
+    keys were NULL; plain equality on these columns is NULL-safe equality on the keys.
+    """
+    names = [f"{prefix}{i}" for i in range(len(keys))] + [f"{prefix}n"]
+    mask = None
+    for i, k in enumerate(keys):
+        bit = F.when(F.col(k).isNull(), F.lit(1 << i)).otherwise(F.lit(0))
+        mask = bit if mask is None else mask + bit
+    cols = {}
+    for name, k in zip(names, keys):
+        default = F.lit("") if dict(df.dtypes)[k] == "string" else F.lit(0).cast(dict(df.dtypes)[k])
+        cols[name] = F.coalesce(F.col(k), default)
+    cols[names[-1]] = mask
+    return df.withColumns(cols), names
+
+
 def keep_best_priority(ranked: DataFrame, keys: Sequence[str], priority_col: str = "priority") -> DataFrame:
     """Rows of ``ranked`` whose priority is the best (smallest) among rows with equal ``keys``.
 
     NULL keys are equal to each other. The best priority per key is a partial aggregate, so
-    a hot key collapses to one row per task before the shuffle; the semi join back to the
-    rows is a shuffle join that adaptive execution splits when one key is skewed. Repeats
-    of a surviving row all survive.
+    a hot key collapses to one row per task before the shuffle. The semi join back to the
+    rows uses the aggregate's grouping columns as its keys, so the aggregated side is not
+    shuffled again, and adaptive execution splits a skewed partition of the rows. The
+    priority test is written ``<=`` (equal to the minimum) so it stays a join condition,
+    not a join key. Repeats of a surviving row all survive.
     """
-    best = ranked.groupBy(*keys).agg(F.min(priority_col).alias("_best"))
-    renamed = best.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], "_best")
-    cond = null_safe_on(ranked, renamed, keys, [f"_k{i}" for i in range(len(keys))])
-    cond = cond & (ranked[priority_col] == renamed["_best"])
-    return ranked.join(renamed, cond, "left_semi")
+    keyed, names = match_keys(ranked, keys, "_k")
+    best = keyed.groupBy(*names).agg(F.min(priority_col).alias("_best"))
+    renamed = best.select(*[F.col(n).alias(f"_b{n[2:]}") for n in names], "_best")
+    cond = None
+    for n in names:
+        c = keyed[n] == renamed[f"_b{n[2:]}"]
+        cond = c if cond is None else cond & c
+    cond = cond & (keyed[priority_col] <= renamed["_best"])
+    return keyed.join(renamed, cond, "left_semi").drop(*names)
 
 
 def attach_priority(rows: DataFrame, priority: DataFrame) -> DataFrame:
@@ -274,10 +299,14 @@ def identical_segments(rows: DataFrame, keys: Sequence[str] = MEMBER_COLUMNS) ->
         F.col("a.segment_id").alias("seg_a"), F.col("b.segment_id").alias("seg_b"),
         F.col("a.n_rows").alias("n_rows"), F.col("a.n_distinct").alias("n_distinct"),
     )
-    left = copies.join(bounded_broadcast(candidates.select("seg_a", "seg_b")),
-                       copies["segment_id"] == F.col("seg_a"))
-    other = copies.select(F.col("segment_id").alias("_seg"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
-                          F.col("_c").alias("_c2"))
+    candidates = materialize_small(candidates)
+    # Only candidate segments are read again; their ids become a filter on the scan.
+    ids = sorted({r[c] for r in candidates.select("seg_a", "seg_b").collect() for c in ("seg_a", "seg_b")})
+    confirm = rows.where(F.col("segment_id").isin(ids)) if ids else rows.limit(0)
+    pairs_copies = confirm.groupBy("segment_id", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    left = pairs_copies.join(candidates.select("seg_a", "seg_b"), pairs_copies["segment_id"] == F.col("seg_a"))
+    other = pairs_copies.select(F.col("segment_id").alias("_seg"),
+                                *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_c").alias("_c2"))
     cond = null_safe_on(left, other, keys, [f"_k{i}" for i in range(len(keys))])
     cond = cond & (left["seg_b"] == other["_seg"]) & (left["_c"] == other["_c2"])
     matched = left.join(other, cond).groupBy("seg_a", "seg_b").agg(F.count(F.lit(1)).alias("_matched"))

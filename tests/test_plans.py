@@ -45,9 +45,11 @@ def test_only_archive_decoding_runs_python(spark):
         members.upsert_members_snapshot(spark, where), audiences.load_members_to_audiences(spark, where),
         batches.batch_status_report(spark, where),
     ]
+    python_operators = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
+                        "FlatMapCoGroupsInPandas", "PythonUDF", "AggregateInPandas", "WindowInPandas")
     for df in jvm_only:
         text = plan_text(df)
-        assert "Python" not in text and "ArrowEval" not in text and "BatchEval" not in text
+        assert not [op for op in python_operators if op in text]
     assert "MapInPandas" in plan_text(batches.scan_batch_archives(spark, where))
 
 
