@@ -43,7 +43,9 @@ def segment_sizes(rows: DataFrame, segments: DataFrame | None = None,
     The per-segment sums are combined map-side, so a hot segment costs no more than others.
     """
     if segments is not None:
-        segments = materialize_small(segments.select("segment_id").distinct())
+        # The segment list comes from a manifest or catalog; Spark broadcasts it when its
+        # statistics show it small and shuffles otherwise.
+        segments = segments.select("segment_id").distinct()
         rows = rows.join(segments, "segment_id", "left_semi")
     sizes = rows.groupBy("segment_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -70,7 +72,7 @@ def rank_by_size(sizes: DataFrame, order_col: str = "first_pos", offset: int = 0
 def segment_priority(manifest: DataFrame, rows: DataFrame, kind: str = "segment",
                      offset: int = 0) -> DataFrame:
     """Listed segments of ``kind`` with n_rows, size_bytes, first_pos and priority (largest first)."""
-    listed = materialize_small(listed_segments(manifest, kind))
+    listed = listed_segments(manifest, kind)
     sizes = segment_sizes(rows, listed).join(listed, "segment_id")
     return materialize_small(rank_by_size(sizes, "first_pos", offset))
 
