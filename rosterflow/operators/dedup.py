@@ -368,3 +368,23 @@ def approx_distinct_members(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
     return rows.groupBy("segment_id").agg(
         F.approx_count_distinct(email_key(), rsd).cast("bigint").alias("approx_distinct")
     )
+
+
+def removal_matrix(manifest: DataFrame, rows: DataFrame, columns: Sequence[str] = MEMBER_COLUMNS) -> DataFrame:
+    """Per (segment, winning segment): how many of the segment's rows dedup by size removes
+    because the winning (best-priority) segment holds a matching row.
+
+    The best priority per row value comes from the same partial aggregate as the dedup;
+    removed rows are counted per (priority, best priority) pair, so the result has at most
+    one row per pair of listed segments.
+    """
+    priority = segment_priority(manifest, rows)
+    ranked = attach_priority(with_normalized_year(rows.select("segment_id", *columns)), priority)
+    keyed, names = match_keys(ranked, columns, "_k")
+    best = keyed.groupBy(*names).agg(F.min("priority").alias("_best"))
+    counts = keyed.groupBy(*names, "priority").agg(F.count(F.lit(1)).alias("_n"))
+    removed = counts.join(best, names).where(F.col("priority") > F.col("_best"))
+    pairs = removed.groupBy("priority", "_best").agg(F.sum("_n").cast("bigint").alias("removed_rows"))
+    seg = priority.select(F.col("segment_id"), F.col("priority"))
+    win = priority.select(F.col("segment_id").alias("kept_in"), F.col("priority").alias("_best"))
+    return pairs.join(seg, "priority").join(win, "_best").select("segment_id", "kept_in", "removed_rows")

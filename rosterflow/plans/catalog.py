@@ -103,3 +103,25 @@ def names_of_artifacts(segments: DataFrame, page_no: int = 1) -> DataFrame:
         F.concat(remove_space("name"), F.lit(f"-part-{page_no}.csv")).alias("part_name"),
         F.concat(file_stem_before_dot(csv_name), F.lit(".json")).alias("json_name"),
     )
+
+
+def export_batch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GET requests of a batch export: every audience's member list and every segment's members."""
+    from rosterflow.operators.operations import export_batch_ops
+
+    t = Tables(spark, data_dir)
+    ops_df = export_batch_ops(t.audiences, t.segments)
+    return ops_df.select("list_id", "segment_id", "method", "path", F.col("params.count").alias("count"),
+                         F.col("params.offset").alias("offset"))
+
+
+def segment_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per catalog segment and member status: landed rows and distinct e-mail keys."""
+    from rosterflow.functions.text import email_key
+
+    t = Tables(spark, data_dir)
+    counts = t.segment_rows.groupBy("segment_id", "status").agg(
+        F.count(F.lit(1)).cast("bigint").alias("rows"),
+        F.count_distinct(email_key()).cast("bigint").alias("distinct_emails"),
+    )
+    return counts.join(t.segments.select("segment_id"), "segment_id", "left_semi")

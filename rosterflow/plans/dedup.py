@@ -189,3 +189,9 @@ def run_dedup_files(spark: SparkSession, manifest_csv: str, segments_folder: str
     files.sink_segment_csv(named.withColumn("YEAR", F.col("YEAR").cast("string")), paths["segments"], "segment_name",
                            MEMBER_COLUMNS)
     return paths
+
+
+def dedup_removal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows each listed segment loses to each higher-priority segment in dedup by size."""
+    t = Tables(spark, data_dir)
+    return ops.removal_matrix(t.manifest, t.segment_rows)

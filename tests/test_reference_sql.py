@@ -22,6 +22,9 @@ QUERIES = {
     "identical_segments": dedup.identical_segments,
     "segment_overlap_matrix": dedup.segment_overlap_matrix,
     "near_copy_segments": dedup.near_copy_segments,
+    "dedup_removal_matrix": dedup.dedup_removal_matrix,
+    "export_batch_requests": catalog.export_batch_requests,
+    "segment_status_counts": catalog.segment_status_counts,
     "scan_manifest": catalog.scan_manifest,
     "validate_manifest": catalog.validate_manifest,
     "segment_counts": catalog.segment_counts,
