@@ -218,3 +218,21 @@ def test_dedup_from_files_equals_dedup_from_tables(spark):
     want = sorted((name_of[r["segment_id"]], *[None if r[c] is None else str(r[c]) for c in PAGED.split(",")])
                   for r in table_rows)
     assert got == want
+
+
+def test_page_csv_and_file_sizes(spark):
+    """Pages written one CSV per (segment, page); file sizes read from metadata only."""
+    rows = spark.createDataFrame(
+        [("Seg A", 1, "a@example.com", "x"), ("Seg A", 2, "b@example.com", "y,z"), ("Seg B", 1, "c@example.com", None)],
+        "segment_name string, page_no bigint, email_address string, MODEL string",
+    )
+    out = tempfile.mkdtemp(prefix="pages-") + "/pages"
+    files.sink_page_csv(rows, out, ["email_address", "MODEL"])
+    back = spark.read.options(header="true", escape='"').csv(out)
+    got = sorted((r["segment_name"], int(r["page_no"]), r["email_address"], r["MODEL"]) for r in back.collect())
+    assert got == [("Seg A", 1, "a@example.com", "x"), ("Seg A", 2, "b@example.com", "y,z"),
+                   ("Seg B", 1, "c@example.com", None)]
+    folder = tempfile.mkdtemp(prefix="sizes-")
+    write(folder, "One Seg.csv", PAGED + "\n" + "a,b,,,,,,,,\n")
+    sizes = files.segment_file_bytes(spark, folder).collect()
+    assert [(r["segment_name"], r["size_bytes"]) for r in sizes] == [("One Seg", 72 + len("a,b,,,,,,,,\n"))]
