@@ -1,4 +1,4 @@
-"""Reference SQL for the queries, written for DuckDB over the landed tables as views.
+"""Expected-result SQL for the queries, written for DuckDB over the landed tables as views.
 
 Each file states what one query returns, independently of the Spark plan; the tests
 compare the query's rows with it.
@@ -10,7 +10,7 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    """The reference SQL of query ``name``."""
+    """The expected SQL of query ``name``."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 

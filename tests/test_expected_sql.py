@@ -1,4 +1,4 @@
-"""Each query against its reference SQL, run by DuckDB over the same tables."""
+"""Each query against its expected SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -78,7 +78,7 @@ FOLDERS = ("sf0.01", "odd")
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_expected_sql(spark, name, folder):
     where = data_dir(folder)
     got = rows_of_spark(QUERIES[name](spark, where))
     want = rows_of_sql(duck(where), sql.load(name))

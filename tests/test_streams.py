@@ -24,7 +24,7 @@ STREAMS = {
 
 @pytest.mark.parametrize("folder", ("sf0.01", "odd"))
 @pytest.mark.parametrize("name", sorted(STREAMS))
-def test_stream_matches_reference_sql(spark, name, folder):
+def test_stream_matches_expected_sql(spark, name, folder):
     if (name, folder) == ("stream_batch_throughput", "odd"):
         pytest.skip("odd data holds a batch finished twice with different values; counted once below")
     where = data_dir(folder)
