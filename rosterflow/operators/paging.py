@@ -173,12 +173,18 @@ def flatten_members(pages: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
 
 
 def page_summary(pages: DataFrame, segments: DataFrame) -> DataFrame:
-    """One row per landed (segment_id, page_no): latest copy's offset, size, kept members and copies."""
+    """One row per landed (segment_id, page_no): latest copy's offset, size, kept members and copies.
+
+    Only the member count of each page is carried into the latest-copy aggregate, never the
+    member arrays themselves.
+    """
     counts = bounded_broadcast(segments.select("segment_id", "member_count"))
-    latest = latest_pages(pages.drop("list_id")).join(counts, "segment_id")
+    slim = pages.select("segment_id", "page_no", "landed_at", "page_offset", "page_count",
+                        F.size("members").alias("n_members"))
+    latest = latest_pages(slim).join(counts, "segment_id")
     return latest.select(
         "segment_id", "page_no", "page_offset", "page_count", "landed_at", "member_count", "copies",
-        kept_count(F.col("member_count"), F.col("page_offset"), F.size("members")).alias("kept"),
+        kept_count(F.col("member_count"), F.col("page_offset"), F.col("n_members")).alias("kept"),
     )
 
 
