@@ -39,11 +39,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered as the context's checkpoint folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get(_CHECKPOINT_KEY, None)
-    if not root:
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="rosterflow-ckpt-"))
-        root = sc.getCheckpointDir()
-    return root
+    root = sc.getCheckpointDir()
+    if root:
+        return root
+    configured = spark.conf.get(_CHECKPOINT_KEY, None)
+    sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rosterflow-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def new_run_folder(spark: SparkSession, purpose: str) -> str:

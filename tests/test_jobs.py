@@ -103,3 +103,11 @@ def test_snapshot_jobs_leave_inputs_unchanged(spark):
     assert spark.read.parquet(paths["rejects"]).where(F.col("source") != "rejected").count() == 0
     deleted = members.run_delete_audience(spark, where, out_dir())
     assert set(deleted) == {"audiences", "merge_fields", "segments", "segment_rows", "audience_members"}
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    from rosterflow.session import checkpoint_root, new_run_folder
+
+    root = checkpoint_root(spark)
+    assert root and checkpoint_root(spark) == root
+    assert new_run_folder(spark, "x").startswith(root.rstrip("/") + "/x-")
