@@ -142,23 +142,25 @@ def dedup_by_priority(rows: DataFrame, priority: DataFrame,
 
 
 def dedup_segments_by_size(manifest: DataFrame, rows: DataFrame,
-                           columns: Sequence[str] = MEMBER_COLUMNS) -> DataFrame:
+                           columns: Sequence[str] = MEMBER_COLUMNS,
+                           priority: DataFrame | None = None) -> DataFrame:
     """The listed segments deduplicated by CSV size, largest first; YEAR made an integer first.
 
     Output: ``segment_id, priority`` and the member columns, one row per surviving row.
+    ``priority`` may be given when the caller already computed it with ``segment_priority``.
     """
-    priority = segment_priority(manifest, rows)
+    priority = priority if priority is not None else segment_priority(manifest, rows)
     normalized = with_normalized_year(rows.select("segment_id", *columns))
     kept = dedup_by_priority(normalized, priority, columns)
     return kept.select("segment_id", "priority", *columns)
 
 
-def dedup_summary(manifest: DataFrame, rows: DataFrame,
-                  columns: Sequence[str] = MEMBER_COLUMNS) -> DataFrame:
-    """Per listed segment: size_bytes, priority, rows_in, rows_out and removed."""
-    priority = segment_priority(manifest, rows)
-    normalized = with_normalized_year(rows.select("segment_id", *columns))
-    kept = dedup_by_priority(normalized, priority, columns)
+def summary_of(priority: DataFrame, kept: DataFrame) -> DataFrame:
+    """Per prioritised segment: size_bytes, priority, rows_in, rows_out and removed.
+
+    ``kept`` may be the dedup result or the table it was written to; only its segment ids
+    are counted.
+    """
     out = kept.groupBy("segment_id").agg(F.count(F.lit(1)).alias("rows_out"))
     return (
         priority.join(out, "segment_id", "left")
@@ -171,6 +173,13 @@ def dedup_summary(manifest: DataFrame, rows: DataFrame,
     )
 
 
+def dedup_summary(manifest: DataFrame, rows: DataFrame,
+                  columns: Sequence[str] = MEMBER_COLUMNS) -> DataFrame:
+    """Per listed segment: size_bytes, priority, rows_in, rows_out and removed."""
+    priority = segment_priority(manifest, rows)
+    return summary_of(priority, dedup_segments_by_size(manifest, rows, columns, priority))
+
+
 def listed_rows(manifest: DataFrame, rows: DataFrame, kind: str = "segment",
                 columns: Sequence[str] = MEMBER_COLUMNS) -> DataFrame:
     """Every row of each manifest listing of ``kind`` (a segment listed twice gives its rows twice)."""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators import audiences as ops
+from rosterflow.operators.common import materialize_small, stage_table
 from rosterflow.operators.dedup import dedup_segments_by_size
 from rosterflow.operators.operations import batch_ids, load_operations, nested_members
 from rosterflow.schemas import DEFAULT_TEMPLATE_NAME, MEMBER_COLUMNS
@@ -83,8 +84,9 @@ def run_load_members(spark: SparkSession, data_dir: str, out_dir: str, run_id: s
     t = Tables(spark, data_dir)
     out = out_dir.rstrip("/")
     paths = {"members": f"{out}/members", "operations": f"{out}/operations"}
-    routes = ops.route_members(t.manifest, t.audience_registry)
-    kept = dedup_segments_by_size(t.manifest, t.segment_rows)
+    routes = materialize_small(ops.route_members(t.manifest, t.audience_registry))
+    # Deduplicate once; the outbox and the member files are both written from this copy.
+    kept = stage_table(dedup_segments_by_size(t.manifest, t.segment_rows), "load-kept")
     ops_df = batch_ids(load_operations(kept, routes), run_id)
     nested = kept.join(routes.select("segment_id", "list_id"), "segment_id")
     nested_members(nested, MEMBER_COLUMNS, keep=("list_id",)).hint("rebalance", "list_id").write.mode(

@@ -117,17 +117,20 @@ def run_dedup(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str
     """The dedup step end to end: read, report, deduplicate and write.
 
     Writes under ``out_dir``: ``unknown_ids`` (manifest rows naming no catalog segment),
-    ``summary`` (size, priority, rows in and out per listed segment, empty ones included)
-    and ``kept`` (surviving rows, partitioned by segment_id). Returns the paths.
+    ``kept`` (surviving rows, partitioned by segment_id) and ``summary`` (size, priority,
+    rows in and out per listed segment, empty ones included). Priorities are computed once
+    and the summary counts the written table, so member rows are deduplicated only once.
     """
     t = Tables(spark, data_dir)
     out = out_dir.rstrip("/")
     paths = {name: f"{out}/{name}" for name in ("unknown_ids", "summary", "kept")}
     checks = validate_manifest(t.manifest, t.segments)
     checks.where(F.col("check") == "unknown_id").write.mode("overwrite").parquet(paths["unknown_ids"])
-    ops.dedup_summary(t.manifest, t.segment_rows).write.mode("overwrite").parquet(paths["summary"])
-    kept = ops.dedup_segments_by_size(t.manifest, t.segment_rows)
-    write_partitioned(kept, paths["kept"], "segment_id")
+    priority = ops.segment_priority(t.manifest, t.segment_rows)
+    write_partitioned(ops.dedup_segments_by_size(t.manifest, t.segment_rows, priority=priority), paths["kept"],
+                      "segment_id")
+    summary = ops.summary_of(priority, spark.read.parquet(paths["kept"]).select("segment_id"))
+    summary.write.mode("overwrite").parquet(paths["summary"])
     return paths
 
 
@@ -169,8 +172,9 @@ def run_dedup_files(spark: SparkSession, manifest_csv: str, segments_folder: str
     """Dedup straight from files: a manifest CSV and a folder of member CSVs in, CSVs out.
 
     Member CSVs in either column order are aligned by name; each is matched to the
-    manifest by its file name. Writes ``summary`` (Parquet) and ``segments``: one CSV folder
-    per segment name with the paged column order, YEAR as its integer text.
+    manifest by its file name. The kept rows are deduplicated once and written as Parquet
+    (``kept``, partitioned by segment_id); ``segments`` (one CSV folder per segment name,
+    paged column order, YEAR as its integer text) and ``summary`` are made from that table.
     """
     from rosterflow.schemas import MEMBER_COLUMNS
     from rosterflow.sources import files
@@ -181,9 +185,11 @@ def run_dedup_files(spark: SparkSession, manifest_csv: str, segments_folder: str
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("string"))
     out = out_dir.rstrip("/")
-    paths = {"summary": f"{out}/summary", "segments": f"{out}/segments"}
-    ops.dedup_summary(manifest, rows).write.mode("overwrite").parquet(paths["summary"])
-    kept = ops.dedup_segments_by_size(manifest, rows)
+    paths = {name: f"{out}/{name}" for name in ("kept", "summary", "segments")}
+    priority = ops.segment_priority(manifest, rows)
+    write_partitioned(ops.dedup_segments_by_size(manifest, rows, priority=priority), paths["kept"], "segment_id")
+    kept = spark.read.parquet(paths["kept"])
+    ops.summary_of(priority, kept.select("segment_id")).write.mode("overwrite").parquet(paths["summary"])
     names = manifest.select("segment_name", parse_long("segment_id").alias("segment_id"))
     named = kept.join(bounded_broadcast(names.dropDuplicates(["segment_id"])), "segment_id")
     files.sink_segment_csv(named.withColumn("YEAR", F.col("YEAR").cast("string")), paths["segments"], "segment_name",
