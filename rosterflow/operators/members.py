@@ -163,31 +163,51 @@ def upsert_members(members: DataFrame, incoming: DataFrame, list_id: str,
 
     Existing current members are kept ('existing'). For each incoming id not yet in the
     audience, its first row in member-column order (NULLs first) is 'added'; every other
-    incoming row, repeats and ids already present, is 'rejected'. Rows are counted per
-    distinct value first, so a hot id is settled by aggregates, not in one task.
+    incoming row, repeats and ids already present, is 'rejected'.
     """
-    existing = current_members(members.where(F.col("list_id") == list_id))
-    kept = existing.select(
-        "list_id", "member_id", "email_address", "status", F.lit("existing").alias("source")
+    return upsert_into_audiences(
+        members.where(F.col("list_id") == list_id), incoming.withColumn("list_id", F.lit(list_id)), columns
     )
-    rows = incoming.select(*columns).withColumn("_id", email_hash())
-    first = rows.groupBy("_id").agg(F.min(F.struct(*columns)).alias("_first"))
-    known = existing.select(F.col("member_id").alias("_id")).withColumn("_known", F.lit(True))
-    counted = rows.groupBy("_id", F.struct(*columns).alias("_row")).agg(F.count(F.lit(1)).alias("_c"))
+
+
+def upsert_into_audiences(members: DataFrame, incoming: DataFrame, columns: Sequence[str] = MEMBER_COLUMNS,
+                          order: Sequence[str] = ()) -> DataFrame:
+    """Add incoming rows to the audiences named by their ``list_id``, never touching existing members.
+
+    ``members`` is the snapshot of the target audiences. Their current members are kept
+    ('existing'). Per (audience, id) absent from the audience, the first incoming row by
+    ``order`` and then ``columns`` (NULLs first) is 'added'; every other incoming row is
+    'rejected'. The ``order`` columns are carried to the result, NULL for existing members.
+    Rows are counted per distinct value first, so a hot id is settled by aggregates, not in
+    one task.
+    """
+    existing = current_members(members)
+    carried = [F.lit(None).cast(incoming.schema[c].dataType).alias(c) for c in order]
+    kept = existing.select(
+        "list_id", "member_id", "email_address", "status", *carried, F.lit("existing").alias("source")
+    )
+    fields = [*order, *columns]
+    keys = ["list_id", "_id"]
+    rows = incoming.select("list_id", *fields).withColumn("_id", email_hash())
+    counted = rows.groupBy(*keys, F.struct(*fields).alias("_row")).agg(F.count(F.lit(1)).alias("_c"))
+    # The first row of an id is the least of its distinct rows, so it comes from the counts
+    # and the incoming rows are aggregated only once.
+    first = counted.groupBy(*keys).agg(F.min("_row").alias("_first"))
+    known = existing.select("list_id", F.col("member_id").alias("_id")).withColumn("_known", F.lit(True))
     flagged = (
-        counted.join(first, "_id")
-        .join(known, "_id", "left")
+        counted.join(first, keys)
+        .join(known, keys, "left")
         .withColumn("_adds", F.when(F.col("_known").isNull() & (F.col("_row") == F.col("_first")), 1).otherwise(0))
     )
-    added = flagged.where(F.col("_adds") == 1).select(
-        "_id", F.col("_row.email_address").alias("email_address"), F.col("_row.status").alias("status"),
-        F.lit("added").alias("source"), F.lit(1).cast("bigint").alias("_n"),
-    )
-    rejected = flagged.select(
-        "_id", F.col("_row.email_address").alias("email_address"), F.col("_row.status").alias("status"),
-        F.lit("rejected").alias("source"), (F.col("_c") - F.col("_adds")).alias("_n"),
+    picked = [F.col("_row.email_address").alias("email_address"), F.col("_row.status").alias("status"),
+              *[F.col(f"_row.{c}").alias(c) for c in order]]
+    # One pass over the flagged rows yields both outcomes with their copy counts.
+    outcomes = F.array(
+        F.struct(F.lit("added").alias("source"), F.col("_adds").cast("bigint").alias("_n")),
+        F.struct(F.lit("rejected").alias("source"), (F.col("_c") - F.col("_adds")).cast("bigint").alias("_n")),
     )
-    new_rows = expand_counts(added.unionByName(rejected), "_n").select(
-        F.lit(list_id).alias("list_id"), F.col("_id").alias("member_id"), "email_address", "status", "source"
+    both = flagged.select(*keys, *picked, F.inline(outcomes))
+    new_rows = expand_counts(both, "_n").select(
+        "list_id", F.col("_id").alias("member_id"), "email_address", "status", *order, "source"
     )
     return kept.unionByName(new_rows)

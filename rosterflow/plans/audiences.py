@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterflow.operators import audiences as ops
 from rosterflow.operators.common import materialize_small, stage_table
 from rosterflow.operators.dedup import dedup_segments_by_size
+from rosterflow.operators.members import upsert_into_audiences
 from rosterflow.operators.operations import batch_ids, load_operations, nested_members
 from rosterflow.schemas import DEFAULT_TEMPLATE_NAME, MEMBER_COLUMNS
 from rosterflow.sources.tables import Tables
@@ -54,6 +55,38 @@ def load_members_to_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_operations(kept, routes).select("list_id", "segment_id", "method", "path", "body")
 
 
+def load_members_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every deduplicated segment added at once to its routed audience's member snapshot.
+
+    Applies the load step to snapshots instead of emitting requests: each kept row goes to
+    the audience its manifest position routes it to; an id new to the audience is added from
+    its first row (by manifest position, then member columns), and every other row is
+    rejected, as the service refuses a second member with the same e-mail. Existing members
+    of the routed audiences are kept as they are. Columns: list_id, member_id,
+    email_address, status, pos, segment_id, source.
+    """
+    t = Tables(spark, data_dir)
+    routes = materialize_small(ops.route_members(t.manifest, t.audience_registry))
+    kept = dedup_segments_by_size(t.manifest, t.segment_rows)
+    incoming = kept.join(routes.select("pos", "segment_id", "list_id"), "segment_id")
+    members = t.audience_members.join(routes.select("list_id").distinct(), "list_id", "left_semi")
+    return upsert_into_audiences(members, incoming, MEMBER_COLUMNS, order=("pos", "segment_id"))
+
+
+def run_load_members_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the routed audiences' new member snapshot (``snapshot``) and the ``rejects``.
+
+    The result is staged once, so both tables come from one run of the dedup and upsert.
+    """
+    out = out_dir.rstrip("/")
+    paths = {"snapshot": f"{out}/snapshot", "rejects": f"{out}/rejects"}
+    result = stage_table(load_members_snapshot(spark, data_dir), "load-snapshot")
+    result.where(F.col("source") != "rejected").drop("pos", "segment_id").write.mode("overwrite").partitionBy(
+        "list_id").parquet(paths["snapshot"])
+    result.where(F.col("source") == "rejected").write.mode("overwrite").parquet(paths["rejects"])
+    return paths
+
+
 def run_create_audiences(spark: SparkSession, data_dir: str, out_dir: str,
                          template_name: str = DEFAULT_TEMPLATE_NAME, seed: str = DEFAULT_ID_SEED) -> dict[str, str]:
     """Create audiences from the template; writes ``audiences``, ``merge_fields`` and ``registry``.

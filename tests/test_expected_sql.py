@@ -51,6 +51,7 @@ QUERIES = {
     "parse_audience_registry": audiences.parse_audience_registry,
     "route_members": audiences.route_members,
     "load_members_to_audiences": audiences.load_members_to_audiences,
+    "load_members_snapshot": audiences.load_members_snapshot,
     "filter_subscribed": members.filter_subscribed,
     "subscriber_hashes": members.subscriber_hashes,
     "subscribed_counts": members.subscribed_counts,

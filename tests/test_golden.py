@@ -9,6 +9,7 @@ from rosterflow.functions.ids import member_hash
 from rosterflow.functions.paging import page_size
 from rosterflow.functions.text import csv_line_bytes, normalize_year, parse_long, url_file_name
 from rosterflow.operators import dedup, paging
+from rosterflow.operators.members import upsert_into_audiences
 from rosterflow.operators.audiences import add_text_fields, template_fields
 from rosterflow.plans.catalog import names_of_artifacts
 from rosterflow.schemas import MEMBER_COLUMNS
@@ -157,3 +158,25 @@ def test_template_fields_and_text_fields(spark):
 def test_page_size_tiers_expression(spark):
     df = spark.createDataFrame([(n,) for n in (199, 200, 201, 600, 800, 1000)], "n bigint")
     assert [r[0] for r in df.select(page_size("n")).collect()] == [50, 500, 100, 500, 500, 500]
+
+
+def test_routed_load_into_audiences(spark):
+    """Two manifest positions route to audience L1, one to L2; L1 already holds b."""
+    snapshot = spark.createDataFrame(
+        [("L1", None, "b-email_address", "subscribed", {}, "2024-01-01 00:00:00")],
+        "list_id string, member_id string, email_address string, status string, "
+        "merge_fields map<string,string>, last_changed string",
+    ).withColumn("last_changed", F.to_timestamp("last_changed"))
+    plan = [("L1", 3, 10, "a"), ("L1", 3, 10, "b"), ("L1", 5, 20, "a"), ("L1", 5, 20, "c"),
+            ("L2", 7, 10, "a"), ("L2", 7, 10, "a")]
+    rows = [(lid, pos, seg, *[member(x)[c] for c in MEMBER_COLUMNS]) for lid, pos, seg, x in plan]
+    incoming = spark.createDataFrame(rows, f"list_id string, pos bigint, segment_id bigint, {COLS}")
+    out = upsert_into_audiences(snapshot, incoming, MEMBER_COLUMNS, order=("pos", "segment_id")).collect()
+    got = sorted((r["list_id"], r["email_address"][0], -1 if r["pos"] is None else r["pos"], r["source"])
+                 for r in out)
+    assert got == sorted([
+        ("L1", "b", -1, "existing"),
+        ("L1", "a", 3, "added"), ("L1", "b", 3, "rejected"),
+        ("L1", "a", 5, "rejected"), ("L1", "c", 5, "added"),
+        ("L2", "a", 7, "added"), ("L2", "a", 7, "rejected"),
+    ])

@@ -105,6 +105,18 @@ def test_snapshot_jobs_leave_inputs_unchanged(spark):
     assert set(deleted) == {"audiences", "merge_fields", "segments", "segment_rows", "audience_members"}
 
 
+
+def test_routed_load_job_splits_snapshot_and_rejects(spark):
+    where = data_dir("sf0.01")
+    paths = audiences.run_load_members_snapshot(spark, where, out_dir())
+    snapshot = spark.read.parquet(paths["snapshot"])
+    rejects = spark.read.parquet(paths["rejects"])
+    assert any(name.startswith("list_id=") for name in os.listdir(paths["snapshot"]))
+    assert snapshot.groupBy("list_id", "member_id").count().where(F.col("count") > 1).count() == 0
+    assert rejects.where(F.col("source") != "rejected").count() == 0
+    loaded = audiences.load_members_to_audiences(spark, where).count()
+    assert snapshot.where(F.col("source") == "added").count() + rejects.count() == loaded
+
 def test_checkpoint_folder_comes_from_the_session(spark):
     from rosterflow.session import checkpoint_root, new_run_folder
 
