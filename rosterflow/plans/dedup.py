@@ -168,7 +168,7 @@ def segment_rows_from_files(manifest: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def run_dedup_files(spark: SparkSession, manifest_csv: str, segments_folder: str, out_dir: str,
-                    multi_line: bool = True) -> dict[str, str]:
+                    multi_line: bool | None = None) -> dict[str, str]:
     """Dedup straight from files: a manifest CSV and a folder of member CSVs in, CSVs out.
 
     Member CSVs in either column order are aligned by name; each is matched to the

@@ -62,38 +62,75 @@ def scan_manifest_csv(spark: SparkSession, path: str, kind: str = "segment") ->
     )
 
 
+def _uri_to_path(uri: str) -> F.Column:
+    """A scanned file's URI as a path string the readers accept ('+' kept)."""
+    return F.url_decode(F.replace(F.col(uri), F.lit("+"), F.lit("%2B")))
+
+
+def csv_files(spark: SparkSession, path: str) -> DataFrame:
+    """Per CSV file under ``path``: ``(path, file, header, multi_line)``.
+
+    One splittable scan of the text, never a whole file in memory. ``header`` is the file's
+    first line (BOM removed). ``multi_line`` says whether a quoted value in the file holds a
+    line break: that is so exactly when some line has an odd number of double quotes, since
+    quotes inside a value are doubled. Only such files need the one-task-per-file multi-line
+    CSV read. The per-file facts (one row per file) are computed once and broadcast; the
+    header is the first line of the split that starts each file.
+    """
+    from rosterflow.operators.common import materialize_small
+
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("_uri"),
+        (F.col("_metadata.file_block_start") == 0).alias("_head_split"),
+        F.monotonically_increasing_id().alias("_seq"),
+        "value",
+    )
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    facts = materialize_small(lines.groupBy("_uri").agg(
+        F.min(F.when(F.col("_head_split"), F.col("_seq"))).alias("_seq"),
+        F.max(quotes % 2 == 1).alias("multi_line"),
+    ))
+    heads = lines.where(F.col("_head_split")).join(facts, ["_uri", "_seq"])
+    return heads.select(
+        _uri_to_path("_uri").alias("path"),
+        F.substring_index(_uri_to_path("_uri"), "/", -1).alias("file"),
+        F.regexp_replace("value", "^\ufeff", "").alias("header"),
+        "multi_line",
+    )
+
+
 def scan_headers(spark: SparkSession, path: str) -> DataFrame:
     """(file, position, column) of every CSV file's header line, BOM removed."""
-    files = spark.read.format("binaryFile").load(path)
-    first = F.split(F.decode("content", "UTF-8"), "\r?\n").getItem(0)
-    first = F.regexp_replace(first, "^\ufeff", "")
-    return files.select(
-        F.substring_index(F.col("path"), "/", -1).alias("file"),
-        F.posexplode(F.split(first, ",")).alias("position", "column"),
+    return csv_files(spark, path).select(
+        "file", F.posexplode(F.split("header", ",")).alias("position", "column")
     ).select("file", F.col("position").cast("bigint"), F.regexp_replace("column", '^"|"$', "").alias("column"))
 
 
-def header_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """Files grouped by their header columns; only the headers reach the driver."""
-    heads = scan_headers(spark, path).groupBy("file").agg(
-        F.array_sort(F.collect_list(F.struct("position", "column"))).alias("h")
-    ).select("file", F.transform("h", lambda x: x["column"]).alias("columns")).collect()
-    folder = path.rstrip("/")
-    layouts: dict[tuple[str, ...], list[str]] = {}
-    for row in heads:
-        layouts.setdefault(tuple(row["columns"]), []).append(f"{folder}/{row['file']}")
+def header_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], dict[bool, list[str]]]:
+    """Files grouped by their header columns, then by whether they need a multi-line read.
+
+    Only one row per file reaches the driver.
+    """
+    layouts: dict[tuple[str, ...], dict[bool, list[str]]] = {}
+    for row in csv_files(spark, path).collect():
+        columns = tuple(c.removeprefix('"').removesuffix('"') for c in row["header"].split(","))
+        layouts.setdefault(columns, {}).setdefault(bool(row["multi_line"]), []).append(row["path"])
     return layouts
 
 
 def scan_segment_csv(spark: SparkSession, files: Sequence[str] | str, upload: bool = False,
-                     multi_line: bool = True) -> DataFrame:
+                     multi_line: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Member CSVs with one header layout as strings, with ``segment_name`` from the file stem.
 
     Blank is NULL; with ``upload`` spaces after delimiters are skipped and blanks become ''.
     ``multi_line`` allows line breaks inside quoted values; it reads each file in one task,
-    so turn it off for large files known to hold none.
+    so it is for files that hold such values. With ``columns`` (the files' header, as found
+    by ``header_layouts``) the header line is skipped and those names are used.
     """
     reader = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multi_line).lower())
+    if columns is not None:
+        reader = reader.option("enforceSchema", "true").schema(
+            ", ".join(f"`{c.replace('`', '``')}` string" for c in columns))
     if upload:
         reader = reader.option("ignoreLeadingWhiteSpace", "true")
     df = reader.csv(list(files) if not isinstance(files, str) else files)
@@ -104,13 +141,20 @@ def scan_segment_csv(spark: SparkSession, files: Sequence[str] | str, upload: bo
     return out
 
 
-def union_segment_csvs(spark: SparkSession, path: str, upload: bool = False, multi_line: bool = True) -> DataFrame:
+def union_segment_csvs(spark: SparkSession, path: str, upload: bool = False,
+                       multi_line: bool | None = None) -> DataFrame:
     """All member CSVs under ``path``, aligned by column name whatever their column order.
 
     Each header layout is read on its own, then the groups are unioned by name; a column
-    a file lacks is NULL and repeats are kept.
+    a file lacks is NULL and repeats are kept. By default only files holding a quoted line
+    break are read whole in one task each; the rest are split across tasks. ``multi_line``
+    True or False forces one way for every file.
     """
-    parts = [scan_segment_csv(spark, group, upload, multi_line) for group in header_layouts(spark, path).values()]
+    parts = []
+    for columns, by_mode in header_layouts(spark, path).items():
+        for needs_multi_line, group in by_mode.items():
+            mode = needs_multi_line if multi_line is None else multi_line
+            parts.append(scan_segment_csv(spark, group, upload, mode, columns))
     if not parts:
         raise ValueError(f"no CSV files under {path}")
     out = parts[0]

@@ -61,6 +61,33 @@ def test_headers_are_listed_per_file(spark, csv_folder):
     assert len(layouts) == 2
 
 
+def test_only_files_with_quoted_line_breaks_need_a_whole_file_read(spark, csv_folder):
+    facts = {r["file"]: r for r in files.csv_files(spark, csv_folder).collect()}
+    assert {f: r["multi_line"] for f, r in facts.items()} == {
+        "Auto Owners.csv": True, "Signups v1.2.csv": False, "Plus+Name%20.csv": False}
+    assert facts["Auto Owners.csv"]["header"] == PAGED
+    assert facts["Signups v1.2.csv"]["header"] == BATCH
+
+
+def test_split_reads_skip_each_header_once(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up members; the file is split into several byte ranges read by separate tasks.
+    body = "".join(f'm{i}@example.com,subscribed,"N ""{i}"", Jr"\n' for i in range(3000))
+    write(folder, "big.csv", "email_address,status,FNAME\n" + body, bom=True, newline="\r\n")
+    write(folder, "small.csv", "FNAME,email_address\nZed,z@example.com\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        rows = files.union_segment_csvs(spark, folder)
+        assert rows.rdd.getNumPartitions() > 2
+        got = rows.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert len(got) == 3001
+    assert {r["email_address"] for r in got} == {f"m{i}@example.com" for i in range(3000)} | {"z@example.com"}
+    assert all(r["FNAME"] == f'N "{r["email_address"][1:-12]}", Jr' for r in got if r["segment_name"] == "big")
+
+
 def test_upload_scan_keeps_blanks_as_empty_text(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     write(folder, "x.csv", "email_address,status,CITY,YEAR\na@example.com, subscribed,,9999\n")
