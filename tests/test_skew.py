@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.operators import dedup, members, paging
 from rosterflow.schemas import MEMBER_COLUMNS
+from tests.conftest import data_dir
 
 HOT_COPIES = 30_000
 
@@ -105,3 +106,15 @@ def test_hot_incoming_id_adds_one_row(skewed):
     out = members.upsert_members(snapshot, rows, "L1")
     hot = out.where(F.col("email_address") == "hot@example.com").groupBy("source").count().collect()
     assert {r["source"]: r["count"] for r in hot} == {"added": 1, "rejected": HOT_COPIES - 1}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_deep_page_slice_equals_top_k(spark, folder):
+    rows = spark.read.parquet(f"{data_dir(folder)}/segment_rows.parquet")
+    seg = rows.groupBy("segment_id").count().orderBy(F.col("count").desc(), "segment_id").first()["segment_id"]
+    for offset, count in ((0, 50), (37, 200), (500, 100000)):
+        near = paging.page_slice(rows, seg, offset, count).collect()
+        deep = paging.page_slice(rows, seg, offset, count, top_k_limit=0).collect()
+        # Places are unique, so sorting by place fixes the order.
+        assert sorted(map(tuple, near)) == sorted(map(tuple, deep))
+        assert len(near) > 0
