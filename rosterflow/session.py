@@ -35,14 +35,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach; it is used as given. Only when
-    the setting is absent (a local session, as in tests) is a fresh folder made and
-    registered as the context's checkpoint folder.
+    the setting is absent in a local session (as in tests) is a fresh folder made and
+    registered as the context's checkpoint folder; on a cluster its absence is an error.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir()
     if root:
         return root
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder every executor can reach")
     sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rosterflow-ckpt-"))
     return sc.getCheckpointDir()
 
