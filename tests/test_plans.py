@@ -56,3 +56,29 @@ def test_only_archive_decoding_runs_python(spark):
 def test_latest_member_pick_is_an_aggregate_not_a_window(spark):
     text = members.latest_audience_members(spark, data_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
     assert "Window" not in text
+
+
+def test_dedup_shuffles_as_often_for_thirty_segments_as_for_three(spark):
+    """The shuffles of member rows do not grow with the number of segments."""
+    from pyspark.sql import functions as F
+
+    from rosterflow.operators import dedup as ops
+    from rosterflow.schemas import MEMBER_COLUMNS
+
+    def exchanges(n_segments):
+        # Made-up member rows spread over the given number of segments.
+        rows = spark.range(3000).select(
+            (F.col("id") % n_segments).alias("segment_id"),
+            *[F.concat(F.lit(c), (F.col("id") % 97).cast("string")).alias(c) for c in MEMBER_COLUMNS],
+        )
+        prio = spark.range(n_segments).select(F.col("id").alias("segment_id"), (F.col("id") + 1).alias("priority"))
+        df = ops.dedup_by_priority(rows, prio)
+        return len(re.findall(r"Arguments: hashpartitioning", plan_text(df)))
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        few, many = exchanges(3), exchanges(30)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert few == many and few > 0
