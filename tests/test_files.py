@@ -7,11 +7,14 @@ import os
 import tarfile
 import tempfile
 import zipfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from rosterflow.schemas import MEMBER_COLUMNS
 from rosterflow.sources import archives, files
+from tests.conftest import data_dir
 
 PAGED = "email_address,status,FNAME,LNAME,CITY,PROVINCE,ZIP_CODE,YEAR,MAKE,MODEL"
 BATCH = "email_address,status,FNAME,LNAME,PROVINCE,CITY,ZIP_CODE,MAKE,MODEL,YEAR"
@@ -202,7 +205,6 @@ def test_dedup_from_files_equals_dedup_from_tables(spark):
     import pandas as pd
 
     from rosterflow.plans import dedup
-    from tests.conftest import data_dir
 
     where = data_dir("sf0.001")
     manifest = pd.read_parquet(f"{where}/manifest.parquet").sort_values("pos")
@@ -263,3 +265,18 @@ def test_page_csv_and_file_sizes(spark):
     write(folder, "One Seg.csv", PAGED + "\n" + "a,b,,,,,,,,\n")
     sizes = files.segment_file_bytes(spark, folder).collect()
     assert [(r["segment_name"], r["size_bytes"]) for r in sizes] == [("One Seg", 72 + len("a,b,,,,,,,,\n"))]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landed_rows_round_trip_through_segment_csvs(spark, folder):
+    rows = spark.read.parquet(f"{data_dir(folder)}/segment_rows.parquet")
+    out = tempfile.mkdtemp(prefix="out-") + "/segments"
+    files.sink_segment_csv(rows, out, "segment_id", MEMBER_COLUMNS)
+
+    def values(df):
+        # A CSV cannot tell a blank from a missing value.
+        return Counter(tuple(None if r[c] == "" else r[c] for c in MEMBER_COLUMNS) for r in df.collect())
+
+    want = values(rows)
+    assert values(files.union_segment_csvs(spark, out + "/*")) == want
+    assert values(files.union_segment_csvs(spark, out + "/*", multi_line=True)) == want
