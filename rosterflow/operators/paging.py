@@ -250,7 +250,11 @@ def export_completeness(pages: DataFrame, segments: DataFrame) -> DataFrame:
 
 def refetch_missing_pages(pages: DataFrame, segments: DataFrame) -> DataFrame:
     """GET requests for the missing or short pages of incomplete segments."""
-    progress = export_completeness(pages, segments)
+    return refetch_from_progress(export_completeness(pages, segments), segments)
+
+
+def refetch_from_progress(progress: DataFrame, segments: DataFrame) -> DataFrame:
+    """GET requests for the missing and short pages listed in an ``export_completeness`` table."""
     lists = bounded_broadcast(segments.select("segment_id", "list_id"))
     missing = progress.select("segment_id", "page_size", F.explode("missing_pages").alias("page_no"),
                               F.lit("missing").alias("reason"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators import members as ops
-from rosterflow.operators.common import bounded_broadcast
+from rosterflow.operators.common import bounded_broadcast, stage_table
 from rosterflow.operators.catalog import audience_id_by_name, segment_list_id
 from rosterflow.operators.operations import create_member_ops as create_ops
 from rosterflow.operators.operations import nest_members as nest
@@ -129,8 +129,11 @@ def upsert_members_snapshot(spark: SparkSession, data_dir: str, segment_id: int
 
 def run_upsert_members(spark: SparkSession, data_dir: str, out_dir: str,
                        segment_id: int = DEFAULT_SEGMENT_ID) -> dict[str, str]:
-    """Write the new snapshot version of the audience (``snapshot``) and the ``rejects``."""
-    result = upsert_members_snapshot(spark, data_dir, segment_id)
+    """Write the new snapshot version of the audience (``snapshot``) and the ``rejects``.
+
+    The result is staged once, so both tables come from one run of the upsert.
+    """
+    result = stage_table(upsert_members_snapshot(spark, data_dir, segment_id), "upsert-members")
     out = out_dir.rstrip("/")
     paths = {"snapshot": f"{out}/snapshot", "rejects": f"{out}/rejects"}
     result.where(F.col("source") != "rejected").write.mode("overwrite").parquet(paths["snapshot"])

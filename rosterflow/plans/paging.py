@@ -79,6 +79,8 @@ def run_export_from_pages(spark: SparkSession, data_dir: str, out_dir: str) -> d
     out = out_dir.rstrip("/")
     paths = {name: f"{out}/{name}" for name in ("progress", "redo", "segments")}
     ops.export_completeness(t.member_pages, t.segments).write.mode("overwrite").parquet(paths["progress"])
-    ops.refetch_missing_pages(t.member_pages, t.segments).write.mode("overwrite").parquet(paths["redo"])
+    # The redo list is read from the written progress table instead of recomputing it.
+    progress = spark.read.parquet(paths["progress"])
+    ops.refetch_from_progress(progress, t.segments).write.mode("overwrite").parquet(paths["redo"])
     write_partitioned(ops.export_segments_from_pages(t.member_pages, t.segments), paths["segments"], "segment_id")
     return paths
