@@ -71,13 +71,17 @@ def archive_entries(data: bytes, limit: int = MAX_ENTRY_BYTES):
 
 
 def _entries_of_batches(limit: int):
+    """Unpack each archive of each Arrow batch; one output frame per archive keeps the
+    decompressed text held at once to a single archive's entries."""
+    columns = ["file_name", "entry_name", "format", "size", "text"]
+
     def run(batches):
         for pdf in batches:
-            out = []
             for name, content in zip(pdf["file_name"], pdf["content"]):
-                for entry, fmt, size, payload in archive_entries(content, limit):
-                    out.append((name, entry, fmt, size, payload.decode("utf-8", errors="replace")))
-            yield pd.DataFrame(out, columns=["file_name", "entry_name", "format", "size", "text"])
+                out = [(name, entry, fmt, size, payload.decode("utf-8", errors="replace"))
+                       for entry, fmt, size, payload in archive_entries(content, limit)]
+                if out:
+                    yield pd.DataFrame(out, columns=columns)
 
     return run
 
