@@ -167,12 +167,34 @@ def segment_rows_from_files(manifest: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(bounded_broadcast(names), "segment_name").drop("segment_name")
 
 
+class MissingSegmentFileError(FileNotFoundError):
+    """A listed segment has no member CSV that Spark can read."""
+
+
+def check_segment_files(manifest: DataFrame, file_names: set[str]) -> None:
+    """Fail unless every listed segment with a valid id has its ``<segment name>.csv``.
+
+    Spark's file sources skip names starting with '_' or '.', so such a file counts as
+    missing: its rows would otherwise be lost without notice. Only the manifest's names
+    reach the driver.
+    """
+    listed = manifest.where(F.col("kind") == "segment").select(
+        parse_long("segment_id").alias("segment_id"), "segment_name"
+    ).where(F.col("segment_id").isNotNull()).select("segment_name").distinct().collect()
+    missing = sorted(r["segment_name"] for r in listed if f"{r['segment_name']}.csv" not in file_names)
+    if missing:
+        hidden = [m for m in missing if m.startswith(("_", "."))]
+        note = f"; Spark cannot read files named {hidden} (leading '_' or '.'), rename them" if hidden else ""
+        raise MissingSegmentFileError(f"no readable member CSV for listed segments {missing}{note}")
+
+
 def run_dedup_files(spark: SparkSession, manifest_csv: str, segments_folder: str, out_dir: str,
                     multi_line: bool | None = None) -> dict[str, str]:
     """Dedup straight from files: a manifest CSV and a folder of member CSVs in, CSVs out.
 
     Member CSVs in either column order are aligned by name; each is matched to the
-    manifest by its file name. The kept rows are deduplicated once and written as Parquet
+    manifest by its file name, and a listed segment without a readable file fails the job
+    before anything is written. The kept rows are deduplicated once and written as Parquet
     (``kept``, partitioned by segment_id); ``segments`` (one CSV folder per segment name,
     paged column order, YEAR as its integer text) and ``summary`` are made from that table.
     """
@@ -180,7 +202,9 @@ def run_dedup_files(spark: SparkSession, manifest_csv: str, segments_folder: str
     from rosterflow.sources import files
 
     manifest = files.scan_manifest_csv(spark, manifest_csv)
-    rows = segment_rows_from_files(manifest, files.union_segment_csvs(spark, segments_folder, multi_line=multi_line))
+    layouts = files.header_layouts(spark, segments_folder)
+    check_segment_files(manifest, files.layout_file_names(layouts))
+    rows = segment_rows_from_files(manifest, files.union_layouts(spark, layouts, multi_line=multi_line))
     for c in MEMBER_COLUMNS:
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("string"))

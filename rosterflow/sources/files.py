@@ -150,19 +150,30 @@ def union_segment_csvs(spark: SparkSession, path: str, upload: bool = False,
     break are read whole in one task each; the rest are split across tasks. ``multi_line``
     True or False forces one way for every file.
     """
+    return union_layouts(spark, header_layouts(spark, path), upload, multi_line)
+
+
+def union_layouts(spark: SparkSession, layouts: dict[tuple[str, ...], dict[bool, list[str]]],
+                  upload: bool = False, multi_line: bool | None = None) -> DataFrame:
+    """The files of ``header_layouts`` read group by group and unioned by column name."""
     parts = []
-    for columns, by_mode in header_layouts(spark, path).items():
+    for columns, by_mode in layouts.items():
         for needs_multi_line, group in by_mode.items():
             mode = needs_multi_line if multi_line is None else multi_line
             parts.append(scan_segment_csv(spark, group, upload, mode, columns))
     if not parts:
-        raise ValueError(f"no CSV files under {path}")
+        raise ValueError("no CSV files to read")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out
 
 
+def layout_file_names(layouts: dict[tuple[str, ...], dict[bool, list[str]]]) -> set[str]:
+    """File names (last path element) of every file in ``header_layouts``."""
+    return {p.rsplit("/", 1)[-1] for by_mode in layouts.values() for group in by_mode.values() for p in group}
+
+
 def sink_segment_csv(df: DataFrame, path: str, partition_col: str = "segment_name",
                      columns: Sequence[str] | None = None) -> None:
     """One CSV folder per segment: header, values untrimmed, quotes doubled, overwrite."""

@@ -219,8 +219,9 @@ def test_dedup_from_files_equals_dedup_from_tables(spark):
         names.setdefault(sid, r.segment_name)
     for i, (sid, name) in enumerate(sorted(names.items())):
         seg = rows[rows.segment_id == sid]
-        if seg.empty or "/" in name or any(v == "" for v in seg[PAGED.split(",")].stack()):
+        if "/" in name or any(v == "" for v in seg[PAGED.split(",")].stack()):
             continue
+        # An empty segment is a file holding only the header.
         order = PAGED.split(",") if i % 2 == 0 else BATCH.split(",")
         with open(os.path.join(folder, f"{name}.csv"), "w", newline="", encoding="utf-8-sig" if i % 2 else "utf-8") as f:
             w = csv.writer(f, lineterminator="\n")
@@ -242,13 +243,29 @@ def test_dedup_from_files_equals_dedup_from_tables(spark):
     table_kept = dedup.dedup_segments_by_size(spark, where)
     name_of = {sid: n for sid, n in names.items()}
     table_rows = [r for r in table_kept.collect() if name_of.get(r["segment_id"]) in ok_names]
-    skipped = {sid for sid, n in names.items() if n not in ok_names and not rows[rows.segment_id == sid].empty}
+    skipped = {sid for sid, n in names.items() if n not in ok_names}
     assert not skipped and got
     want = sorted((name_of[r["segment_id"]], *[None if r[c] is None else str(r[c]) for c in PAGED.split(",")])
                   for r in table_rows)
     assert got == want
 
 
+def test_file_dedup_fails_on_a_missing_or_hidden_segment_file(spark):
+    from rosterflow.plans import dedup
+
+    folder = tempfile.mkdtemp(prefix="segments-")
+    # Made-up members; "_Hidden" is a segment name Spark's file listing skips.
+    write(folder, "Kept.csv", PAGED + "\n" + "a@example.com,subscribed,,,,,,,,\n")
+    write(folder, "_Hidden.csv", PAGED + "\n" + "b@example.com,subscribed,,,,,,,,\n")
+    manifest_csv = os.path.join(tempfile.mkdtemp(prefix="manifest-"), "segments.csv")
+    write(os.path.dirname(manifest_csv), "segments.csv",
+          "Segment id,Segment Name,List Name\n1,Kept,L\n2,_Hidden,L\n3,Absent,L\n")
+    target = tempfile.mkdtemp(prefix="out-") + "/dedup"
+    with pytest.raises(dedup.MissingSegmentFileError, match=r"\['Absent', '_Hidden'\].*rename"):
+        dedup.run_dedup_files(spark, manifest_csv, folder, target)
+    assert not os.path.exists(target)
+
+
 def test_page_csv_and_file_sizes(spark):
     """Pages written one CSV per (segment, page); file sizes read from metadata only."""
     rows = spark.createDataFrame(
