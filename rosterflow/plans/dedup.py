@@ -194,9 +194,11 @@ def run_dedup_files(spark: SparkSession, manifest_csv: str, segments_folder: str
 
     Member CSVs in either column order are aligned by name; each is matched to the
     manifest by its file name, and a listed segment without a readable file fails the job
-    before anything is written. The kept rows are deduplicated once and written as Parquet
-    (``kept``, partitioned by segment_id); ``segments`` (one CSV folder per segment name,
-    paged column order, YEAR as its integer text) and ``summary`` are made from that table.
+    before anything is written. ``files`` lists each member CSV with its header columns and
+    whether it was read whole (it holds a quoted line break). The kept rows are deduplicated
+    once and written as Parquet (``kept``, partitioned by segment_id); ``segments`` (one CSV
+    folder per segment name, paged column order, YEAR as its integer text) and ``summary``
+    are made from that table.
     """
     from rosterflow.schemas import MEMBER_COLUMNS
     from rosterflow.sources import files
@@ -209,7 +211,8 @@ def run_dedup_files(spark: SparkSession, manifest_csv: str, segments_folder: str
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("string"))
     out = out_dir.rstrip("/")
-    paths = {name: f"{out}/{name}" for name in ("kept", "summary", "segments")}
+    paths = {name: f"{out}/{name}" for name in ("files", "kept", "summary", "segments")}
+    files.layout_report(spark, layouts).write.mode("overwrite").parquet(paths["files"])
     priority = ops.segment_priority(manifest, rows)
     write_partitioned(ops.dedup_segments_by_size(manifest, rows, priority=priority), paths["kept"], "segment_id")
     kept = spark.read.parquet(paths["kept"])

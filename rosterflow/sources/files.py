@@ -169,6 +169,13 @@ def union_layouts(spark: SparkSession, layouts: dict[tuple[str, ...], dict[bool,
     return out
 
 
+def layout_report(spark: SparkSession, layouts: dict[tuple[str, ...], dict[bool, list[str]]]) -> DataFrame:
+    """One row per file of ``header_layouts``: ``file``, ``columns`` and ``multi_line``."""
+    rows = [(p.rsplit("/", 1)[-1], list(columns), needs)
+            for columns, by_mode in layouts.items() for needs, group in by_mode.items() for p in group]
+    return spark.createDataFrame(rows, "file string, columns array<string>, multi_line boolean")
+
+
 def layout_file_names(layouts: dict[tuple[str, ...], dict[bool, list[str]]]) -> set[str]:
     """File names (last path element) of every file in ``header_layouts``."""
     return {p.rsplit("/", 1)[-1] for by_mode in layouts.values() for group in by_mode.values() for p in group}

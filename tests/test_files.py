@@ -237,6 +237,9 @@ def test_dedup_from_files_equals_dedup_from_tables(spark):
                 w.writerow([r.segment_id, r.segment_name, r.list_name or ""])
     written = {n for n in os.listdir(folder)}
     paths = dedup.run_dedup_files(spark, manifest_csv, folder, tempfile.mkdtemp(prefix="out-") + "/dedup")
+    listed = {r["file"]: r for r in spark.read.parquet(paths["files"]).collect()}
+    assert set(listed) == set(os.listdir(folder))
+    assert {tuple(r["columns"]) for r in listed.values()} == {tuple(PAGED.split(",")), tuple(BATCH.split(","))}
     out = spark.read.options(header="true", escape='"', multiLine="true").csv(paths["segments"])
     got = sorted(tuple(r) for r in out.select("segment_name", *PAGED.split(",")).collect())
     ok_names = {n[:-4] for n in written}
