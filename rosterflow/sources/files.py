@@ -71,7 +71,7 @@ def csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Per CSV file under ``path``: ``(path, file, header, multi_line)``.
 
     One splittable scan of the text, never a whole file in memory. ``header`` is the file's
-    first line (BOM removed). ``multi_line`` says whether a quoted value in the file holds a
+    first non-blank line (BOM removed), as the CSV reader skips blank lines. ``multi_line`` says whether a quoted value in the file holds a
     line break: that is so exactly when some line has an odd number of double quotes, since
     quotes inside a value are doubled. Only such files need the one-task-per-file multi-line
     CSV read. The per-file facts (one row per file) are computed once and broadcast; the
@@ -87,7 +87,7 @@ def csv_files(spark: SparkSession, path: str) -> DataFrame:
     )
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     facts = materialize_small(lines.groupBy("_uri").agg(
-        F.min(F.when(F.col("_head_split"), F.col("_seq"))).alias("_seq"),
+        F.min(F.when(F.col("_head_split") & (F.trim("value") != ""), F.col("_seq"))).alias("_seq"),
         F.max(quotes % 2 == 1).alias("multi_line"),
     ))
     heads = lines.where(F.col("_head_split")).join(facts, ["_uri", "_seq"])

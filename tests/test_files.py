@@ -77,7 +77,7 @@ def test_split_reads_skip_each_header_once(spark):
     # Made-up members; the file is split into several byte ranges read by separate tasks.
     body = "".join(f'm{i}@example.com,subscribed,"N ""{i}"", Jr"\n' for i in range(3000))
     write(folder, "big.csv", "email_address,status,FNAME\n" + body, bom=True, newline="\r\n")
-    write(folder, "small.csv", "FNAME,email_address\nZed,z@example.com\n")
+    write(folder, "small.csv", "\nFNAME,email_address\nZed,z@example.com\n")
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
     try:
