@@ -61,9 +61,9 @@ def load_members_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     Applies the load step to snapshots instead of emitting requests: each kept row goes to
     the audience its manifest position routes it to; an id new to the audience is added from
     its first row (by manifest position, then member columns), and every other row is
-    rejected, as the service refuses a second member with the same e-mail. Existing members
-    of the routed audiences are kept as they are. Columns: list_id, member_id,
-    email_address, status, pos, segment_id, source.
+    rejected, as the service refuses a second member with the same e-mail. The current
+    members of the routed audiences (latest row per member) are kept unchanged. Columns:
+    list_id, member_id, email_address, status, pos, segment_id, source.
     """
     t = Tables(spark, data_dir)
     routes = materialize_small(ops.route_members(t.manifest, t.audience_registry))
