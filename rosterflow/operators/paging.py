@@ -45,9 +45,16 @@ def expand_pages(df: DataFrame, n_pages: Column, chunk: int = PAGE_CHUNK) -> Dat
 
 
 def page_ranges(segments: DataFrame, start: int = 0) -> DataFrame:
-    """Every page of every catalog segment from offset ``start``: number, offset and row count."""
+    """Every page of every catalog segment from offset ``start``: number, offset and row count.
+
+    The page size is the tier of the member count, unless ``segments`` has a ``page_size``
+    column: a non-NULL value there is used instead, as when an export is run with a chosen
+    page size.
+    """
     n = F.col("member_count")
     s = page_size(n)
+    if "page_size" in segments.columns:
+        s = F.coalesce(F.col("page_size").cast("bigint"), s)
     base = segments.where(n > start).select("segment_id", "member_count", s.alias("_s"))
     pages = expand_pages(base, ceil_div(F.col("member_count") - start, F.col("_s")))
     offset = F.lit(start) + (F.col("page_no") - 1) * F.col("_s")

@@ -92,6 +92,16 @@ def test_page_tiers(spark, n, size, parts):
     assert sum(p["page_rows"] for p in pages) == n and len(pages) == parts
 
 
+def test_chosen_page_sizes_override_the_tiers(spark):
+    plan = [(1, 125, 150), (2, 158, 200), (3, 161, 200), (4, 224, 300), (5, 673, 300), (6, 673, None)]
+    seg = spark.createDataFrame(plan, "segment_id bigint, member_count bigint, page_size bigint")
+    pages = paging.page_ranges(seg).collect()
+    parts = {sid: sum(1 for p in pages if p["segment_id"] == sid) for sid, _, _ in plan}
+    assert parts == {1: 1, 2: 1, 3: 1, 4: 1, 5: 3, 6: 5}
+    assert sorted((p["page_no"], p["page_offset"], p["page_rows"]) for p in pages if p["segment_id"] == 5) == [
+        (1, 0, 300), (2, 300, 300), (3, 600, 73)]
+
+
 def test_pages_start_mid_segment(spark):
     seg = spark.createDataFrame([(1, 673), (2, 100)], "segment_id bigint, member_count bigint")
     pages = sorted((p["segment_id"], p["page_no"], p["page_offset"], p["page_rows"])
