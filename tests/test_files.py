@@ -91,6 +91,16 @@ def test_split_reads_skip_each_header_once(spark):
     assert all(r["FNAME"] == f'N "{r["email_address"][1:-12]}", Jr' for r in got if r["segment_name"] == "big")
 
 
+def test_extra_column_is_kept_and_null_elsewhere(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    # Made-up members; one file carries a column the member layout lacks.
+    write(folder, "With Note.csv", "email_address,NOTE,status\na@example.com,call back,subscribed\n")
+    write(folder, "Plain.csv", "status,email_address\npending,b@example.com\n")
+    got = {r["email_address"]: r for r in files.union_segment_csvs(spark, folder).collect()}
+    assert got["a@example.com"]["NOTE"] == "call back" and got["a@example.com"]["status"] == "subscribed"
+    assert got["b@example.com"]["NOTE"] is None and got["b@example.com"]["status"] == "pending"
+
+
 def test_upload_scan_keeps_blanks_as_empty_text(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     write(folder, "x.csv", "email_address,status,CITY,YEAR\na@example.com, subscribed,,9999\n")
