@@ -176,7 +176,7 @@ def check_segment_files(manifest: DataFrame, file_names: set[str]) -> None:
 
     Spark's file sources skip names starting with '_' or '.', so such a file counts as
     missing: its rows would otherwise be lost without notice. Only the manifest's names
-    reach the driver.
+    reach the Spark driver.
     """
     listed = manifest.where(F.col("kind") == "segment").select(
         parse_long("segment_id").alias("segment_id"), "segment_name"

@@ -109,7 +109,7 @@ def scan_headers(spark: SparkSession, path: str) -> DataFrame:
 def header_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], dict[bool, list[str]]]:
     """Files grouped by their header columns, then by whether they need a multi-line read.
 
-    Only one row per file reaches the driver.
+    Only one row per file reaches the Spark driver.
     """
     layouts: dict[tuple[str, ...], dict[bool, list[str]]] = {}
     for row in csv_files(spark, path).collect():
