@@ -118,3 +118,21 @@ def test_deep_page_slice_equals_top_k(spark, folder):
         # Places are unique, so sorting by place fixes the order.
         assert sorted(map(tuple, near)) == sorted(map(tuple, deep))
         assert len(near) > 0
+
+
+def test_hot_id_routed_to_two_audiences_adds_one_row_each(skewed):
+    """Segments 1 and 2 go to audience A (positions 1 and 2), segment 3 to B (position 3)."""
+    spark = skewed
+    routes = spark.createDataFrame([(1, 1, "A"), (2, 2, "A"), (3, 3, "B")], "pos bigint, segment_id bigint, list_id string")
+    incoming = rows_df(spark).join(F.broadcast(routes), "segment_id")
+    snapshot = spark.createDataFrame([], "list_id string, member_id string, email_address string, status string, "
+                                         "merge_fields map<string,string>, last_changed timestamp")
+    out = members.upsert_into_audiences(snapshot, incoming, MEMBER_COLUMNS, order=("pos", "segment_id"))
+    hot = out.where(F.col("email_address") == "hot@example.com").groupBy("list_id", "source", "pos").count().collect()
+    # The first hot row by position is segment 1's; every other copy in A is rejected.
+    assert {(r["list_id"], r["source"], r["pos"]): r["count"] for r in hot} == {
+        ("A", "added", 1): 1, ("A", "rejected", 1): HOT_COPIES - 1, ("A", "rejected", 2): 3}
+    per_list = {r["list_id"]: r["count"] for r in out.where(F.col("source") == "added").groupBy("list_id").count().collect()}
+    # A gets the hot id plus the 20,000 made-up addresses of segments 1 and 2; B those of segment 3.
+    assert per_list == {"A": 20_001, "B": 20_000}
+    assert out.count() == HOT_COPIES + 60_000 + 3
