@@ -43,6 +43,7 @@ def test_only_archive_decoding_runs_python(spark):
         dedup.segment_overlap_matrix(spark, where), catalog.segment_counts(spark, where),
         paging.paginate_members(spark, where), paging.export_completeness(spark, where),
         members.upsert_members_snapshot(spark, where), audiences.load_members_to_audiences(spark, where),
+        audiences.load_members_snapshot(spark, where),
         batches.batch_status_report(spark, where),
     ]
     python_operators = ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
