@@ -106,11 +106,42 @@ def scan_headers(spark: SparkSession, path: str) -> DataFrame:
     ).select("file", F.col("position").cast("bigint"), F.regexp_replace("column", '^"|"$', "").alias("column"))
 
 
+class HiddenCsvFilesError(ValueError):
+    """CSV files that Spark's file sources would skip without notice."""
+
+
+def hidden_csv_files(spark: SparkSession, path: str) -> list[str]:
+    """CSV files at ``path`` (a folder or a glob) whose names start with '_' or '.'.
+
+    Spark's file sources skip such names, so their rows would be lost without notice. They
+    are found with the Hadoop file system listing, which does not skip them; where the
+    session has no JVM gateway (a remote client) nothing can be listed and none are reported.
+    """
+    jvm = getattr(spark.sparkContext, "_jvm", None) if hasattr(spark, "sparkContext") else None
+    if jvm is None:
+        return []
+    pattern = jvm.org.apache.hadoop.fs.Path(path)
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for status in fs.globStatus(pattern) or []:
+        children = fs.listStatus(status.getPath()) if status.isDirectory() else [status]
+        for child in children:
+            name = child.getPath().getName()
+            if child.isFile() and name.endswith(".csv") and name.startswith(("_", ".")):
+                found.append(child.getPath().toString())
+    return sorted(found)
+
+
 def header_layouts(spark: SparkSession, path: str) -> dict[tuple[str, ...], dict[bool, list[str]]]:
     """Files grouped by their header columns, then by whether they need a multi-line read.
 
-    Only one row per file reaches the Spark driver.
+    Raises ``HiddenCsvFilesError`` when CSV files at ``path`` have names Spark skips. Only
+    one row per file reaches the Spark driver.
     """
+    hidden = hidden_csv_files(spark, path)
+    if hidden:
+        raise HiddenCsvFilesError(f"Spark cannot read CSV files named with a leading '_' or '.': {hidden}; "
+                                  "rename them")
     layouts: dict[tuple[str, ...], dict[bool, list[str]]] = {}
     for row in csv_files(spark, path).collect():
         columns = tuple(c.removeprefix('"').removesuffix('"') for c in row["header"].split(","))

@@ -263,22 +263,32 @@ def test_dedup_from_files_equals_dedup_from_tables(spark):
     assert got == want
 
 
-def test_file_dedup_fails_on_a_missing_or_hidden_segment_file(spark):
+def test_file_dedup_fails_on_a_missing_segment_file(spark):
     from rosterflow.plans import dedup
 
     folder = tempfile.mkdtemp(prefix="segments-")
-    # Made-up members; "_Hidden" is a segment name Spark's file listing skips.
+    # Made-up member; the manifest also lists a segment that has no file.
     write(folder, "Kept.csv", PAGED + "\n" + "a@example.com,subscribed,,,,,,,,\n")
-    write(folder, "_Hidden.csv", PAGED + "\n" + "b@example.com,subscribed,,,,,,,,\n")
-    manifest_csv = os.path.join(tempfile.mkdtemp(prefix="manifest-"), "segments.csv")
-    write(os.path.dirname(manifest_csv), "segments.csv",
-          "Segment id,Segment Name,List Name\n1,Kept,L\n2,_Hidden,L\n3,Absent,L\n")
+    manifest_dir = tempfile.mkdtemp(prefix="manifest-")
+    write(manifest_dir, "segments.csv", "Segment id,Segment Name,List Name\n1,Kept,L\n3,Absent,L\n")
     target = tempfile.mkdtemp(prefix="out-") + "/dedup"
-    with pytest.raises(dedup.MissingSegmentFileError, match=r"\['Absent', '_Hidden'\].*rename"):
-        dedup.run_dedup_files(spark, manifest_csv, folder, target)
+    with pytest.raises(dedup.MissingSegmentFileError, match=r"\['Absent'\]"):
+        dedup.run_dedup_files(spark, os.path.join(manifest_dir, "segments.csv"), folder, target)
     assert not os.path.exists(target)
 
 
+def test_csv_files_spark_would_skip_are_refused(spark):
+    folder = tempfile.mkdtemp(prefix="segments-")
+    # Made-up members; "_Hidden" and ".dot" are names Spark's file listing skips.
+    write(folder, "Kept.csv", PAGED + "\n" + "a@example.com,subscribed,,,,,,,,\n")
+    write(folder, "_Hidden.csv", PAGED + "\n" + "b@example.com,subscribed,,,,,,,,\n")
+    write(folder, ".dot.csv", PAGED + "\n" + "c@example.com,subscribed,,,,,,,,\n")
+    for path in (folder, folder + "/*"):
+        assert [p.rsplit("/", 1)[-1] for p in files.hidden_csv_files(spark, path)] == [".dot.csv", "_Hidden.csv"]
+        with pytest.raises(files.HiddenCsvFilesError, match="rename"):
+            files.union_segment_csvs(spark, path)
+
+
 def test_page_csv_and_file_sizes(spark):
     """Pages written one CSV per (segment, page); file sizes read from metadata only."""
     rows = spark.createDataFrame(
