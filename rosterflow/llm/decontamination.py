@@ -42,6 +42,7 @@ def split_item(text: str) -> tuple[str, str]:
 @dataclass(frozen=True)
 class Item:
     item_id: int
+    run: int
     question: frozenset[int]
     answer: frozenset[int]
 
@@ -80,9 +81,11 @@ class ItemIndex:
     @staticmethod
     def _item(item_id: int, text: str) -> Item:
         question, answer = (normalize(part).split() for part in split_item(text))
-        # An answer shorter than a run takes the words before it along.
-        answer = (question + answer)[-max(len(answer), RUN):] if answer else []
-        return Item(item_id, *(frozenset(run_hashes(b" ".join(part), RUN).tolist()) for part in (question, answer)))
+        words = question + answer
+        run = min(RUN, len(words))
+        # A part shorter than a run takes its neighbours along.
+        parts = words[:max(len(question), run)], words[-max(len(answer), run):] if answer else []
+        return Item(item_id, run, *(frozenset(run_hashes(b" ".join(part), run).tolist()) for part in parts))
 
     def search(self, terms: list[int], least: float = MIN_SCORE) -> list[tuple[int, float]]:
         """Items scoring at least ``least`` for a passage of distinct ``terms``, by WAND."""
@@ -138,10 +141,11 @@ class ItemIndex:
             hits = self.search(distinct[distinct < none].tolist())
             if not hits:
                 continue
-            runs = set(run_hashes(b" ".join(words[start:end]), RUN).tolist())
+            passage = b" ".join(words[start:end])
+            runs = {n: set(run_hashes(passage, n).tolist()) for n in {self.items[i].run for i, _ in hits}}
             for i, score in hits:
                 item = self.items[i]
-                question, answer = (self._overlap(part, runs) for part in (item.question, item.answer))
+                question, answer = (self._overlap(part, runs[item.run]) for part in (item.question, item.answer))
                 if min(question, answer) >= MIN_OVERLAP:
                     found[item.item_id] = max(found.get(item.item_id, (0.0,)), (score, question, answer))
         return sorted((i, *f) for i, f in found.items())
