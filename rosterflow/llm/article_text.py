@@ -26,6 +26,7 @@ _INLINE = frozenset(
     "sub sup time tt u var wbr br".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NO_TEXT = frozenset("script style template noscript svg iframe object".split())
+_WITHIN_BLOCK = _INLINE | _NO_TEXT
 # An element whose start closes an open one of the same kind, unless the other lies between.
 _CLOSED_BY_NEXT = {"p": "td", "li": "ul", "dd": "dl", "dt": "dl", "td": "table", "th": "table", "tr": "table", "option": "select"}
 
@@ -84,16 +85,17 @@ class _Blocks(HTMLParser):
         del self.open[at:]
 
     def handle_starttag(self, tag, attrs):
-        if tag not in _INLINE:
+        if tag not in _WITHIN_BLOCK:
             self.flush()
         elif tag == "br":
             self.parts.append(" ")
         if tag in _VOID:
             return
-        barrier = _CLOSED_BY_NEXT.get(tag)
-        if barrier:
+        # A paragraph ends where any block begins.
+        closed, barrier = (tag, _CLOSED_BY_NEXT[tag]) if tag in _CLOSED_BY_NEXT else ("p", "td")
+        if tag not in _WITHIN_BLOCK:
             for at in range(len(self.open) - 1, 0, -1):
-                if self.open[at].tag == tag:
+                if self.open[at].tag == closed:
                     self._close(at)
                     break
                 if self.open[at].tag == barrier:
@@ -104,7 +106,7 @@ class _Blocks(HTMLParser):
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
                 own |= {f"role {_ROLE_OF[w]}" for w in map(str.lower, _WORD.findall(value)) if w in _ROLE_OF}
-        main = parent.main or any(name == MAIN_MARK for name, _ in attrs)
+        main = dict(attrs).get(MAIN_MARK, "yes" if parent.main else "no") != "no"
         self.open.append(_Element(tag, parent.features | own if own else parent.features, main))
         self.silent += tag in _NO_TEXT
 
@@ -114,7 +116,7 @@ class _Blocks(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
-        if tag not in _INLINE:
+        if tag not in _WITHIN_BLOCK:
             self.flush()
         for at in range(len(self.open) - 1, 0, -1):
             if self.open[at].tag == tag:
@@ -183,7 +185,7 @@ def _log_sum(x: np.ndarray, axis: int) -> np.ndarray:
     return np.log(np.exp(x - top).sum(axis=axis)) + top.squeeze(axis)
 
 
-def train(pages: list[list[Block]], steps: int = 120, rate: float = 0.2, penalty: float = 0.002) -> ChainField:
+def train(pages: list[list[Block]], steps: int = 300, rate: float = 0.3, penalty: float = 0.002) -> ChainField:
     """Fit a field to labelled pages by gradient ascent on their penalised likelihood."""
     names = {f: i for i, f in enumerate(sorted({f for blocks in pages for b in blocks for f in b.features}))}
     model = ChainField(names, np.zeros((len(names) + 1, 2)))

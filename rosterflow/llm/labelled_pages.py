@@ -1,6 +1,6 @@
 """Labelled web pages for training, put together from made-up page parts.
 
-Elements with the attribute MAIN_MARK hold the article. Each page takes one way of marking up
+Elements with the attribute MAIN_MARK hold the article, but for those where it says "no". Each page takes one way of marking up
 an article and a few of the parts that pages put around it and into it.
 """
 
@@ -19,14 +19,14 @@ _PROSE = (
     "What remains is mud, and the question of who pays for the wall.",
 )
 
-# An article: {0} takes its paragraphs, {1} a part that stands inside it but is no part of it.
+# An article: {0} takes its paragraphs, {1} a part that stands with them but is no part of it.
 _ARTICLES = (
-    "<article data-main><h1>High water</h1>{0}</article>{1}",
+    "<article data-main><h1>High water</h1>{0}{1}<p>Then the sun came out.</p></article>",
     "<article><h1 data-main>A wall for the meadows?</h1><div data-main>{0}</div>{1}</article>",
     "<main><h1 data-main>High water</h1><section data-main>{0}</section>{1}</main>",
     "<div id='content'><h2 data-main>After the flood</h2><div class='entry-content' data-main>{0}</div>{1}</div>",
     "<div class='post'><div data-main><h1>High water again</h1>{0}</div>{1}</div>",
-    "<div class='story-body' data-main>{0}<h3>What comes next</h3><ul><li>A new wall</li><li>A wider bridge</li></ul></div>{1}",
+    "<div class='story-body' data-main>{0}{1}<h3>What comes next</h3><ul><li>A new wall</li><li>A wider bridge</li></ul></div>",
     "<article data-main><h1>Letter</h1>{0}<blockquote>We will build it again.</blockquote><table><tr><td>1904</td><td>2.1 m</td></tr></table></article>{1}",
     "<table><tr><td data-main>{0}</td></tr></table>{1}",
     "<div data-main>{0}</div>{1}",
@@ -67,6 +67,7 @@ def labelled_pages(count: int = 90) -> Iterator[str]:
     """``count`` pages, each another combination of the parts."""
     for i in range(count):
         prose = "".join(f"<p>{_PROSE[(i + k) % len(_PROSE)]}</p>" for k in range(1 + i % 5))
-        article = _ARTICLES[i % len(_ARTICLES)].format(prose, _INSIDE[i * 3 % len(_INSIDE)])
+        inside = _INSIDE[i * 3 % len(_INSIDE)].replace(" class", f" {MAIN_MARK}='no' class", 1).replace("<aside>", f"<aside {MAIN_MARK}='no'>")
+        article = _ARTICLES[i % len(_ARTICLES)].format(prose, inside)
         before = _BEFORE[i % len(_BEFORE)] + _BEFORE[(i * 5 + 3) % len(_BEFORE)]
         yield f"<html><head><title>High water</title></head><body>{before}{article}{_AFTER[i % len(_AFTER)]}</body></html>"
