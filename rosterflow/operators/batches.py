@@ -99,15 +99,19 @@ PAGE_SCHEMA = ("struct<members:array<struct<id:string,email_address:string,statu
                "merge_fields:map<string,string>>>>")
 
 
+# The JSON reader's own limit of 20 million characters a string would drop long responses.
+_WHOLE_STRINGS = {"maxStringLen": str(2**31 - 1)}
+
+
 def decode_results(entries: DataFrame, keys: list[str], order=BATCH_COLUMN_ORDER) -> DataFrame:
     """Result entries (``text`` is a JSON array of results) as flat members.
 
     Each result's ``response`` is itself JSON holding a ``members`` array; a result without
     members gives no rows. Columns: ``keys``, result_index, member_index, then ``order``.
     """
-    results = entries.select(*keys, F.posexplode(F.from_json("text", RESULT_SCHEMA)).alias("_ri", "_r"))
+    results = entries.select(*keys, F.posexplode(F.from_json("text", RESULT_SCHEMA, _WHOLE_STRINGS)).alias("_ri", "_r"))
     members = results.select(
-        *keys, "_ri", F.posexplode(F.from_json("_r.response", PAGE_SCHEMA)["members"]).alias("_mi", "_m")
+        *keys, "_ri", F.posexplode(F.from_json("_r.response", PAGE_SCHEMA, _WHOLE_STRINGS)["members"]).alias("_mi", "_m")
     )
     flat = members.select(
         *keys, F.col("_ri").cast("bigint").alias("result_index"), F.col("_mi").cast("bigint").alias("member_index"),

@@ -96,13 +96,24 @@ def lookup_audience(audiences: DataFrame, list_id: str) -> DataFrame:
     return audiences.where(F.col("list_id") == list_id).select("list_id", "name", *TEMPLATE_SETTINGS)
 
 
-def audience_id_by_name(audiences: DataFrame, name: str) -> str | None:
-    """The list_id of the audience with exactly this name (the smallest id if several)."""
-    row = audiences.where(F.col("name") == name).agg(F.min("list_id").alias("id")).first()
-    return row["id"] if row else None
+class UnknownAudienceError(LookupError):
+    """No audience has the name, or no segment the id, that a job was given."""
 
 
-def segment_list_id(segments: DataFrame, segment_id: int) -> str | None:
-    """The audience that owns a catalog segment."""
+def audience_id_by_name(audiences: DataFrame, name: str) -> str:
+    """The list_id of the audience with exactly this name (the smallest id if several).
+
+    An unknown name is an error: as a filter, a missing id would match no row and empty tables.
+    """
+    found = audiences.where(F.col("name") == name).agg(F.min("list_id").alias("id")).first()["id"]
+    if found is None:
+        raise UnknownAudienceError(f"no audience is named {name!r}")
+    return found
+
+
+def segment_list_id(segments: DataFrame, segment_id: int) -> str:
+    """The audience that owns a catalog segment; a segment that none owns is an error."""
     row = segments.where(F.col("segment_id") == segment_id).select("list_id").first()
-    return row["list_id"] if row else None
+    if row is None or row["list_id"] is None:
+        raise UnknownAudienceError(f"no audience owns segment {segment_id}")
+    return row["list_id"]

@@ -41,8 +41,8 @@ def materialize_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     from rosterflow.session import checkpoint_root
 
     spark = df.sparkSession
-    head = df.limit(LOCAL_ROW_LIMIT + 1).collect()
-    if len(head) <= LOCAL_ROW_LIMIT:
+    head = df.limit(LOCAL_ROW_LIMIT + 1).toArrow()
+    if head.num_rows <= LOCAL_ROW_LIMIT:
         return F.broadcast(spark.createDataFrame(head, df.schema))
     checkpoint_root(spark)
     return bounded_broadcast(df.checkpoint(eager=True), limit)
@@ -83,7 +83,7 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPANSION_CHUNK) -
     """
     chunks = (
         df.where(F.col(count_col) > 0)
-        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / chunk).cast("int"))))
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"({count_col} - 1) div {chunk}"))))
         .withColumn("_n", F.least(F.lit(chunk), F.col(count_col) - F.col("_chunk") * chunk).cast("int"))
         .hint("rebalance")
     )

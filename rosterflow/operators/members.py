@@ -114,20 +114,21 @@ def delete_member_ops(members: DataFrame) -> DataFrame:
     )
 
 
-def delete_members(members: DataFrame, delete_set: DataFrame) -> DataFrame:
+def delete_members(members: DataFrame, delete_set: DataFrame,
+                   columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
     """Snapshot rows (all versions and repeats) whose (list_id, id) is not in ``delete_set``.
 
     ``delete_set`` has ``list_id`` and ``_id``.
     """
     keyed = with_member_hash(members)
     return keyed.join(delete_set.select("list_id", "_id").distinct(), ["list_id", "_id"], "left_anti").select(
-        *SNAPSHOT_COLUMNS
+        *columns
     )
 
 
-def clear_audience(members: DataFrame, list_id: str) -> DataFrame:
+def clear_audience(members: DataFrame, list_id: str, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
     """Snapshot rows of every audience but ``list_id``; the audience itself is kept."""
-    return members.where(F.col("list_id") != list_id).select(*SNAPSHOT_COLUMNS)
+    return members.where(F.col("list_id") != list_id).select(*columns)
 
 
 def clear_segment(rows: DataFrame, segment_id: int, columns: Sequence[str] = MEMBER_COLUMNS) -> DataFrame:

@@ -26,7 +26,9 @@ def number_rows(df: DataFrame, group: str, order: Sequence[str], out: str = "row
     rows are interchangeable, so the numbering is deterministic up to swapping them.
     """
     keys = [group, *order]
-    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    # The last key spreads equal rows over partitions.
+    bounds = [*keys, F.monotonically_increasing_id()]
+    ranged = df.repartitionByRange(partitions, *bounds) if partitions else df.repartitionByRange(*bounds)
     with_id = ranged.sortWithinPartitions(*keys).withColumn("_rid", F.monotonically_increasing_id())
     stored = stage_table(with_id.withColumn("_part", F.shiftright(F.col("_rid"), _PARTITION_SHIFT)), "row-numbers")
     pieces = stored.groupBy(group, "_part").agg(F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_n"))

@@ -58,7 +58,11 @@ def scan_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_audience(spark: SparkSession, data_dir: str, template_name: str = DEFAULT_TEMPLATE_NAME) -> DataFrame:
     """The template audience with the settings new audiences copy."""
     audiences = Tables(spark, data_dir).audiences
-    return ops.lookup_audience(audiences, ops.audience_id_by_name(audiences, template_name))
+    try:
+        list_id = ops.audience_id_by_name(audiences, template_name)
+    except ops.UnknownAudienceError:
+        return ops.lookup_audience(audiences, "").limit(0)
+    return ops.lookup_audience(audiences, list_id)
 
 
 def export_candidates(manifest: DataFrame, segments: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from rosterflow.operators.operations import create_member_ops as create_ops
 from rosterflow.operators.operations import nest_members as nest
 from rosterflow.plans.catalog import DEFAULT_SEGMENT_ID
 from rosterflow.schemas import DEFAULT_TEMPLATE_NAME
-from rosterflow.sources.tables import Tables
+from rosterflow.sources.tables import Tables, table_path
 
 
 def filter_subscribed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def run_delete_audience(spark: SparkSession, data_dir: str, out_dir: str,
     out = out_dir.rstrip("/")
     paths = {}
     for name, (_, after) in _audience_tables(t, list_id).items():
-        paths[name] = f"{out}/{name}"
+        paths[name] = table_path(out, name)
         after.write.mode("overwrite").parquet(paths[name])
     return paths
 
@@ -142,17 +142,20 @@ def run_upsert_members(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def run_delete_members(spark: SparkSession, data_dir: str, out_dir: str) -> str:
-    """Write the snapshot without cleaned members as a new table version."""
-    path = f"{out_dir.rstrip('/')}/audience_members"
-    delete_members(spark, data_dir).write.mode("overwrite").parquet(path)
+    """Write the snapshot without cleaned members, whole rows, as a new version of the table."""
+    path = table_path(out_dir, "audience_members")
+    members = Tables(spark, data_dir).audience_members
+    ops.delete_members(members, ops.cleaned_members(members), members.columns).write.mode("overwrite").parquet(path)
     return path
 
 
 def run_clear_audience(spark: SparkSession, data_dir: str, out_dir: str,
                        template_name: str = DEFAULT_TEMPLATE_NAME) -> str:
-    """Write the member snapshot with one audience emptied; the audiences table is untouched."""
-    path = f"{out_dir.rstrip('/')}/audience_members"
-    clear_audience(spark, data_dir, template_name).write.mode("overwrite").parquet(path)
+    """Write the member snapshot, whole rows, with one audience emptied; the audiences table is untouched."""
+    path = table_path(out_dir, "audience_members")
+    t = Tables(spark, data_dir)
+    list_id = audience_id_by_name(t.audiences, template_name)
+    ops.clear_audience(t.audience_members, list_id, t.audience_members.columns).write.mode("overwrite").parquet(path)
     return path
 
 

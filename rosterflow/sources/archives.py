@@ -10,6 +10,7 @@ from __future__ import annotations
 import io
 import tarfile
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -17,83 +18,68 @@ from pyspark.sql import functions as F
 
 ENTRY_SCHEMA = "file_name string, entry_name string, format string, size bigint, text string"
 
-# Largest entry read into memory; a larger one fails the task rather than being cut.
-MAX_ENTRY_BYTES = 512 * 1024 * 1024
-
 _GZIP_MAGIC = b"\x1f\x8b"
 _ZIP_MAGICS = (b"PK\x03\x04", b"PK\x05\x06")
 
 
-class EntryTooLargeError(ValueError):
-    """An archive entry is larger than the configured in-memory limit."""
-
+class DamagedArchiveError(ValueError):
+    """A file that begins as an archive but cannot be read to its end."""
 
-def _check_size(name: str, size: int, limit: int) -> None:
-    if size > limit:
-        raise EntryTooLargeError(f"entry {name} has {size} bytes, above the limit of {limit}")
 
-
-def _tar_entries(data: bytes, limit: int):
+def _tar_entries(data: bytes):
     try:
-        with tarfile.open(fileobj=io.BytesIO(data), mode="r:gz") as tar:
-            for member in tar:
-                if not member.isfile():
-                    continue
-                _check_size(member.name, member.size, limit)
+        tar = tarfile.open(fileobj=io.BytesIO(data), mode="r:gz")
+    except tarfile.ReadError:
+        return  # compressed, but no tar
+    with tar:
+        for member in tar:
+            if member.isfile():
                 payload = tar.extractfile(member).read()
                 yield member.name, "tar", len(payload), payload
-    except (tarfile.TarError, OSError, EOFError):
-        return
 
 
-def _zip_entries(data: bytes, limit: int):
-    try:
-        with zipfile.ZipFile(io.BytesIO(data)) as zf:
-            for info in zf.infolist():
-                if info.is_dir():
-                    continue
-                _check_size(info.filename, info.file_size, limit)
+def _zip_entries(data: bytes):
+    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+        for info in zf.infolist():
+            if not info.is_dir():
                 payload = zf.read(info)
                 yield info.filename, "zip", len(payload), payload
-    except (zipfile.BadZipFile, OSError, EOFError):
-        return
 
 
-def archive_entries(data: bytes, limit: int = MAX_ENTRY_BYTES):
+def archive_entries(data: bytes):
     """(entry_name, format, size, bytes) of every regular file of a tar.gz or zip, told by content."""
     if data is None:
         return
     head = bytes(data[:4])
     if head[:2] == _GZIP_MAGIC:
-        yield from _tar_entries(bytes(data), limit)
+        yield from _tar_entries(bytes(data))
     elif head in _ZIP_MAGICS:
-        yield from _zip_entries(bytes(data), limit)
+        yield from _zip_entries(bytes(data))
 
 
-def _entries_of_batches(limit: int):
+def _entries_of_batches(batches):
     """Unpack each archive of each Arrow batch; one output frame per archive keeps the
     decompressed text held at once to a single archive's entries."""
     columns = ["file_name", "entry_name", "format", "size", "text"]
-
-    def run(batches):
-        for pdf in batches:
-            for name, content in zip(pdf["file_name"], pdf["content"]):
+    for pdf in batches:
+        for name, content in zip(pdf["file_name"], pdf["content"]):
+            try:
                 out = [(name, entry, fmt, size, payload.decode("utf-8", errors="replace"))
-                       for entry, fmt, size, payload in archive_entries(content, limit)]
-                if out:
-                    yield pd.DataFrame(out, columns=columns)
-
-    return run
+                       for entry, fmt, size, payload in archive_entries(content)]
+            except (tarfile.TarError, zipfile.BadZipFile, zlib.error, EOFError, OSError) as error:
+                raise DamagedArchiveError(f"archive {name} is damaged: {error}") from error
+            if out:
+                yield pd.DataFrame(out, columns=columns)
 
 
-def scan_batch_archives(archives: DataFrame, limit: int = MAX_ENTRY_BYTES) -> DataFrame:
+def scan_batch_archives(archives: DataFrame) -> DataFrame:
     """Every regular entry of every archive: file_name, entry_name, format, size and UTF-8 text.
 
     ``archives`` has ``file_name`` and ``content``; files that are neither a gzip-compressed
-    tar nor a zip give no rows.
+    tar nor a zip give no rows. A damaged archive fails the job rather than give some of them.
     """
     slim = archives.select("file_name", "content")
-    return slim.mapInPandas(_entries_of_batches(limit), ENTRY_SCHEMA)
+    return slim.mapInPandas(_entries_of_batches, ENTRY_SCHEMA)
 
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:

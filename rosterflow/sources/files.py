@@ -71,11 +71,11 @@ def csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Per CSV file under ``path``: ``(path, file, header, multi_line)``.
 
     One splittable scan of the text, never a whole file in memory. ``header`` is the file's
-    first non-blank line (BOM removed), as the CSV reader skips blank lines. ``multi_line`` says whether a quoted value in the file holds a
-    line break: that is so exactly when some line has an odd number of double quotes, since
-    quotes inside a value are doubled. Only such files need the one-task-per-file multi-line
-    CSV read. The per-file facts (one row per file) are computed once and broadcast; the
-    header is the first line of the split that starts each file.
+    first non-blank line (BOM removed), as the CSV reader skips blank lines. ``multi_line``
+    says whether a quoted value in the file holds a line break: that is so exactly when some
+    line has an odd number of double quotes, since quotes inside a value are doubled. Only such files need the one-task-per-file multi-line
+    CSV read. The header is the first line of the split that starts the file; it comes from the
+    same pass, so it does not matter how Spark packs the splits.
     """
     from rosterflow.operators.common import materialize_small
 
@@ -86,12 +86,10 @@ def csv_files(spark: SparkSession, path: str) -> DataFrame:
         "value",
     )
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    first = F.when(F.col("_head_split") & (F.trim("value") != ""), F.struct("_seq", "value"))
     facts = materialize_small(lines.groupBy("_uri").agg(
-        F.min(F.when(F.col("_head_split") & (F.trim("value") != ""), F.col("_seq"))).alias("_seq"),
-        F.max(quotes % 2 == 1).alias("multi_line"),
-    ))
-    heads = lines.where(F.col("_head_split")).join(facts, ["_uri", "_seq"])
-    return heads.select(
+        F.min(first)["value"].alias("value"), F.max(quotes % 2 == 1).alias("multi_line")))
+    return facts.where(F.col("value").isNotNull()).select(
         _uri_to_path("_uri").alias("path"),
         F.substring_index(_uri_to_path("_uri"), "/", -1).alias("file"),
         F.regexp_replace("value", "^\ufeff", "").alias("header"),

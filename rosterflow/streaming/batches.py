@@ -114,7 +114,10 @@ def decode_finished_exports(spark: SparkSession, snapshots_path: str, archives:
 
 def decoded_members(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The decoded member table, in member-column order."""
-    out = spark.read.parquet(f"{run.output}/members")
+    # Named types: the ids are folder names, which Spark would otherwise take for numbers.
+    columns = ", ".join(f"{c} string" for c in MEMBER_COLUMNS)
+    schema = f"segment_id long, result_index long, member_index long, {columns}, batch_id string"
+    out = spark.read.schema(schema).parquet(f"{run.output}/members")
     return out.select("batch_id", "segment_id", "result_index", "member_index", *MEMBER_COLUMNS)
 
 
