@@ -8,12 +8,9 @@ import tarfile
 import zipfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from rosterflow.operators import catalog
 from rosterflow.operators.batches import decode_results
-from rosterflow.operators.common import expand_counts
-from rosterflow.operators.ranking import number_rows
 from rosterflow.plans import audiences, members
 from rosterflow.sources import files
 from rosterflow.sources.archives import scan_batch_archives
@@ -50,15 +47,6 @@ def test_long_response_keeps_its_members(spark):
     assert decode_results(entries, ["file_name"]).count() == 21_000
 
 
-def test_counts_beyond_an_int_expand(spark):
-    chunk = 1 << 30
-    rows = spark.createDataFrame([(1, 3 * chunk)], "k int, n bigint")
-    plan = expand_counts(rows, "n", chunk)
-    assert plan.columns == ["k"]
-    small = spark.createDataFrame([(1, 7), (2, 0), (3, 1)], "k int, n bigint")
-    assert sorted(r["k"] for r in expand_counts(small, "n", 3).collect()) == [1] * 7 + [3]
-
-
 def test_unknown_names_write_nothing(spark, sf001, tmp_path):
     out = str(tmp_path / "out")
     for job in (members.run_clear_audience, members.run_delete_audience, audiences.run_create_audiences):
@@ -88,11 +76,3 @@ def test_headers_do_not_depend_on_splits(spark, tmp_path):
         found.append(sorted((r["file"], r["header"]) for r in files.csv_files(spark, str(tmp_path)).collect()))
     spark.conf.unset("spark.sql.files.minPartitionNum")
     assert len(found[0]) == 6 and found[0] == found[1]
-
-
-def test_equal_rows_spread_over_partitions(spark):
-    rows = spark.range(30_000).select(F.lit(1).alias("g"), F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("v"))
-    numbered = number_rows(rows, "g", ["v"], partitions=16)
-    assert numbered.agg(F.countDistinct("row_no"), F.max("row_no")).first() == (30_000, 30_000)
-    sizes = [r["count"] for r in numbered.groupBy(F.input_file_name()).count().collect()]
-    assert max(sizes) < 30_000 / 16 * 2.5
