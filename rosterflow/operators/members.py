@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.ids import email_hash, member_hash
 from rosterflow.functions.payloads import delete_member_path
 from rosterflow.functions.text import email_key
-from rosterflow.operators.common import expand_counts
-from rosterflow.schemas import MEMBER_COLUMNS
+from rosterflow.operators.common import bounded_broadcast, expand_counts
+from rosterflow.schemas import MEMBER_COLUMNS, TAGS
 
 SNAPSHOT_COLUMNS = ("list_id", "member_id", "email_address", "status", "last_changed")
 
@@ -138,8 +138,6 @@ def clear_segment(rows: DataFrame, segment_id: int, columns: Sequence[str] = MEM
 
 def upload_conflicts(rows: DataFrame, segments: DataFrame, members: DataFrame) -> DataFrame:
     """Per segment with rows: rows, distinct member ids, and ids already in its audience."""
-    from rosterflow.operators.common import bounded_broadcast
-
     owners = bounded_broadcast(segments.select("segment_id", "list_id"))
     per_id = (
         rows.join(owners, "segment_id")
@@ -212,3 +210,34 @@ def upsert_into_audiences(members: DataFrame, incoming: DataFrame, columns: Sequ
         "list_id", F.col("_id").alias("member_id"), "email_address", "status", *order, "source"
     )
     return kept.unionByName(new_rows)
+
+
+def verify_load(rows: DataFrame, segments: DataFrame, members: DataFrame, tags: Sequence[str] = TAGS) -> DataFrame:
+    """Per member sent to an audience: whether it arrived with the values of some row sent.
+
+    ``rows`` go to the audience of their segment. A member is 'missing' when the audience has
+    no such id, 'same' when a current row of it equals a sent row in status and ``tags`` (NULL,
+    "" and an absent field are equal), else 'changed'. Sent and current rows are counted
+    together per distinct value, so a hot id is settled by aggregates and needs no join.
+    """
+    def values(fields: Sequence[Column]) -> Column:
+        return F.struct(*[F.coalesce(f, F.lit("")).alias(f"v{i}") for i, f in enumerate(fields)]).alias("_values")
+
+    owners = bounded_broadcast(segments.select("segment_id", "list_id"))
+    sent = rows.join(owners, "segment_id").select(
+        "list_id", email_hash().alias("_id"), values([F.col("status"), *[F.col(t) for t in tags]]),
+        F.lit(1).alias("_sent"), F.lit(False).alias("_current"))
+    keyed = with_member_hash(members)
+    order = F.struct("last_changed", "status")
+    latest = keyed.groupBy("list_id", "_id").agg(F.max(order).alias("_latest"))
+    current = keyed.join(latest, ["list_id", "_id"]).where(order == F.col("_latest")).select(
+        "list_id", "_id", values([F.col("status"), *[F.col("merge_fields").getItem(t) for t in tags]]),
+        F.lit(0).alias("_sent"), F.lit(True).alias("_current"))
+    by_value = sent.unionByName(current).groupBy("list_id", "_id", "_values").agg(
+        F.sum("_sent").alias("_sent"), F.max("_current").alias("_current"))
+    return by_value.groupBy("list_id", F.col("_id").alias("member_id")).agg(
+        F.sum("_sent").cast("bigint").alias("sent_rows"),
+        F.when(~F.max("_current"), F.lit("missing"))
+        .when(F.max((F.col("_sent") > 0) & F.col("_current")), F.lit("same"))
+        .otherwise(F.lit("changed")).alias("state"),
+    ).where("sent_rows > 0")

@@ -11,6 +11,7 @@ from rosterflow.operators.dedup import dedup_segments_by_size
 from rosterflow.operators.members import upsert_into_audiences
 from rosterflow.operators.operations import batch_ids, load_operations, nested_members
 from rosterflow.schemas import DEFAULT_TEMPLATE_NAME, MEMBER_COLUMNS
+from rosterflow.sources.files import write_registry
 from rosterflow.sources.tables import Tables
 
 # Seed of the new audience ids when the caller gives none; ids depend only on it and the position.
@@ -87,26 +88,30 @@ def run_load_members_snapshot(spark: SparkSession, data_dir: str, out_dir: str)
     return paths
 
 
-def run_create_audiences(spark: SparkSession, data_dir: str, out_dir: str,
-                         template_name: str = DEFAULT_TEMPLATE_NAME, seed: str = DEFAULT_ID_SEED) -> dict[str, str]:
-    """Create audiences from the template; writes ``audiences``, ``merge_fields`` and ``registry``.
+def write_new_audiences(manifest: DataFrame, audiences: DataFrame, merge_fields: DataFrame, out_dir: str,
+                        template_name: str = DEFAULT_TEMPLATE_NAME, seed: str = DEFAULT_ID_SEED) -> dict[str, str]:
+    """Create an audience per manifest segment; writes ``audiences``, ``merge_fields`` and ``registry``.
 
     The new audiences table holds the existing audiences plus the created ones; the registry
     is a text file with a header line and one '<list_id>  <name>' line per new audience.
     """
-    t = Tables(spark, data_dir)
-    out = out_dir.rstrip("/")
-    paths = {name: f"{out}/{name}" for name in ("audiences", "merge_fields", "registry")}
-    created = ops.create_audiences(t.manifest, t.audiences, t.merge_fields, template_name, seed)
-    new_rows = created.withColumn("date_created", F.current_timestamp()).select(*t.audiences.columns)
-    t.audiences.unionByName(new_rows).write.mode("overwrite").parquet(paths["audiences"])
-    ops.new_audience_fields(created, t.audiences, t.merge_fields, template_name).write.mode("overwrite").parquet(
+    paths = {name: f"{out_dir}/{name}" for name in ("audiences", "merge_fields", "registry")}
+    created = ops.create_audiences(manifest, audiences, merge_fields, template_name, seed)
+    new_rows = created.withColumn("date_created", F.current_timestamp()).select(*audiences.columns)
+    audiences.unionByName(new_rows).write.mode("overwrite").parquet(paths["audiences"])
+    ops.new_audience_fields(created, audiences, merge_fields, template_name).write.mode("overwrite").parquet(
         paths["merge_fields"])
-    ops.registry_lines(created).orderBy("line_no").coalesce(1).select("line").write.mode("overwrite").text(
-        paths["registry"])
+    write_registry(ops.registry_lines(created), paths["registry"])
     return paths
 
 
+def run_create_audiences(spark: SparkSession, data_dir: str, out_dir: str,
+                         template_name: str = DEFAULT_TEMPLATE_NAME, seed: str = DEFAULT_ID_SEED) -> dict[str, str]:
+    """Create the manifest's audiences from the template, as ``write_new_audiences`` does."""
+    t = Tables(spark, data_dir)
+    return write_new_audiences(t.manifest, t.audiences, t.merge_fields, out_dir.rstrip("/"), template_name, seed)
+
+
 def run_load_members(spark: SparkSession, data_dir: str, out_dir: str, run_id: str) -> dict[str, str]:
     """Load deduplicated segments into their routed audiences.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.text import file_stem_before_dot, remove_space
 from rosterflow.operators import catalog as ops
+from rosterflow.operators import listings
 from rosterflow.operators.paging import plan_pages
 from rosterflow.schemas import DEFAULT_TEMPLATE_NAME
 from rosterflow.sources.tables import Tables
@@ -65,6 +66,27 @@ def lookup_audience(spark: SparkSession, data_dir: str, template_name: str = DEF
     return ops.lookup_audience(audiences, list_id)
 
 
+def catalog_from_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segment catalog as the landed listing responses give it."""
+    return listings.segment_catalog(listings.parse_listings(Tables(spark, data_dir).service_listings))
+
+
+def run_catalog_from_listings(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Rebuild the catalog; writes ``audiences``, ``segments``, ``batches`` and ``errors``
+    (responses that hold no listing)."""
+    out = out_dir.rstrip("/")
+    parsed = listings.parse_listings(Tables(spark, data_dir).service_listings)
+    tables = {
+        "audiences": listings.latest_items(parsed, "lists"),
+        "segments": listings.segment_catalog(parsed),
+        "batches": listings.latest_items(parsed, "batches"),
+        "errors": listings.error_responses(parsed),
+    }
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{out}/{name}")
+    return {name: f"{out}/{name}" for name in tables}
+
+
 def export_candidates(manifest: DataFrame, segments: DataFrame) -> DataFrame:
     """Listed ids (either kind) whose catalog name matches a listing exactly."""
     checked = ops.validate_manifest(manifest, segments).where(F.col("check") == "ok")

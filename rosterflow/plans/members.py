@@ -53,6 +53,12 @@ def upload_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.upload_conflicts(t.segment_rows, t.segments, t.audience_members)
 
 
+def verify_audience_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member sent to its segment's audience: missing, same or changed there."""
+    t = Tables(spark, data_dir)
+    return ops.verify_load(t.segment_rows, t.segments, t.audience_members)
+
+
 def delete_member_ops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Permanent-delete requests for cleaned members."""
     return ops.delete_member_ops(Tables(spark, data_dir).audience_members)

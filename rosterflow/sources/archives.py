@@ -7,7 +7,9 @@ Python on executors: Spark has no tar or zip reader.
 
 from __future__ import annotations
 
+import gzip
 import io
+import json
 import tarfile
 import zipfile
 import zlib
@@ -82,6 +84,38 @@ def scan_batch_archives(archives: DataFrame) -> DataFrame:
     return slim.mapInPandas(_entries_of_batches, ENTRY_SCHEMA)
 
 
+def _data_entry(content: bytes | None) -> str | None:
+    """Text of an archive's largest entry if it is a JSON array; None for anything damaged."""
+    try:
+        if content and bytes(content[:2]) == _GZIP_MAGIC:
+            # The tar reader stops at the tar's end mark; damage can lie behind it.
+            with gzip.open(io.BytesIO(content)) as packed:
+                while packed.read(1 << 20):
+                    pass
+        largest = max(archive_entries(content), key=lambda entry: (entry[2], entry[0]), default=None)
+        text = largest and largest[3].decode("utf-8", errors="replace")
+        return text if text and isinstance(json.loads(text), list) else None
+    except (tarfile.TarError, zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError):
+        return None
+
+
+def inspect_archives(archives: DataFrame) -> DataFrame:
+    """``(file_name, modified_at, state, text)`` per file: 'read' with its data entry, or 'damaged'.
+
+    A file is damaged when it is no archive, cannot be read to its end, or its largest entry
+    is no JSON array.
+    """
+    def inspected(batches):
+        for pdf in batches:
+            for name, content, modified in zip(pdf["file_name"], pdf["content"], pdf["modified_at"]):
+                text = _data_entry(content)
+                state = "damaged" if text is None else "read"
+                yield pd.DataFrame({"file_name": [name], "modified_at": [modified], "state": [state], "text": [text]})
+
+    return archives.select("file_name", "content", "modified_at").mapInPandas(
+        inspected, "file_name string, modified_at timestamp, state string, text string")
+
+
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
     """Archive files from storage as (file_name, content, modified_at) via the binaryFile source."""
     files = spark.read.format("binaryFile").load(path)

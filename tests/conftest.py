@@ -14,7 +14,7 @@ time.tzset()
 
 TABLES = (
     "audiences", "merge_fields", "segments", "manifest", "audience_registry", "segment_rows",
-    "member_pages", "audience_members", "batch_snapshots", "result_archives",
+    "member_pages", "audience_members", "batch_snapshots", "result_archives", "member_csv_files", "service_listings",
 )
 
 

@@ -72,6 +72,8 @@ QUERIES = {
     "batch_error_summary": batches.batch_error_summary,
     "stalled_batches": batches.stalled_batches,
     "archive_name": batches.archive_name,
+    "verify_audience_load": members.verify_audience_load,
+    "catalog_from_listings": catalog.catalog_from_listings,
 }
 
 FOLDERS = ("sf0.01", "odd")
