@@ -69,7 +69,8 @@ def csv_line_bytes(columns) -> Column:
 
     The values joined by commas are measured once. Every quote in the line belongs to a
     field that gets wrapped, so each adds one byte for its doubling; each field holding a
-    comma, quote, CR or LF adds two bytes for its wrapping quotes.
+    comma, quote, CR or LF adds two bytes for its wrapping quotes. Few lines have such a field;
+    only those are tested field by field.
     """
     values = [F.coalesce(col(c), F.lit("")) for c in columns]
     joined = F.concat_ws(",", *values)
@@ -78,7 +79,8 @@ def csv_line_bytes(columns) -> Column:
     for v in values:
         w = v.rlike('[,"\r\n]').cast("int")
         wrapped = w if wrapped is None else wrapped + w
-    return (F.octet_length(joined) + 1 + quotes + 2 * wrapped).cast("bigint")
+    special = F.length(joined) - F.length(F.translate(joined, ',"\r\n', "")) >= len(values)
+    return (F.octet_length(joined) + 1 + F.when(special, quotes + 2 * wrapped).otherwise(0)).cast("bigint")
 
 
 def file_stem_before_dot(c: str | Column) -> Column:

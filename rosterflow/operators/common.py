@@ -36,15 +36,16 @@ def materialize_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     At most ``LOCAL_ROW_LIMIT + 1`` rows are fetched in one job; when the table fits, it
     becomes a local table in the plan (broadcast for free, never recomputed). Otherwise it
     is written to the session's checkpoint folder and broadcast only when its row count is
-    within ``limit``.
+    within ``limit``. A cluster without that folder is refused at any size, so that a job
+    doesn't begin to fail as its tables grow.
     """
     from rosterflow.session import checkpoint_root
 
     spark = df.sparkSession
-    head = df.limit(LOCAL_ROW_LIMIT + 1).collect()
-    if len(head) <= LOCAL_ROW_LIMIT:
-        return F.broadcast(spark.createDataFrame(head, df.schema))
     checkpoint_root(spark)
+    head = df.limit(LOCAL_ROW_LIMIT + 1).toArrow()
+    if head.num_rows <= LOCAL_ROW_LIMIT:
+        return F.broadcast(spark.createDataFrame(head, df.schema))
     return bounded_broadcast(df.checkpoint(eager=True), limit)
 
 
@@ -84,7 +85,7 @@ def expand_counts(df: DataFrame, count_col: str, chunk: int = EXPANSION_CHUNK) -
     chunks = (
         df.where(F.col(count_col) > 0)
         .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col(count_col) - 1) / chunk).cast("int"))))
-        .withColumn("_n", F.least(F.lit(chunk), F.col(count_col) - F.col("_chunk") * chunk).cast("int"))
+        .withColumn("_n", F.least(F.lit(chunk), F.col(count_col) - F.col("_chunk").cast("bigint") * chunk).cast("int"))
         .hint("rebalance")
     )
     return (

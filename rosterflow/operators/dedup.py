@@ -218,15 +218,14 @@ def dedup_fitments_first(manifest: DataFrame, rows: DataFrame,
     fitments = listed_segments(manifest, "fitment").select("segment_id")
     segments = listed_segments(manifest, "segment").join(fitments, "segment_id", "left_anti")
     sizes = segment_sizes(rows, segments).join(segments, "segment_id")
-    priority = materialize_small(rank_by_size(sizes, "first_pos", offset=1))
-    body = with_normalized_year(rows.select("segment_id", *columns))
-    fitment_rows = (
-        body.join(bounded_broadcast(fitments), "segment_id", "left_semi")
-        .select(F.lit(None).cast("bigint").alias("segment_id"), F.lit(1).cast("bigint").alias("priority"), *columns)
-    )
-    segment_rows = attach_priority(body, priority).select("segment_id", "priority", *columns)
-    kept = keep_best_priority(fitment_rows.unionByName(segment_rows), columns)
-    return kept.select("segment_id", "priority", *columns)
+    priority = rank_by_size(sizes, "first_pos", offset=1)
+    # One lookup says for every listed segment under which id and priority its rows count.
+    groups = fitments.select("segment_id", F.lit(None).cast("bigint").alias("_group"), F.lit(1).cast("bigint").alias("priority"))
+    groups = materialize_small(groups.unionByName(
+        priority.select("segment_id", F.col("segment_id").alias("_group"), "priority")))
+    ranked = with_normalized_year(rows.select("segment_id", *columns)).join(groups, "segment_id")
+    kept = keep_best_priority(ranked, columns)
+    return kept.select(F.col("_group").alias("segment_id"), "priority", *columns)
 
 
 def dedup_by_email(manifest: DataFrame, rows: DataFrame,
@@ -289,8 +288,10 @@ def identical_segments(rows: DataFrame, keys: Sequence[str] = MEMBER_COLUMNS) ->
     """Pairs of segments holding the same rows with the same number of copies, order ignored.
 
     Each segment gets a fingerprint (row count, distinct rows, two sums of 64-bit hashes of
-    row and copy count); segments with equal fingerprints are candidates, and a candidate
-    pair is confirmed by matching their (row, copies) sets exactly.
+    row and copy count). Segments with equal fingerprints form a group, and each is confirmed
+    by matching its (row, copies) set exactly with that of the group's first segment, so the
+    work grows with the group and not with its pairs. Should a fingerprint deceive, the
+    segments it put into the wrong group are compared among themselves.
     """
     copies = rows.groupBy("segment_id", *keys).agg(F.count(F.lit(1)).alias("_c"))
     h1 = F.xxhash64(row_fingerprint(keys, "a"), F.col("_c")).cast("decimal(38,0)")
@@ -299,33 +300,25 @@ def identical_segments(rows: DataFrame, keys: Sequence[str] = MEMBER_COLUMNS) ->
         F.sum("_c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"),
         F.sum(h1).alias("h1"), F.sum(h2).alias("h2"),
     ))
-    a = prints.alias("a")
-    b = prints.alias("b")
-    candidates = a.join(
-        b,
-        (F.col("a.n_rows") == F.col("b.n_rows")) & (F.col("a.n_distinct") == F.col("b.n_distinct"))
-        & (F.col("a.h1") == F.col("b.h1")) & (F.col("a.h2") == F.col("b.h2"))
-        & (F.col("a.segment_id") < F.col("b.segment_id")),
-    ).select(
-        F.col("a.segment_id").alias("seg_a"), F.col("b.segment_id").alias("seg_b"),
-        F.col("a.n_rows").alias("n_rows"), F.col("a.n_distinct").alias("n_distinct"),
-    )
-    candidates = materialize_small(candidates)
-    # Only candidate segments are read again; their ids become a filter on the scan.
-    ids = sorted({r[c] for r in candidates.select("seg_a", "seg_b").collect() for c in ("seg_a", "seg_b")})
-    confirm = rows.where(F.col("segment_id").isin(ids)) if ids else rows.limit(0)
-    pairs_copies = confirm.groupBy("segment_id", *keys).agg(F.count(F.lit(1)).alias("_c"))
-    left = pairs_copies.join(candidates.select("seg_a", "seg_b"), pairs_copies["segment_id"] == F.col("seg_a"))
-    other = pairs_copies.select(F.col("segment_id").alias("_seg"),
-                                *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)], F.col("_c").alias("_c2"))
-    cond = null_safe_on(left, other, keys, [f"_k{i}" for i in range(len(keys))])
-    cond = cond & (left["seg_b"] == other["_seg"]) & (left["_c"] == other["_c2"])
-    matched = left.join(other, cond).groupBy("seg_a", "seg_b").agg(F.count(F.lit(1)).alias("_matched"))
-    return (
-        candidates.join(matched, ["seg_a", "seg_b"])
-        .where((F.col("_matched") == F.col("n_distinct")) & (F.col("n_rows") > 0))
-        .select("seg_a", "seg_b", "n_rows")
-    )
+    alike = ["n_rows", "n_distinct", "h1", "h2"]
+    groups = prints.groupBy(*alike).agg(F.min("segment_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    members = materialize_small(prints.join(groups.where("_n > 1"), alike).select(
+        "segment_id", "_first", "n_rows", "n_distinct"))
+
+    held = copies.join(members, "segment_id")
+    first = held.where(F.col("segment_id") == F.col("_first")).select(
+        F.col("_first").alias("_f"), F.col("_c").alias("_fc"), *[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)])
+    same_row = null_safe_on(held, first, keys, [f"_k{i}" for i in range(len(keys))])
+    matched = held.join(first, same_row & (held["_first"] == first["_f"]) & (held["_c"] == first["_fc"]))
+    confirmed = materialize_small(matched.groupBy("segment_id", "_first", "n_rows", "n_distinct").agg(
+        F.count(F.lit(1)).alias("_matched")).where("_matched = n_distinct"))
+    a = confirmed.select(F.col("segment_id").alias("seg_a"), "_first", "n_rows")
+    b = confirmed.select(F.col("segment_id").alias("seg_b"), "_first")
+    pairs = a.join(b, "_first").where("seg_a < seg_b").select("seg_a", "seg_b", "n_rows")
+    rest = members.join(confirmed, "segment_id", "left_anti")
+    if rest.isEmpty():
+        return pairs
+    return pairs.unionByName(identical_segments(rows.join(rest, "segment_id", "left_semi"), keys))
 
 
 def _segment_sets(keyed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.paging import ceil_div, page_size
@@ -103,25 +103,13 @@ def paginate_members(rows: DataFrame, columns: Sequence[str] = MEMBER_COLUMNS) -
     )
 
 
-# Largest ``offset + count`` taken by a top-k in one task; deeper slices are numbered across tasks.
-TOP_K_ROW_LIMIT = 100_000
-
-
 def page_slice(rows: DataFrame, segment_id: int, offset: int, count: int,
-               columns: Sequence[str] = MEMBER_COLUMNS, top_k_limit: int = TOP_K_ROW_LIMIT) -> DataFrame:
+               columns: Sequence[str] = MEMBER_COLUMNS) -> DataFrame:
     """``count`` rows of one segment starting at place ``offset`` (from 0), in member-column order.
 
-    When ``offset + count`` is within ``top_k_limit``, the top rows are taken with a
-    distributed top-k and numbered in one task. A deeper slice numbers the segment's rows
-    across tasks (``number_rows``) and keeps the wanted places, so no task holds the rows
-    before the offset.
+    The segment's rows are numbered across tasks, so no task holds the rows before the offset.
     """
     segment = rows.where(F.col("segment_id") == segment_id).select(*columns)
-    if offset + count <= top_k_limit:
-        order = [F.col(c).asc_nulls_first() for c in columns]
-        top = segment.orderBy(*order).limit(offset + count)
-        numbered = top.withColumn("place", (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
-        return numbered.where(F.col("place") >= offset).select("place", *columns)
     numbered = number_rows(segment.withColumn("_g", F.lit(0)), "_g", list(columns), "_r")
     wanted = (F.col("_r") > offset) & (F.col("_r") <= offset + count)
     return numbered.where(wanted).select((F.col("_r") - 1).cast("bigint").alias("place"), *columns)

@@ -89,7 +89,7 @@ def decode_finished_exports(spark: SparkSession, snapshots_path: str, archives:
     file name (the URL's last path element), only those archives are unpacked, and their
     members are written partitioned by batch_id with dynamic overwrite, so a replay
     replaces the same batches. Finished batches without an archive are written to
-    ``missing_archives``.
+    ``missing_archives``, from where ``decode_late_archives`` takes them up.
     """
     schema = spark.read.parquet(snapshots_path).schema
     stream = file_stream(spark, snapshots_path, schema, max_files)
@@ -100,11 +100,7 @@ def decode_finished_exports(spark: SparkSession, snapshots_path: str, archives:
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        matched = files.join(batch.select("file_name").distinct(), "file_name", "left_semi")
-        entries = pick_data_entry(scan_batch_archives(matched))
-        members = decode_results(entries.join(batch, "file_name"), ["batch_id", "segment_id"], MEMBER_COLUMNS)
-        (members.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{run.output}/members"))
+        _decode_batches(batch, files, run)
         missing = batch.join(files.select("file_name"), "file_name", "left_anti")
         write_batch(missing, f"{run.output}/missing_archives", batch_id)
         batch.unpersist()
@@ -112,6 +108,28 @@ def decode_finished_exports(spark: SparkSession, snapshots_path: str, archives:
     return start(finished.writeStream.foreachBatch(sink), run.checkpoint, available_now)
 
 
+def _decode_batches(batches: DataFrame, archives: DataFrame, run: StreamRun) -> None:
+    """Write the members of ``batches`` (batch_id, segment_id, file_name) whose archive is there."""
+    matched = archives.join(batches.select("file_name").distinct(), "file_name", "left_semi")
+    entries = pick_data_entry(scan_batch_archives(matched))
+    members = decode_results(entries.join(batches, "file_name"), ["batch_id", "segment_id"], MEMBER_COLUMNS)
+    (members.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch_id").parquet(f"{run.output}/members"))
+
+
+def decode_late_archives(spark: SparkSession, archives: DataFrame, run: StreamRun) -> None:
+    """Decode the archives that landed after their batch was logged as missing one.
+
+    Batches decoded before are left alone, so this can run as often as archives land.
+    """
+    done = decoded_members(spark, run).select("batch_id").distinct()
+    waiting = spark.read.parquet(f"{run.output}/missing_archives").drop("batch").join(done, "batch_id", "left_anti")
+    landed = waiting.join(archives.select("file_name"), "file_name", "left_semi").persist()
+    if not landed.isEmpty():
+        _decode_batches(landed, archives.select("file_name", "content"), run)
+    landed.unpersist()
+
+
 def decoded_members(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The decoded member table, in member-column order."""
     # Named types: the ids are folder names, which Spark would otherwise take for numbers.
@@ -124,7 +142,8 @@ def decoded_members(spark: SparkSession, run: StreamRun) -> DataFrame:
 def decode_finished_export_batches(spark: SparkSession, snapshots_path: str, archives: DataFrame,
                                    run: StreamRun | None = None, lateness: str | None = DEFAULT_LATENESS,
                                    max_files: int | None = None) -> DataFrame:
-    """Run the export decoder until caught up and return the decoded members."""
+    """Run the export decoder until caught up, late archives included, and return the members."""
     run = run or StreamRun.fresh(spark, "finished-exports")
     run_until_caught_up(decode_finished_exports(spark, snapshots_path, archives, run, lateness, max_files))
+    decode_late_archives(spark, archives, run)
     return decoded_members(spark, run)

@@ -9,6 +9,7 @@ import json
 import tarfile
 import zipfile
 
+from rosterflow.streaming.batches import decode_finished_export_batches
 from rosterflow.streaming.common import StreamRun
 from rosterflow.streaming.exports import verify_batch_exports
 
@@ -64,3 +65,18 @@ def test_late_archives_complete_the_report(spark, tmp_path):
     assert report() == first
     land(spark, tmp_path, [("0002", "export", "finished", 1, "zip", 9)], [("0001.tar.gz", whole)])
     assert report() == first | {"0001": (1, "read", 3, 3, True)}
+
+
+def test_members_of_late_archives_are_decoded(spark, tmp_path):
+    run = StreamRun(f"{tmp_path}/checkpoint", f"{tmp_path}/out")
+
+    def decoded():
+        archives = spark.read.parquet(f"{tmp_path}/archives")
+        rows = decode_finished_export_batches(spark, f"{tmp_path}/snapshots", archives, run).groupBy("batch_id").count()
+        return {r["batch_id"]: r["count"] for r in rows.collect()}
+
+    land(spark, tmp_path, [("0001", "export", "finished", 1, "zip", 1), ("0002", "export", "finished", 2, "zip", 1)],
+         [("0002.zip", packed(4, "zip"))])
+    assert decoded() == {"0002": 4}
+    land(spark, tmp_path, [], [("0001.zip", packed(3, "zip"))])
+    assert decoded() == decoded() == {"0001": 3, "0002": 4}

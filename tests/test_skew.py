@@ -12,6 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.operators import dedup, members, paging
+from rosterflow.operators.common import expand_counts
+from rosterflow.operators.dedup import identical_segments
+from rosterflow.operators.ranking import number_rows
 from rosterflow.schemas import MEMBER_COLUMNS
 from tests.conftest import data_dir
 
@@ -109,15 +112,37 @@ def test_hot_incoming_id_adds_one_row(skewed):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_deep_page_slice_equals_top_k(spark, folder):
+def test_page_slice_equals_sorted_rows(spark, folder):
     rows = spark.read.parquet(f"{data_dir(folder)}/segment_rows.parquet")
     seg = rows.groupBy("segment_id").count().orderBy(F.col("count").desc(), "segment_id").first()["segment_id"]
+    whole = [tuple(r) for r in rows.where(F.col("segment_id") == seg).select(*MEMBER_COLUMNS).collect()]
+    whole.sort(key=lambda r: [(v is not None, (v or "").encode()) for v in r])
     for offset, count in ((0, 50), (37, 200), (500, 100000)):
-        near = paging.page_slice(rows, seg, offset, count).collect()
-        deep = paging.page_slice(rows, seg, offset, count, top_k_limit=0).collect()
-        # Places are unique, so sorting by place fixes the order.
-        assert sorted(map(tuple, near)) == sorted(map(tuple, deep))
-        assert len(near) > 0
+        found = sorted((tuple(r) for r in paging.page_slice(rows, seg, offset, count).collect()), key=lambda r: r[0])
+        assert found == [(offset + i, *r) for i, r in enumerate(whole[offset:offset + count])] != []
+
+
+def test_equal_rows_spread_over_tasks(spark):
+    """A third of the rows are one row; no part of the written numbering holds most of them."""
+    rows = spark.range(0, 90_000, 1, 8).select(
+        F.lit(1).alias("g"), F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.col("id").cast("string")).alias("v"))
+    numbered = number_rows(rows, "g", ["v"], partitions=16)
+    largest = numbered.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
+    assert largest < 3 * 90_000 / 16
+    assert numbered.agg(F.count_distinct("row_no")).first()[0] == 90_000
+
+
+def test_counts_beyond_two_billion_copies(spark):
+    one = spark.createDataFrame([("a", 2_200_000_000)], "v string, n long")
+    assert expand_counts(one, "n").limit(5).count() == 5
+
+
+def test_identical_segments_in_a_large_group(spark):
+    """120 copies of one segment, and one that repeats another of its rows."""
+    rows = spark.range(121).select(F.col("id").alias("segment_id"), F.explode(F.sequence(F.lit(1), F.lit(5))).alias("v"))
+    rows = rows.withColumn("v", F.when(F.col("v") < 5, F.col("v")).when(F.col("segment_id") == 120, 1).otherwise(2))
+    pairs = identical_segments(rows.withColumn("x", F.lit(None).cast("string")), ["v", "x"])
+    assert pairs.agg(F.count("*"), F.max("seg_b"), F.max("n_rows")).first() == (120 * 119 // 2, 119, 5)
 
 
 def test_hot_id_routed_to_two_audiences_adds_one_row_each(skewed):
