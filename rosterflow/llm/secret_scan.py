@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
@@ -35,9 +36,11 @@ SENSITIVE_WORDS = (
     "private", "pwd", "signature",
 )
 _CONTEXT_CHARS = 80
-_CONTEXT = rf"\b(?:{'|'.join(SENSITIVE_WORDS)})\b[^\n]{{0,{_CONTEXT_CHARS}}}"
-_SENSITIVE = re.compile(_CONTEXT, re.IGNORECASE | re.ASCII)
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_SENSITIVE_WORD = rf"\b(?:{'|'.join(SENSITIVE_WORDS)})\b"
+_SENSITIVE = re.compile(_SENSITIVE_WORD, re.IGNORECASE | re.ASCII)
+_STRING = re.compile(r"[A-Za-z0-9+/][A-Za-z0-9+/_=-]*")
+_MIXED = re.compile(r"(?=[^0-9]*[0-9])[^A-Za-z]*[A-Za-z]")
+MIN_LENGTH = 16
 
 # Identifiers in the dictionary, and characters of surrounding text on each side.
 DICTIONARY_WORDS = 2000
@@ -51,7 +54,8 @@ def identifier_dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> byt
 
     The most frequent come last, where zstandard reaches them with the shortest offsets.
     """
-    contexts = docs.select(F.explode(F.regexp_extract_all("text", F.lit(f"(?i){_CONTEXT}"), F.lit(0))).alias("context"))
+    context = F.lit(f"(?i){_SENSITIVE_WORD}[^\\n]{{0,{_CONTEXT_CHARS}}}")
+    contexts = docs.select(F.explode(F.regexp_extract_all("text", context, F.lit(0))).alias("context"))
     found = contexts.select(F.explode(F.regexp_extract_all("context", F.lit("[A-Za-z_]{4,32}"), F.lit(0))).alias("word"))
     top = found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()
     return " ".join(r["word"] for r in reversed(top)).encode("utf-8")
@@ -73,6 +77,20 @@ def novelty(text: str, start: int, end: int, dictionary: bytes) -> float:
     return (len(compressor.compress(around + text[start:end].encode("utf-8"))) - alone) / (end - start)
 
 
+def candidates(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the long strings of letters and digits that start in a sensitive context."""
+    done = 0
+    for word in _SENSITIVE.finditer(text):
+        end = word.end() + _CONTEXT_CHARS
+        line_end = text.find("\n", word.end(), end)
+        for start in _STRING.finditer(text, max(done, word.end()), end if line_end < 0 else line_end):
+            # The string may go on after the context.
+            string = _STRING.match(text, start.start())
+            done = string.end()
+            if done - string.start() >= MIN_LENGTH and _MIXED.match(string.group()):
+                yield string.span()
+
+
 def find_secrets(text: str | None, dictionary: bytes = b"") -> list[tuple[int, int, int]]:
     """Spans (start, kind, end) of ``text`` in code points, by start, then kind.
 
@@ -88,17 +106,11 @@ def find_secrets(text: str | None, dictionary: bytes = b"") -> list[tuple[int, i
         spans += [(m.start(), 1, m.end()) for m in _ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in _HEX.finditer(text)]
     if any(word in lower for word in SENSITIVE_WORDS):
-        known = list(spans)
-        for context in _SENSITIVE.finditer(text):
-            for m in _CANDIDATE.finditer(text, context.start(), min(len(text), context.end() + _CONTEXT_CHARS)):
-                string, span = m.group(), (m.start(), 3, m.end())
-                mixed = any(c.isdigit() for c in string) and any(c.isalpha() for c in string)
-                if not mixed or m.start() >= context.end() or span in spans:
-                    continue
-                if any(s < m.end() and m.start() < e for s, _, e in known):
-                    continue
-                if novelty(text, m.start(), m.end(), dictionary) >= NOVELTY:
-                    spans.append(span)
+        known = bytearray(len(text))
+        for start, _, end in spans:
+            known[start:end] = b"\1" * (end - start)
+        spans += [(start, 3, end) for start, end in candidates(text)
+                  if known.find(1, start, end) < 0 and novelty(text, start, end, dictionary) >= NOVELTY]
     return sorted(spans)
 
 
