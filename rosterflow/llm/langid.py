@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 BITS = 16
 MAX_ORDER = 3
-# Labelled documents per language that the weights are fitted on, about.
+# Different labelled texts per language that the weights are fitted on, about.
 SAMPLE_PER_LANGUAGE = 600
 _SLICE = 1 << 20
 _TF_SCALE = 30.0
@@ -147,11 +147,13 @@ class LanguageModel:
 def train(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, epochs: int = 3) -> LanguageModel:
     """Fit a model to ``docs`` (text, lang); rows without a language are ignored.
 
-    The sample takes each language at one rate, chosen from its exact count, by a hash of the
-    text, so that it is the same on every run.
+    The sample takes each language at one rate, chosen from its number of different texts, by
+    a hash of the text, so that it is the same on every run. Copies of a text count once: a
+    text that fills much of the table adds one row to the sample.
     """
     labelled = docs.select("text", "lang").where("lang is not null and text is not null")
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    texts = labelled.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text")).alias("n"))
+    counts = {r["lang"]: r["n"] for r in texts.collect()}
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 1), np.float32), 1.0)
@@ -159,7 +161,7 @@ def train(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, epoch
     idf = np.log((1 + n_docs) / (1 + frequencies)) + 1
 
     rates = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample_per_language / counts[lang]))])
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < rates[F.col("lang")] * 1_000_003
+    chosen = F.shiftrightunsigned(F.xxhash64("text"), 11) < rates[F.col("lang")] * 2.0**53
 
     @F.arrow_udf("struct<ids: array<int>, values: array<float>>")
     def features(texts: pa.Array) -> pa.Array:
@@ -168,7 +170,7 @@ def train(docs: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE, epoch
             [pa.array([r[0] for r in rows], pa.list_(pa.int32())), pa.array([r[1] for r in rows], pa.list_(pa.float32()))],
             ["ids", "values"])
 
-    sample = labelled.where(chosen).select("lang", features("text").alias("x"), F.xxhash64("text", F.lit(1)).alias("at"))
+    sample = labelled.where(chosen).dropDuplicates().select("lang", features("text").alias("x"), F.xxhash64("text", F.lit(1)).alias("at"))
     table = sample.toArrow().sort_by("at")
     struct = table.column("x").combine_chunks()
     labels = [languages.index(lang) for lang in table.column("lang").to_pylist()]
