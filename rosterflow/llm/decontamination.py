@@ -41,7 +41,7 @@ def split_item(text: str) -> tuple[str, str]:
 
 @dataclass(frozen=True)
 class Item:
-    item_id: int
+    item_id: int | None
     run: int
     question: frozenset[int]
     answer: frozenset[int]
@@ -50,7 +50,7 @@ class Item:
 class ItemIndex:
     """Inverted index with block maxima over test items given as (item_id, text)."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int | None, str]]):
         words = [normalize(text).split() for _, text in items]
         keep = [i for i, w in enumerate(words) if w]
         self.items = [self._item(*items[i]) for i in keep]
@@ -79,7 +79,7 @@ class ItemIndex:
         self.most = self.block_most.max(axis=1).tolist()
 
     @staticmethod
-    def _item(item_id: int, text: str) -> Item:
+    def _item(item_id: int | None, text: str) -> Item:
         question, answer = (normalize(part).split() for part in split_item(text))
         words = question + answer
         run = min(RUN, len(words))
@@ -124,7 +124,7 @@ class ItemIndex:
             cursors = [c for c in cursors if c[0] >= 0]
         return found
 
-    def leaks(self, text: str | None) -> list[tuple[int, float, float, float]]:
+    def leaks(self, text: str | None) -> list[tuple[int | None, float, float, float]]:
         """(item_id, score, question overlap, answer overlap) of items that ``text`` holds."""
         words = normalize(text).split()
         if not words or not self.items:
@@ -132,7 +132,7 @@ class ItemIndex:
         none = len(self.postings)
         get = self.terms.get
         terms = np.fromiter((get(w, none) for w in words), np.int64, len(words))
-        found: dict[int, tuple[float, float, float]] = {}
+        found: dict[int | None, tuple[float, float, float]] = {}
         for start in range(0, max(1, len(words) - self.window), self.window):
             end = start + 2 * self.window
             distinct = np.unique(terms[start:end])
@@ -148,7 +148,7 @@ class ItemIndex:
                 question, answer = (self._overlap(part, runs[item.run]) for part in (item.question, item.answer))
                 if min(question, answer) >= MIN_OVERLAP:
                     found[item.item_id] = max(found.get(item.item_id, (0.0,)), (score, question, answer))
-        return sorted((i, *f) for i, f in found.items())
+        return sorted(((i, *f) for i, f in found.items()), key=lambda leak: (leak[0] is not None, leak))
 
     @staticmethod
     def _overlap(part: frozenset[int], runs: set[int]) -> float:
@@ -172,7 +172,7 @@ def leaked_items(text: Column, index: ItemIndex) -> Column:
 
 def item_indexes(items: DataFrame) -> list[ItemIndex]:
     """Indexes over all ``items`` (item_id, text), each of a bounded size."""
-    items = items.select(F.col("item_id").cast("long"), "text").where("text is not null and item_id is not null")
+    items = items.select(F.col("item_id").cast("long"), "text").where("text is not null")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = size // INDEX_BYTES + 1
     return [ItemIndex([tuple(r) for r in items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == p).collect()])
@@ -182,8 +182,8 @@ def item_indexes(items: DataFrame) -> list[ItemIndex]:
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """One row per document of ``docs`` (doc_id, text) and test item that it leaks.
 
-    Clean, empty and NULL texts have no row; repeated documents each have theirs. Without
-    items the result is empty.
+    Clean, empty and NULL texts have no row; repeated documents each have theirs. Items without
+    an id count as one item, whose id is NULL. Without items the result is empty.
     """
     found = F.concat(*[leaked_items(F.col("text"), index) for index in item_indexes(items)])
     return docs.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
