@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Largest number of rows a lookup table (manifest, catalog, priorities) may have to be
@@ -49,18 +51,43 @@ def materialize_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return bounded_broadcast(df.checkpoint(eager=True), limit)
 
 
+# Tables staged since the innermost ``temporary_tables`` began; None outside of any.
+_staged: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("staged", default=None)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the tables that ``stage_table`` writes inside, on leaving.
+
+    For jobs that write their results before they end; also works as a decorator. A result
+    that is returned unwritten still reads its staged tables, so it belongs outside.
+    """
+    made: list[tuple[SparkSession, str]] = []
+    token = _staged.set(made)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for spark, path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once as Parquet under the checkpoint folder and read it back.
 
     Used where a result feeds two later branches and both must see exactly the same rows
     (for example ids assigned after a sampled range shuffle): the branches read the written
     table instead of each recomputing it, and a lost executor re-reads files instead of
-    re-running the lineage.
+    re-running the lineage. ``temporary_tables`` deletes what was staged inside it.
     """
     from rosterflow.session import new_run_folder
 
     spark = df.sparkSession
     path = new_run_folder(spark, purpose)
+    made = _staged.get()
+    if made is not None:
+        made.append((spark, path))
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators import audiences as ops
-from rosterflow.operators.common import materialize_small, stage_table
+from rosterflow.operators.common import materialize_small, stage_table, temporary_tables
 from rosterflow.operators.dedup import dedup_segments_by_size
 from rosterflow.operators.members import upsert_into_audiences
 from rosterflow.operators.operations import batch_ids, load_operations, nested_members
@@ -74,6 +74,7 @@ def load_members_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_into_audiences(members, incoming, MEMBER_COLUMNS, order=("pos", "segment_id"))
 
 
+@temporary_tables()
 def run_load_members_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write the routed audiences' new member snapshot (``snapshot``) and the ``rejects``.
 
@@ -112,6 +113,7 @@ def run_create_audiences(spark: SparkSession, data_dir: str, out_dir: str,
     return write_new_audiences(t.manifest, t.audiences, t.merge_fields, out_dir.rstrip("/"), template_name, seed)
 
 
+@temporary_tables()
 def run_load_members(spark: SparkSession, data_dir: str, out_dir: str, run_id: str) -> dict[str, str]:
     """Load deduplicated segments into their routed audiences.
 

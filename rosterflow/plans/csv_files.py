@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.payloads import members_path
 from rosterflow.operators import csv_dedup as ops
 from rosterflow.operators.batches import WHOLE_STRINGS
+from rosterflow.operators.common import temporary_tables
 from rosterflow.operators.operations import batch_ids
 from rosterflow.plans.dedup import write_partitioned
 from rosterflow.schemas import MEMBER_COLUMNS, TAGS
@@ -32,6 +33,7 @@ def load_csv_files_to_audiences(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.load_csv_rows(dedup_csv_files(spark, data_dir), t.manifest, t.audience_registry)
 
 
+@temporary_tables()
 def run_dedup_csv_files(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Deduplicate the landed CSV files and write them back as clean ones.
 
@@ -50,6 +52,7 @@ def run_dedup_csv_files(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     return paths
 
 
+@temporary_tables()
 def run_load_csv_files(spark: SparkSession, data_dir: str, kept_path: str, out_dir: str, run_id: str) -> dict[str, str]:
     """Load what ``run_dedup_csv_files`` kept into the created audiences.
 

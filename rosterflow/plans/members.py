@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators import members as ops
-from rosterflow.operators.common import bounded_broadcast, stage_table
+from rosterflow.operators.common import bounded_broadcast, stage_table, temporary_tables
 from rosterflow.operators.catalog import audience_id_by_name, segment_list_id
 from rosterflow.operators.operations import create_member_ops as create_ops
 from rosterflow.operators.operations import nest_members as nest
@@ -133,6 +133,7 @@ def upsert_members_snapshot(spark: SparkSession, data_dir: str, segment_id: int
     return ops.upsert_members(t.audience_members, incoming, list_id)
 
 
+@temporary_tables()
 def run_upsert_members(spark: SparkSession, data_dir: str, out_dir: str,
                        segment_id: int = DEFAULT_SEGMENT_ID) -> dict[str, str]:
     """Write the new snapshot version of the audience (``snapshot``) and the ``rejects``.

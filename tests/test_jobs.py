@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.operators.audiences import ShortRegistryError
+from rosterflow.operators.common import stage_table, temporary_tables
 from rosterflow.plans import audiences, catalog, dedup, members, paging
+from rosterflow.session import exists
 from tests.conftest import data_dir
 
 
@@ -123,3 +125,18 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     root = checkpoint_root(spark)
     assert root and checkpoint_root(spark) == root
     assert new_run_folder(spark, "x").startswith(root.rstrip("/") + "/x-")
+
+
+def test_staged_tables_go_with_their_job(spark):
+    df = spark.range(5)
+    kept = stage_table(df, "test-kept")
+    with temporary_tables():
+        outer = stage_table(df, "test-outer")
+        with temporary_tables():
+            inner = stage_table(df, "test-inner")
+        assert not exists(os.path.dirname(inner.inputFiles()[0])) and outer.count() == 5
+    assert not exists(os.path.dirname(outer.inputFiles()[0])) and kept.count() == 5
+    with pytest.raises(ZeroDivisionError), temporary_tables():
+        failed = stage_table(df, "test-failed")
+        1 / 0
+    assert not exists(os.path.dirname(failed.inputFiles()[0]))
