@@ -357,12 +357,23 @@ def segment_overlap_matrix(rows: DataFrame, keys: Sequence[str] = MEMBER_COLUMNS
 def near_copy_segments(rows: DataFrame, min_jaccard: float = 0.9) -> DataFrame:
     """Pairs of segments whose e-mail key sets have Jaccard similarity of at least ``min_jaccard``.
 
-    The similarity is computed exactly from the shared and distinct key counts.
+    Two sets can only be that similar when the smaller has at least ``min_jaccard`` times the
+    keys of the larger. Shared keys are counted for such pairs alone, and the similarity is
+    computed exactly from the counts.
     """
     keyed = rows.select("segment_id", email_key().alias("_key")).where(F.col("_key").isNotNull())
-    overlap = pairwise_overlap(keyed, ["_key"])
-    j = F.col("shared") / (F.col("distinct_a") + F.col("distinct_b") - F.col("shared"))
-    return overlap.select("seg_a", "seg_b", j.cast("double").alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
+    sizes = materialize_small(keyed.distinct().groupBy("segment_id").agg(F.count(F.lit(1)).alias("n")))
+    holders = F.array_sort(F.collect_set(F.struct("n", "segment_id")))
+    sets = keyed.join(sizes, "segment_id").groupBy("_key").agg(holders.alias("_segs")).where(F.size("_segs") > 1)
+    by_set = sets.groupBy("_segs").agg(F.count(F.lit(1)).alias("_w"))
+    # By size, the partners of a segment follow it.
+    smaller = by_set.select("_w", "_segs", F.posexplode("_segs").alias("_i", "_a"))
+    partners = F.filter(F.slice("_segs", F.col("_i") + 2, F.size("_segs")), lambda b: F.col("_a.n") >= min_jaccard * b["n"])
+    pairs = smaller.select("_w", "_a", F.explode(partners).alias("_b")).groupBy("_a", "_b").agg(F.sum("_w").alias("shared"))
+    j = F.col("shared") / (F.col("_a.n") + F.col("_b.n") - F.col("shared"))
+    return pairs.select(
+        F.least("_a.segment_id", "_b.segment_id").alias("seg_a"), F.greatest("_a.segment_id", "_b.segment_id").alias("seg_b"),
+        j.cast("double").alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
 
 
 def approx_distinct_members(rows: DataFrame, rsd: float = 0.01) -> DataFrame:
