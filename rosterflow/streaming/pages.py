@@ -9,6 +9,9 @@ from rosterflow.operators.common import bounded_broadcast
 from rosterflow.operators.paging import completeness_from_summary, kept_count, member_columns
 from rosterflow.streaming.common import StreamRun, file_stream, run_until_caught_up, start, write_batch
 
+# Batch number of a compacted log, below that of any micro-batch.
+COMPACTED = -1
+
 
 def _flatten_batch(pages: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(page copies, kept members) of one micro-batch of landed pages.
@@ -50,20 +53,36 @@ def ingest_pages(spark: SparkSession, pages_path: str, segments: DataFrame, run:
     return start(stream.writeStream.foreachBatch(sink), run.checkpoint, available_now)
 
 
+def latest_copies(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """For each page the copy that landed last, and the latest micro-batch that held it."""
+    copies = spark.read.parquet(f"{run.output}/copies")
+    return copies.groupBy("segment_id", "page_no").agg(F.max(F.struct("landed_at", "batch")).alias("_c")).select(
+        "segment_id", "page_no", "_c.landed_at", "_c.batch")
+
+
 def ingested_members(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The member table so far: for each page only the members of its latest landed copy.
 
     When the same copy landed in several micro-batches, the latest micro-batch's rows are used.
     """
-    copies = spark.read.parquet(f"{run.output}/copies")
-    latest = copies.groupBy("segment_id", "page_no").agg(F.max(F.struct("landed_at", "batch")).alias("_c")).select(
-        "segment_id", "page_no", "_c.landed_at", "_c.batch")
     members = spark.read.parquet(f"{run.output}/members")
-    kept = members.join(latest, ["segment_id", "page_no", "landed_at", "batch"], "left_semi")
+    kept = members.join(latest_copies(spark, run), ["segment_id", "page_no", "landed_at", "batch"], "left_semi")
     return kept.select("segment_id", "page_no", "position", "landed_at", *[
         c for c in members.columns if c not in ("segment_id", "page_no", "position", "landed_at", "batch")])
 
 
+def compact_pages(spark: SparkSession, run: StreamRun, output: str) -> StreamRun:
+    """Copy the log of a stopped ingest to ``output`` without superseded pages.
+
+    Returns the run to go on with: the same checkpoint, writing to ``output``. A micro-batch
+    that is replayed after the copy replaces its rows there. The old log stays as it is.
+    """
+    latest = latest_copies(spark, run)
+    for name, rows in (("copies", latest), ("members", ingested_members(spark, run))):
+        write_batch(rows.drop("batch"), f"{output}/{name}", COMPACTED)
+    return StreamRun(run.checkpoint, output)
+
+
 def ingest_pages_stream(spark: SparkSession, pages_path: str, segments: DataFrame, run: StreamRun | None = None,
                         max_files: int | None = None) -> DataFrame:
     """Run the page ingest until caught up and return the resolved member table."""

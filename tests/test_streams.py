@@ -79,6 +79,23 @@ def test_page_ingest_survives_a_restart(spark):
     assert_same_rows(got, want, "ingest after restart")
 
 
+def test_compacted_page_log_goes_on(spark, tmp_path):
+    where = data_dir("odd")
+    t = Tables(spark, where)
+    landing = split_table(spark, table_path(where, "member_pages"), "landed_at", 3)
+    run = StreamRun.fresh(spark, "test-compact")
+    first = page_streams.ingest_pages(spark, landing, t.segments, run, max_files=1, available_now=False)
+    _stop_after(first, 2)
+    before = rows_of_spark(page_streams.ingested_members(spark, run))
+    run = page_streams.compact_pages(spark, run, str(tmp_path / "log"))
+    assert rows_of_spark(page_streams.ingested_members(spark, run)) == before
+    copies = spark.read.parquet(f"{run.output}/copies")
+    assert copies.count() == copies.select("segment_id", "page_no").distinct().count()
+    page_streams.run_until_caught_up(page_streams.ingest_pages(spark, landing, t.segments, run, max_files=1))
+    got = rows_of_spark(page_streams.ingested_members(spark, run))
+    assert_same_rows(got, rows_of_sql(duck(where), sql.load("ingest_pages_stream")), "ingest after compaction")
+
+
 def test_progress_survives_a_restart(spark):
     where = data_dir("odd")
     t = Tables(spark, where)
