@@ -30,15 +30,21 @@ _ASSIGN_NAMES = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-# Words that make the rest of their line a sensitive context.
+# Words that open a sensitive context, alone or as parts of names like SIGNING_KEY and authToken.
 SENSITIVE_WORDS = (
-    "auth", "authorization", "bearer", "credential", "credentials", "key", "passphrase",
-    "private", "pwd", "signature",
+    "accesskey", "apikey", "auth", "authorization", "authtoken", "bearer", "credential", "key",
+    "passphrase", "passwd", "password", "private", "pwd", "secret", "secretkey", "signature", "token",
 )
 _CONTEXT_CHARS = 80
-_SENSITIVE_WORD = rf"\b(?:{'|'.join(SENSITIVE_WORDS)})\b"
-_SENSITIVE = re.compile(_SENSITIVE_WORD, re.IGNORECASE | re.ASCII)
-_STRING = re.compile(r"[A-Za-z0-9+/][A-Za-z0-9+/_=-]*")
+# Where a word begins or ends: next to anything but a letter, or where the case changes.
+_EDGE = "(?<=[a-z])(?=[A-Z])|(?=[A-Z][a-z])"
+# The rest of the name belongs to the word, so that the context begins with the value.
+_SENSITIVE_WORD = (
+    rf"(?:(?<![A-Za-z])|{_EDGE})(?i:{'|'.join(SENSITIVE_WORDS)})[sS]?(?:(?![A-Za-z])|{_EDGE})"
+    r"(?:[A-Z][A-Za-z0-9]*)?(?:[_-](?:[A-Za-z]+[0-9]{0,2}|[0-9]{1,4})(?![A-Za-z0-9]))*")
+_SENSITIVE = re.compile(_SENSITIVE_WORD, re.ASCII)
+_PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
+_STRING = re.compile(r"[A-Za-z0-9+/][A-Za-z0-9+/_-]*={0,2}")
 _MIXED = re.compile(r"(?=[^0-9]*[0-9])[^A-Za-z]*[A-Za-z]")
 MIN_LENGTH = 16
 
@@ -54,7 +60,7 @@ def identifier_dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> byt
 
     The most frequent come last, where zstandard reaches them with the shortest offsets.
     """
-    context = F.lit(f"(?i){_SENSITIVE_WORD}[^\\n]{{0,{_CONTEXT_CHARS}}}")
+    context = F.lit(f"{_SENSITIVE_WORD}(?s:.{{0,{_CONTEXT_CHARS}}})")
     contexts = docs.select(F.explode(F.regexp_extract_all("text", context, F.lit(0))).alias("context"))
     found = contexts.select(F.explode(F.regexp_extract_all("context", F.lit("[A-Za-z_]{4,32}"), F.lit(0))).alias("word"))
     top = found.groupBy("word").count().orderBy(F.desc("count"), "word").limit(words).collect()
@@ -77,17 +83,43 @@ def novelty(text: str, start: int, end: int, dictionary: bytes) -> float:
     return (len(compressor.compress(around + text[start:end].encode("utf-8"))) - alone) / (end - start)
 
 
+def _is_long(string: str) -> bool:
+    return len(string) >= MIN_LENGTH and _MIXED.match(string) is not None
+
+
+def _pem_bodies(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of the key material between the BEGIN and END lines of private keys."""
+    for begin in _PEM.finditer(text):
+        end = text.find("-----", begin.end())
+        if end < 0 or not text.startswith("-----END ", end):
+            continue
+        strings = [s.span() for s in _STRING.finditer(text, begin.end(), end)]
+        lines = [s for s in strings if _is_long(text[slice(*s)])]
+        # Header lines may come first; text that only mentions the two lines is no key.
+        if lines and 2 * sum(b - a for a, b in lines) > strings[-1][1] - lines[0][0]:
+            yield lines[0][0], strings[-1][1]
+
+
 def candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Spans of the long strings of letters and digits that start in a sensitive context."""
+    """Spans of private keys, and of the long strings of letters and digits that start in a
+    sensitive context or directly follow such a string, as in lists and wrapped values."""
+    bodies = list(_pem_bodies(text)) if "PRIVATE KEY" in text else []
+    yield from bodies
+    bodies.reverse()
     done = 0
     for word in _SENSITIVE.finditer(text):
-        end = word.end() + _CONTEXT_CHARS
-        line_end = text.find("\n", word.end(), end)
-        for start in _STRING.finditer(text, max(done, word.end()), end if line_end < 0 else line_end):
-            # The string may go on after the context.
-            string = _STRING.match(text, start.start())
+        done, end = max(done, word.end()), word.end() + _CONTEXT_CHARS
+        follows = False
+        # The string may go on after the context.
+        while (string := _STRING.search(text, done)) and (string.start() < end or follows):
+            while bodies and bodies[-1][1] <= string.start():
+                bodies.pop()
+            if bodies and bodies[-1][0] <= string.start():
+                done = bodies[-1][1]
+                continue
             done = string.end()
-            if done - string.start() >= MIN_LENGTH and _MIXED.match(string.group()):
+            follows = _is_long(string.group())
+            if follows:
                 yield string.span()
 
 
