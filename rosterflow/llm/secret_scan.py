@@ -46,6 +46,8 @@ _SENSITIVE = re.compile(_SENSITIVE_WORD, re.ASCII)
 _PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
 _STRING = re.compile(r"[A-Za-z0-9+/][A-Za-z0-9+/_-]*={0,2}")
 _MIXED = re.compile(r"(?=[^0-9]*[0-9])[^A-Za-z]*[A-Za-z]")
+_WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{3,}")
+_CONSONANTS = re.compile(r"[^aeiouy]{4}", re.IGNORECASE)
 MIN_LENGTH = 16
 
 # Identifiers in the dictionary, and characters of surrounding text on each side.
@@ -75,12 +77,26 @@ def _compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=primed)
 
 
+def _is_name(string: str) -> bool:
+    """Whether ``string`` is mostly made of pronounceable words, as identifiers are."""
+    words = [w for w in _WORD.findall(string) if not _CONSONANTS.search(w)]
+    return 6 * sum(map(len, words)) >= 5 * len(re.sub("[_=-]", "", string))
+
+
 def novelty(text: str, start: int, end: int, dictionary: bytes) -> float:
-    """Compressed bytes that ``text[start:end]`` adds to its surroundings, per character."""
-    around = (text[max(0, start - SURROUNDINGS):start] + text[end:end + SURROUNDINGS]).encode("utf-8", "replace")
+    """Compressed bytes that ``text[start:end]`` adds to its surroundings, per character.
+
+    Other copies there, whole or in part, only make an identifier familiar; a key that is
+    repeated stays as new as it is alone.
+    """
+    string = text[start:end]
+    around = [text[max(0, start - SURROUNDINGS):start], text[end:end + SURROUNDINGS]]
+    if not _is_name(string):
+        around = [_STRING.sub(lambda s: "" if s.group() in string or string in s.group() else s.group(), part) for part in around]
+    around = "".join(around).encode("utf-8", "replace")
     compressor = _compressor(dictionary)
     alone = len(compressor.compress(around))
-    return (len(compressor.compress(around + text[start:end].encode("utf-8"))) - alone) / (end - start)
+    return (len(compressor.compress(around + string.encode("utf-8"))) - alone) / (end - start)
 
 
 def _is_long(string: str) -> bool:
