@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from importlib import resources
 
 import ahocorasick
@@ -21,14 +22,36 @@ from pyspark.sql import functions as F
 from rosterflow.llm.words import normalize
 
 THRESHOLD = 0.8
+_NUMBER = re.compile(rb"[0-9]")
 _UNITS = re.compile(r"\n+|(?<=[.!?:;])\s+")
 
 
+# Usual wordings of short notices around the name of a licence.
+NOTICES = (
+    "Licensed under {}.", "Released under {}.", "Distributed under {}.", "Available under {}.", "License: {}.",
+    "SPDX-License-Identifier: {}.", "This work is licensed under {}.", "This project is licensed under {}.",
+    "This software is licensed under {}.", "This library is licensed under {}.", "This software is released under {}.", "The source code is licensed under {}.",
+    "This project is licensed under the terms of {}.", "This project is licensed under {} - see the LICENSE file for details.",
+    "This source code is licensed under {} found in the LICENSE file in the root directory of this source tree.",
+)
+
+
 def standard_templates() -> dict[str, str]:
-    """Licence notices by name, from ``license_templates.txt``."""
-    content = resources.files(__package__).joinpath("license_templates.txt").read_text(encoding="utf-8")
-    sections = re.split(r"^== (.+) ==$", content, flags=re.MULTILINE)
-    return dict(zip(sections[1::2], map(str.strip, sections[2::2])))
+    """Licence notices by name: those of ``license_templates.txt``, and the usual short ones for
+    every licence of ``license_names.txt``. A name is a licence and, after a space, which notice."""
+    folder = resources.files(__package__)
+    sections = re.split(r"^== (.+) ==$", folder.joinpath("license_templates.txt").read_text(encoding="utf-8"), flags=re.MULTILINE)
+    templates = dict(zip(sections[1::2], map(str.strip, sections[2::2])))
+    for line in folder.joinpath("license_names.txt").read_text(encoding="utf-8").splitlines()[1:]:
+        license, names = line.split(": ")
+        notices = (notice.format(name) for name in names.split(" | ") for notice in NOTICES)
+        templates.update((f"{license} notice {i}", notice) for i, notice in enumerate(notices))
+    return templates
+
+
+def license_of(template: str) -> str:
+    """The licence that a template of this name stands for."""
+    return re.sub(r" (?:header|text|notice \d+)$", "", template)
 
 
 def bigrams(words: list[bytes]) -> set[bytes]:
@@ -36,6 +59,10 @@ def bigrams(words: list[bytes]) -> set[bytes]:
     return {a + b" " + b for a, b in zip(words, words[1:])} or set(words)
 
 
+def _numbers(grams: set[bytes]) -> set[bytes]:
+    return {word for gram in grams for word in gram.split() if _NUMBER.search(word)}
+
+
 class LicenseScanner:
     def __init__(self, templates: dict[str, str], threshold: float = THRESHOLD):
         self.threshold = threshold
@@ -48,6 +75,7 @@ class LicenseScanner:
             shared = math.ceil(threshold / (2 - threshold) * len(grams) - 1e-9)
             for gram in sorted(grams, key=lambda g: (common[g], -len(g), g))[:len(grams) - shared + 1]:
                 self.anchors.setdefault(gram, []).append(name)
+        self.numbers = {name: _numbers(grams) for name, grams in self.templates.items()}
         self.automaton = ahocorasick.Automaton()
         for gram in self.anchors:
             self.automaton.add_word(f" {gram.decode()} ", True)
@@ -56,10 +84,36 @@ class LicenseScanner:
 
     def scan(self, text: str | None) -> list[tuple[str, float]]:
         """Templates found in ``text`` with their best coefficients, best first, then by name."""
+        best: dict[str, float] = {}
+        for name, dice, *_ in self._matches(text):
+            best[name] = max(dice, best.get(name, 0.0))
+        return sorted(best.items(), key=lambda found: (-found[1], found[0]))
+
+    def licenses(self, text: str | None) -> list[tuple[str, float]]:
+        """Licences of ``text`` with their best coefficients, best first, then by name.
+
+        Versions and variants of a licence have similar notices, so each part of the text goes
+        to the template closest to it, and the numbers of a template must be in the part.
+        """
+        best: dict[str, float] = {}
+        taken: dict[int, str] = {}
+        matches = [m for m in self._matches(text) if m[4]]
+        for name, dice, first, last, _ in sorted(matches, key=lambda m: (-m[1], m[2] - m[3], m[0])):
+            license = license_of(name)
+            if all(taken.get(unit, license) == license for unit in range(first, last + 1)):
+                taken.update(dict.fromkeys(range(first, last + 1), license))
+                best.setdefault(license, dice)
+        return sorted(best.items(), key=lambda found: (-found[1], found[0]))
+
+    def _matches(self, text: str | None) -> Iterator[tuple[str, float, int, int, bool]]:
+        """Template, coefficient, first and last unit of every part of ``text`` at the threshold,
+        and whether the part has all numbers of the template."""
         if not self.anchors or next(self.automaton.iter(f" {normalize(text).decode()} "), None) is None:
-            return []
+            return
         units = [u for u in (normalize(part).split() for part in _UNITS.split(text)) if u]
-        best: dict[str, float] = {}
+        everything = bigrams([word for unit in units for word in unit])
+        near: dict[str, bool] = {}
+        parts: dict[tuple[int, int], set[bytes]] = {}
         seen: set[tuple[str, int, int]] = set()
         for at in range(len(units)):
             # An anchor may span two units.
@@ -67,24 +121,31 @@ class LicenseScanner:
             for name in {n for gram in here if gram in self.anchors for n in self.anchors[gram]}:
                 grams = self.templates[name]
                 least, most = (len(grams) * f for f in (self.threshold / (2 - self.threshold), (2 - self.threshold) / self.threshold))
+                if name not in near:
+                    near[name] = len(grams & everything) >= least - 1e-9
+                if not near[name]:
+                    continue
+                before = 0
                 for first in range(at, -1, -1):
                     # Repeats make a part longer than its set of bigrams, so twice the bound is safe.
-                    if sum(map(len, units[first:at + 1])) > 2 * most + 2:
+                    before += len(units[first])
+                    if before > 2 * most + 2:
                         break
-                    words: list[bytes] = []
-                    for last in range(first, len(units)):
-                        words = words + units[last]
-                        if len(words) > 2 * most + 2:
+                    length = before - len(units[at])
+                    for last in range(at, len(units)):
+                        length += len(units[last])
+                        if length > 2 * most + 2:
                             break
-                        if last < at or (name, first, last) in seen:
+                        if length <= least or (name, first, last) in seen:
                             continue
                         seen.add((name, first, last))
-                        part = bigrams(words)
+                        part = parts.get((first, last))
+                        if part is None:
+                            part = parts[first, last] = bigrams([word for unit in units[first:last + 1] for word in unit])
                         if least <= len(part) <= most:
                             dice = 2 * len(part & grams) / (len(part) + len(grams))
                             if dice >= self.threshold:
-                                best[name] = max(dice, best.get(name, 0.0))
-        return sorted(best.items(), key=lambda found: (-found[1], found[0]))
+                                yield name, dice, first, last, self.numbers[name] <= _numbers(part)
 
 
 def find_licenses(text: Column, scanner: LicenseScanner) -> Column:
@@ -93,7 +154,7 @@ def find_licenses(text: Column, scanner: LicenseScanner) -> Column:
     @F.arrow_udf("array<struct<license: string, dice: double>>")
     def found(texts: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct({"license": pa.string(), "dice": pa.float64()}))
-        return pa.array([[{"license": n, "dice": d} for n, d in scanner.scan(t.as_py())] for t in texts], kind)
+        return pa.array([[{"license": n, "dice": d} for n, d in scanner.licenses(t.as_py())] for t in texts], kind)
 
     return found(text)
 
