@@ -5,7 +5,8 @@ overlapping windows of words, long enough for any item to lie whole in one of th
 BM25 score is divided by the score it gives itself, so one threshold suits items of any
 length. Block-max WAND skips items, blocks of items and whole passages whose best possible
 score stays below it. Items above the threshold are verified: a passage leaks one only if it
-holds enough of the five-word runs of its question and of its answer.
+holds enough of the word runs of its question and of its answer. Short parts have shorter runs,
+and the words of a short answer only count next to the question.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ K1, B = 1.2, 0.75
 MIN_SCORE = 0.55
 MIN_OVERLAP = 0.5
 RUN = 5
+# Words after a question among which a short answer is looked for; labels may stand between.
+NEAR = 16
 # Blocks of items in an index, each with the highest score of every word.
 BLOCKS = 64
 MIN_WINDOW = 64
@@ -39,12 +42,53 @@ def split_item(text: str) -> tuple[str, str]:
     return (text[:ends[-1]], text[ends[-1]:]) if ends else (text, "")
 
 
+@dataclass(frozen=True)
+class Part:
+    """Distinct hashes of the runs of ``run`` words in a question or answer of ``words`` words."""
+
+    words: int
+    run: int
+    hashes: np.ndarray
+
+    @classmethod
+    def of(cls, text: str, run: int) -> Part:
+        words = normalize(text)
+        return cls(len(words.split()), run, np.unique(run_hashes(words, run)))
+
+    def share(self, runs: np.ndarray) -> float:
+        return float(np.isin(self.hashes, runs).mean())
+
+
 @dataclass(frozen=True)
 class Item:
     item_id: int | None
-    run: int
-    question: frozenset[int]
-    answer: frozenset[int]
+    question: Part
+    answer: Part | None
+
+    def overlaps(self, words: bytes) -> tuple[float, float]:
+        """Shares of the question and of the answer that the passage ``words`` holds."""
+        question, answer = self.question, self.answer
+        runs = run_hashes(words, question.run)
+        hits = np.flatnonzero(np.isin(runs, question.hashes))
+        if answer is None or not len(hits):
+            return question.share(runs), float(answer is None)
+        # The few runs of a short question must lie together.
+        short = question.run < RUN
+        reach = question.words + RUN if short else len(runs)
+        best, asked = 0.0, np.zeros(words.count(b" ") + 1, bool)
+        for first in hits if short else hits[:1]:
+            inside = hits[(hits >= first) & (hits < first + reach)]
+            share = question.share(runs[inside])
+            best = max(best, share)
+            if share >= MIN_OVERLAP:
+                for k in range(question.run):
+                    asked[np.minimum(inside + k, len(asked) - 1)] = True
+        runs = run_hashes(words, answer.run)
+        if answer.run == 1:
+            places = np.arange(len(asked))
+            last = np.maximum.accumulate(np.where(asked, places, -len(asked) - NEAR))
+            runs = runs[~asked & (places - last <= NEAR)]
+        return best, answer.share(runs)
 
 
 class ItemIndex:
@@ -80,12 +124,12 @@ class ItemIndex:
 
     @staticmethod
     def _item(item_id: int | None, text: str) -> Item:
-        question, answer = (normalize(part).split() for part in split_item(text))
-        words = question + answer
-        run = min(RUN, len(words))
-        # A part shorter than a run takes its neighbours along.
-        parts = words[:max(len(question), run)], words[-max(len(answer), run):] if answer else []
-        return Item(item_id, run, *(frozenset(run_hashes(b" ".join(part), run).tolist()) for part in parts))
+        question, answer = split_item(text)
+        n, m = (len(normalize(part).split()) for part in (question, answer))
+        if not n or not m:
+            return Item(item_id, Part.of(text, min(RUN, n + m)), None)
+        # One changed word spoils at most half of the runs.
+        return Item(item_id, Part.of(question, min(RUN, n, max(2, (n + 1) // 3))), Part.of(answer, min(RUN, max(1, (m + 1) // 3))))
 
     def search(self, terms: list[int], least: float = MIN_SCORE) -> list[tuple[int, float]]:
         """Items scoring at least ``least`` for a passage of distinct ``terms``, by WAND."""
@@ -142,18 +186,13 @@ class ItemIndex:
             if not hits:
                 continue
             passage = b" ".join(words[start:end])
-            runs = {n: set(run_hashes(passage, n).tolist()) for n in {self.items[i].run for i, _ in hits}}
             for i, score in hits:
                 item = self.items[i]
-                question, answer = (self._overlap(part, runs[item.run]) for part in (item.question, item.answer))
+                question, answer = item.overlaps(passage)
                 if min(question, answer) >= MIN_OVERLAP:
                     found[item.item_id] = max(found.get(item.item_id, (0.0,)), (score, question, answer))
         return sorted(((i, *f) for i, f in found.items()), key=lambda leak: (leak[0] is not None, leak))
 
-    @staticmethod
-    def _overlap(part: frozenset[int], runs: set[int]) -> float:
-        return len(part & runs) / len(part) if part else 1.0
-
 
 _LEAKS = "array<struct<item_id: long, score: double, question_overlap: double, answer_overlap: double>>"
 
