@@ -26,15 +26,16 @@ MAX_REPEAT_PERCENT = 50
 
 SCORES = ("word_length", "symbols", "dup_lines", "repeats")
 # Spread that a score has at least, so that scores which are mostly equal reject no small change.
-LEAST_SPREAD = (0.08, 0.10, 0.15, 0.10)
+LEAST_SPREAD = (0.08, 0.10, 0.12, 0.10)
 SHARE = 0.75
 STEPS = 3
 # Sources with fewer documents of a language are estimated together.
 MIN_GROUP = 200
 # Medians of the chi-square distribution with 4 degrees of freedom, and the distance, in the
-# same units, from which a document is rejected: the tail beyond it is below one in a million.
+# same units, from which a document is rejected: the tail beyond it is one in a million.
+# With the least spreads, each score can reach it alone.
 CHI_MEDIAN = 3.357
-MAX_DISTANCE = 50.0
+MAX_DISTANCE = 33.4
 
 _STARTS = ("round", "square")
 
