@@ -3,6 +3,7 @@
 Word statistics of each text are turned into four scores. For every group of one language and
 source, the minimum covariance determinant estimate finds the three quarters of its documents
 that lie closest together; documents far from those by Mahalanobis distance are rejected.
+The fewer documents a group has, the more its estimate leans on that of its whole language.
 
 The estimate starts from two orderings around the group's medians, repeats concentration
 steps (estimate mean and covariance of the chosen documents, then choose the closest ones
@@ -29,8 +30,8 @@ SCORES = ("word_length", "symbols", "dup_lines", "repeats")
 LEAST_SPREAD = (0.08, 0.10, 0.12, 0.10)
 SHARE = 0.75
 STEPS = 3
-# Sources with fewer documents of a language are estimated together.
-MIN_GROUP = 200
+# Documents of a source at which its own estimate weighs as much as that of the language.
+EVEN_GROUP = 200
 # Medians of the chi-square distribution with 4 degrees of freedom, and the distance, in the
 # same units, from which a document is rejected: the tail beyond it is one in a million.
 # With the least spreads, each score can reach it alone.
@@ -38,6 +39,9 @@ CHI_MEDIAN = 3.357
 MAX_DISTANCE = 33.4
 
 _STARTS = ("round", "square")
+_MEANS = [f"mean_{s}" for s in SCORES]
+_COVARIANCES = [f"c{i}{j}" for i in range(len(SCORES)) for j in range(i + 1)]
+_INVERSE = [f"v{i}{j}" for i in range(len(SCORES)) for j in range(i + 1)]
 
 
 def word_statistics(docs: DataFrame, *keep: str) -> DataFrame:
@@ -83,12 +87,17 @@ def _scores() -> list[Column]:
 
 
 def _moments(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Means of the scores and the inverse Cholesky factor of their covariance, per group."""
+    """Means and covariances of the scores, with the inverse Cholesky factor, per group."""
     sums = [F.avg(s).alias(f"mean_{s}") for s in SCORES]
     sums += [F.covar_pop(a, b).alias(f"c{i}{j}") for i, a in enumerate(SCORES) for j, b in enumerate(SCORES[:i + 1])]
     groups = rows.groupBy(*keys).agg(*sums)
     for i in range(len(SCORES)):
         groups = groups.withColumn(f"c{i}{i}", F.col(f"c{i}{i}") + LEAST_SPREAD[i] ** 2)
+    return _with_inverse(groups).select(*keys, *_MEANS, *_COVARIANCES, *_INVERSE, "size")
+
+
+def _with_inverse(groups: DataFrame) -> DataFrame:
+    """``groups`` with the inverse Cholesky factor of their covariances and its ``size``."""
     for i in range(len(SCORES)):
         for j in range(i + 1):
             rest = reduce(lambda a, k: a - F.col(f"l{i}{k}") * F.col(f"l{j}{k}"), range(j), F.col(f"c{i}{j}"))
@@ -99,8 +108,7 @@ def _moments(rows: DataFrame, keys: list[str]) -> DataFrame:
             rest = reduce(lambda a, k: a + F.col(f"l{i}{k}") * F.col(f"v{k}{j}"), range(j, i), F.lit(0.0))
             groups = groups.withColumn(f"v{i}{j}", -rest / F.col(f"l{i}{i}"))
     size = reduce(lambda a, i: a + F.log(F.col(f"l{i}{i}")), range(len(SCORES)), F.lit(0.0))
-    inverse = [f"v{i}{j}" for i in range(len(SCORES)) for j in range(i + 1)]
-    return groups.select(*keys, *[f"mean_{s}" for s in SCORES], *inverse, size.alias("size"))
+    return groups.withColumn("size", size)
 
 
 def _distance() -> Column:
@@ -137,6 +145,27 @@ def group_moments(scores: DataFrame) -> DataFrame:
     return moments.join(best, keys).join(middle, keys).withColumn("scale", scale).drop("start", "size", "middle")
 
 
+def _leaning_on_language(groups: DataFrame, limits: DataFrame) -> DataFrame:
+    """Moments per ``_key`` of ``groups``: those of the source mixed with those of its language.
+
+    The distance between the two means adds to the spread, as in any mixture of two
+    distributions, so a source unlike its language becomes its own norm little by little.
+    """
+    own, whole = (limits.select(F.col("group").alias(g), F.struct(*_MEANS, *_COVARIANCES, "scale").alias(f"_{g}")) for g in ("own", "whole"))
+    weight = F.col("_n") / (F.col("_n") + EVEN_GROUP)
+
+    def mixed(a: Column, b: Column) -> Column:
+        return weight * a + (1 - weight) * b
+
+    apart = [F.col(f"_own.{m}") - F.col(f"_whole.{m}") for m in _MEANS]
+    means = [mixed(F.col(f"_own.{m}"), F.col(f"_whole.{m}")).alias(m) for m in _MEANS]
+    spreads = [(mixed(*(F.col(f"{g}.scale") * F.col(f"{g}.c{i}{j}") for g in ("_own", "_whole")))
+                + weight * (1 - weight) * apart[i] * apart[j]).alias(f"c{i}{j}") for i in range(len(SCORES)) for j in range(i + 1)]
+    mixture = groups.join(own, "own").join(whole, "whole").select("_key", *means, *spreads)
+    # Staged before the factors, whose expressions repeat every column many times.
+    return _with_inverse(stage_table(mixture, "quality-mixture")).select("_key", *_MEANS, *_INVERSE)
+
+
 def judge_documents(docs: DataFrame, *keep: str) -> DataFrame:
     """One row per row of ``docs`` (text, lang, source) with its statistics and verdict.
 
@@ -152,16 +181,15 @@ def judge_documents(docs: DataFrame, *keep: str) -> DataFrame:
     rows = word_statistics(renamed, *names, "_key").select("*", *_scores(), failed.alias("base_failed"))
     rows = stage_table(rows, "quality-scores")
     passed = rows.where("not base_failed")
-    sizes = passed.groupBy("_key").agg((F.count("*") >= MIN_GROUP).alias("_large"))
-    small = F.struct(F.col("_key.lang").alias("lang"), F.lit(None).cast("string").alias("source"))
-    groups = sizes.select("_key", F.to_json(F.struct(F.when(F.col("_large"), F.col("_key")).otherwise(small).alias("g"), "_large")).alias("group"))
-    groups = bounded_broadcast(stage_table(groups, "quality-groups"))
+    groups = stage_table(passed.groupBy("_key").agg(F.count("*").alias("_n")).select(
+        "_key", "_n", F.to_json(F.struct("_key")).alias("own"), F.to_json(F.struct(F.col("_key.lang").alias("lang"))).alias("whole")), "quality-groups")
     same = F.col("r._key").eqNullSafe(F.col("g._key"))
-    scores = passed.alias("r").join(groups.alias("g"), same).select("group", *[f"r.{s}" for s in SCORES])
-    limits = stage_table(group_moments(scores), "quality-limits")
-    limits = bounded_broadcast(groups.join(limits, "group"))
-    outlier = F.coalesce(_distance() / F.col("scale") > MAX_DISTANCE, F.lit(False))
+    scores = passed.alias("r").join(bounded_broadcast(groups).alias("g"), same).select(
+        F.explode(F.array("own", "whole")).alias("group"), *[f"r.{s}" for s in SCORES])
+    limits = _leaning_on_language(groups, stage_table(group_moments(scores), "quality-limits"))
+    limits = bounded_broadcast(stage_table(limits, "quality-norms"))
+    outlier = F.coalesce(_distance() > MAX_DISTANCE, F.lit(False))
     return rows.alias("r").join(limits.alias("g"), same, "left").select(
         *[F.col(f"r.{n}").alias(k) for k, n in zip(keep, names)],
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
-        (~F.col("base_failed") & ~outlier).alias("kept"), (_distance() / F.col("scale")).alias("distance"))
+        (~F.col("base_failed") & ~outlier).alias("kept"), _distance().alias("distance"))
