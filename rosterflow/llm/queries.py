@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.llm import (
-    article_text, decontamination, hilbert, id_store, jaccard_join, langid, licenses, quality, secret_scan, sql_bpe,
+    article_text, decontamination, hilbert, id_store, jaccard_join, langid, lexical_search, licenses, quality, secret_scan,
+    sql_bpe, toxicity,
 )
 from rosterflow.session import new_run_folder
 from rosterflow.sources.tables import read_table
@@ -71,3 +72,14 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word statistics of every document, and whether the quality rules keep it."""
     return quality.judge_documents(read_table(spark, data_dir, "documents"), "doc_id").drop("distance")
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; labels of a fifth of them, by id, are held out from learning."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    return toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"), held_out)
