@@ -3,8 +3,9 @@
 Two words within one edit share one of any two disjoint bigrams, at most one place apart. Every
 word picks two disjoint bigrams, its pivots, out of its three rarest, its prefix. Of two near
 words, the one whose prefix reaches less far into the frequent bigrams has a pivot in the prefix
-of the other. So only pivots are looked up, only in prefixes, and only among words whose length
-and place of the bigram fit; an edit distance settles what is found.
+of the other. So only pivots are looked up, and only in prefixes. The edit lies on one side of the
+shared bigram, so its place, counted from the start or from the end, and all letters on the other
+side must agree too. An edit distance settles what is found.
 """
 
 from __future__ import annotations
@@ -70,6 +71,14 @@ def choose_pivots(costs: dict[int, int], wanted: int = EDITS + 1) -> list[int]:
     return best[-1][-1][1]
 
 
+def letter_set(word: str) -> int:
+    """One bit for each letter of ``word``; one edit changes at most two of them."""
+    letters = 0
+    for letter in word:
+        letters |= 1 << ord(letter) % 63
+    return letters
+
+
 def gram_prefix(word: str, ranks: dict[str, int]) -> tuple[int, list[int], list[int]]:
     """Rank of the last bigram of the prefix of ``word``, places of the prefix, and the pivots.
 
@@ -87,24 +96,26 @@ def near_words(words: DataFrame) -> DataFrame:
     # Bigrams of a fixed alphabet: at most some thousands.
     ranks = {r["gram"]: i for i, r in enumerate(grams.groupBy("gram").count().orderBy("count", "gram").collect())}
 
-    @F.arrow_udf("last int, prefix array<int>, pivots array<int>")
+    @F.arrow_udf("letters long, last int, prefix array<int>, pivots array<int>")
     def chosen(names: pa.Array) -> pa.Array:
-        rows = [gram_prefix(name.as_py(), ranks) for name in names]
-        kinds = {"last": pa.int32(), "prefix": pa.list_(pa.int32()), "pivots": pa.list_(pa.int32())}
+        rows = [(letter_set(name), *gram_prefix(name, ranks)) for name in names.to_pylist()]
+        kinds = {"letters": pa.int64(), "last": pa.int32(), "prefix": pa.list_(pa.int32()), "pivots": pa.list_(pa.int32())}
         return pa.StructArray.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds.values())], list(kinds))
 
     signed = stage_table(words.select("word", F.char_length("word").alias("length"), chosen("word").alias("s")).select("word", "length", "s.*"), "grams")
 
     def placed(places: str) -> DataFrame:
-        return signed.select("word", "length", "last", F.explode(places).alias("place")).withColumn(
-            "gram", F.expr(f"substring(word, place + 1, {GRAM})"))
-
-    around = F.array(*[F.lit(d) for d in range(-EDITS, EDITS + 1)])
-    pivots = placed("pivots").withColumn("length", F.explode(F.transform(around, lambda d: F.col("length") + d)))
-    pivots = pivots.withColumn("place", F.explode(F.transform(around, lambda d: F.col("place") + d)))
-    pivots = pivots.select("gram", "place", "length", F.col("word").alias("near"), F.col("last").alias("reach"))
-    found = placed("prefix").join(pivots, ["gram", "place", "length"]).where(
-        (F.col("reach") <= F.col("last")) & (F.levenshtein("word", "near", EDITS) == EDITS))
+        """Every bigram at ``places`` with all before it, and with all after it."""
+        parts = F.expr(f"array(struct('before' AS side, left(word, place + {GRAM}) AS part), struct('after' AS side, substring(word, place + 1) AS part))")
+        return signed.withColumn("place", F.explode(places)).withColumn("p", F.explode(parts)).select("p.*", "word", "length", "last", "letters")
+
+    lengths = F.sequence(F.col("length") - EDITS, F.col("length") + EDITS)
+    pivots = placed("pivots").select("side", "part", F.explode(lengths).alias("length"), F.col("word").alias("near"),
+                                     F.col("last").alias("reach"), F.col("letters").alias("near_letters"))
+    # The letter sets settle most pairs, so few are left for the edit distance.
+    found = placed("prefix").join(pivots, ["side", "part", "length"]).where(
+        (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2 * EDITS)
+        & (F.col("reach") <= F.col("last")) & (F.levenshtein("word", "near", EDITS) == EDITS))
     pairs = found.select(F.least("word", "near").alias("a"), F.greatest("word", "near").alias("b")).distinct()
     return pairs.select(F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("near")),
                                           F.struct(F.col("b").alias("word"), F.col("a").alias("near")))).alias("p")).select("p.*")
