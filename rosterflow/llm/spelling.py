@@ -113,7 +113,8 @@ def near_words(words: DataFrame) -> DataFrame:
     pivots = placed("pivots").select("side", "part", F.explode(lengths).alias("length"), F.col("word").alias("near"),
                                      F.col("last").alias("reach"), F.col("letters").alias("near_letters"))
     # The letter sets settle most pairs, so few are left for the edit distance.
-    found = placed("prefix").join(pivots, ["side", "part", "length"]).where(
+    # The table grows as it is exploded, so its size on disk must not make it a broadcast.
+    found = placed("prefix").join(pivots.hint("merge"), ["side", "part", "length"]).where(
         (F.bit_count(F.col("letters").bitwiseXOR(F.col("near_letters"))) <= 2 * EDITS)
         & (F.col("reach") <= F.col("last")) & (F.levenshtein("word", "near", EDITS) == EDITS))
     pairs = found.select(F.least("word", "near").alias("a"), F.greatest("word", "near").alias("b")).distinct()
