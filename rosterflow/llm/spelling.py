@@ -10,11 +10,10 @@ side must agree too. An edit distance settles what is found.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,30 +23,24 @@ MIN_LENGTH, MIN_COUNT = 5, 3
 # How much more frequent a near word must be to count as the form of a word.
 DOMINANCE = 2
 EDITS, GRAM = 1, 2
-# Different words that a task counts before it passes its counts on.
-COUNTED_WORDS = 500_000
+# Texts whose words are counted at once.
+TEXTS_PER_COUNT = 2000
+_BETWEEN_WORDS = "[^a-zÀ-ÿ]+"
 
-_WORDS = re.compile(r"[A-Za-zÀ-ÿ]+")
 
+def count_words(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """``word`` and its occurrences ``n`` in all texts, from ``min_length`` letters on.
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``word`` and its occurrences ``n`` in all texts; only A to Z are lower-cased."""
+    Only A to Z are lower-cased.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter[str] = Counter()
-
-        def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
-
         for batch in batches:
-            for text in batch.column(0):
-                # Lower-casing bytes leaves all but ASCII letters alone.
-                lowered = (text.as_py() or "").encode("utf-8", "replace").lower().decode()
-                counts.update(map(re.Match.group, _WORDS.finditer(lowered)))
-                if len(counts) >= COUNTED_WORDS:
-                    yield counted()
-                    counts.clear()
-        yield counted()
+            for at in range(0, len(batch), TEXTS_PER_COUNT):
+                texts = pc.ascii_lower(batch.column(0)[at:at + TEXTS_PER_COUNT])
+                words = pc.split_pattern(pc.replace_substring_regex(texts, _BETWEEN_WORDS, " "), " ").flatten()
+                counts = words.filter(pc.greater_equal(pc.utf8_length(words), min_length)).value_counts()
+                yield pa.RecordBatch.from_arrays([counts.field("values"), counts.field("counts")], ["word", "n"])
 
     return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -133,7 +126,7 @@ def group_variants(docs: DataFrame, min_length: int = MIN_LENGTH, min_count: int
     """
     if min_length < MIN_LENGTH:
         raise ValueError(f"words of fewer than {MIN_LENGTH} letters have no two disjoint rare bigrams")
-    words = stage_table(count_words(docs).where((F.char_length("word") >= min_length) & (F.col("n") >= min_count)), "words")
+    words = stage_table(count_words(docs, min_length).where(F.col("n") >= min_count), "words")
     near = near_words(words).join(words.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
     joined = words.join(best, "word", "left").withColumn("is_form", F.coalesce(-F.col("best.less") >= DOMINANCE * F.col("n"), F.lit(False)))
