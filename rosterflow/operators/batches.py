@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import url_file_name
-from rosterflow.operators.paging import member_columns
-from rosterflow.schemas import BATCH_COLUMN_ORDER, BATCH_STATUS_ORDER
+from rosterflow.schemas import BATCH_STATUS_ORDER
 
 SNAPSHOT_FIELDS = (
     "list_id", "segment_id", "operation", "status", "total_operations", "finished_operations",
@@ -92,38 +91,3 @@ def archive_names(snapshots: DataFrame) -> DataFrame:
         F.col("response_body_url").alias("url")
     ).distinct()
     return urls.select("url", url_file_name("url").alias("archive_name"))
-
-
-RESULT_SCHEMA = "array<struct<status_code:bigint,operation_id:string,response:string>>"
-PAGE_SCHEMA = ("struct<members:array<struct<id:string,email_address:string,status:string,"
-               "merge_fields:map<string,string>>>>")
-
-
-# The JSON reader's own limit of 20 million characters a string would drop long responses.
-WHOLE_STRINGS = {"maxStringLen": str(2**31 - 1)}
-
-
-def decode_results(entries: DataFrame, keys: list[str], order=BATCH_COLUMN_ORDER) -> DataFrame:
-    """Result entries (``text`` is a JSON array of results) as flat members.
-
-    Each result's ``response`` is itself JSON holding a ``members`` array; a result without
-    members gives no rows. Columns: ``keys``, result_index, member_index, then ``order``.
-    """
-    results = entries.select(*keys, F.posexplode(F.from_json("text", RESULT_SCHEMA, WHOLE_STRINGS)).alias("_ri", "_r"))
-    members = results.select(
-        *keys, "_ri", F.posexplode(F.from_json("_r.response", PAGE_SCHEMA, WHOLE_STRINGS)["members"]).alias("_mi", "_m")
-    )
-    flat = members.select(
-        *keys, F.col("_ri").cast("bigint").alias("result_index"), F.col("_mi").cast("bigint").alias("member_index"),
-        *member_columns("_m", blank_as_null=True),
-    )
-    return flat.select(*keys, "result_index", "member_index", *order)
-
-
-def count_members(text: str) -> Column:
-    """How many rows ``decode_results`` makes of a data entry; NULL for a NULL entry."""
-    def more(total: Column, result: Column) -> Column:
-        members = F.from_json(result["response"], PAGE_SCHEMA, WHOLE_STRINGS)["members"]
-        return total + F.greatest(F.coalesce(F.size(members), F.lit(0)), F.lit(0))
-
-    return F.aggregate(F.from_json(text, RESULT_SCHEMA, WHOLE_STRINGS), F.lit(0).cast("bigint"), more)

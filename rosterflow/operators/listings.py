@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.operators.batches import WHOLE_STRINGS
 from rosterflow.operators.common import bounded_broadcast
+from rosterflow.schemas import WHOLE_STRINGS
 
 # The items of a listing response by the name of their array.
 LISTINGS = {

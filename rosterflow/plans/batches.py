@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators import batches as ops
-from rosterflow.schemas import BATCH_COLUMN_ORDER
 from rosterflow.sources import archives
 from rosterflow.sources.tables import Tables
 
@@ -52,11 +51,9 @@ def scan_batch_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pick_data_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The largest entry of each archive."""
-    entries = archives.scan_batch_archives(Tables(spark, data_dir).result_archives)
-    return archives.pick_data_entry(entries).select("file_name", "entry_name", "size")
+    return archives.pick_data_entry(Tables(spark, data_dir).result_archives).select("file_name", "entry_name", "size")
 
 
 def decode_batch_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members of every result in each archive's data entry, in batch column order."""
-    entries = archives.scan_batch_archives(Tables(spark, data_dir).result_archives)
-    return ops.decode_results(archives.pick_data_entry(entries), ["file_name"], BATCH_COLUMN_ORDER)
+    return archives.read_members(Tables(spark, data_dir).result_archives)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from rosterflow.functions.payloads import members_path
 from rosterflow.operators import csv_dedup as ops
-from rosterflow.operators.batches import WHOLE_STRINGS
 from rosterflow.operators.common import temporary_tables
 from rosterflow.operators.operations import batch_ids
 from rosterflow.plans.dedup import write_partitioned
-from rosterflow.schemas import MEMBER_COLUMNS, TAGS
+from rosterflow.schemas import MEMBER_COLUMNS, TAGS, WHOLE_STRINGS
 from rosterflow.sources.files import sink_segment_csv
 from rosterflow.sources.tables import Tables
 

@@ -1,8 +1,7 @@
 WITH fin AS (
-  SELECT batch_id, any_value(operation) AS operation, any_value(completed_at) AS completed_at,
-         any_value(finished_operations) AS f, any_value(errored_operations) AS e
-  FROM batch_snapshots WHERE status = 'finished' GROUP BY batch_id
+  SELECT * FROM batch_snapshots WHERE status = 'finished'
+  QUALIFY row_number() OVER (PARTITION BY batch_id ORDER BY received_at, polled_at, completed_at) = 1
 )
 SELECT date_trunc('hour', completed_at) AS window_start, operation, CAST(count(*) AS BIGINT) AS n_batches,
-       CAST(sum(f) AS BIGINT) AS operations_finished, CAST(sum(e) AS BIGINT) AS operations_errored
+       CAST(sum(finished_operations) AS BIGINT) AS operations_finished, CAST(sum(errored_operations) AS BIGINT) AS operations_errored
 FROM fin GROUP BY ALL

@@ -53,3 +53,6 @@ TEMPLATE_EXCLUDED_TAGS = ("FNAME", "LNAME")
 
 # Audience whose settings and merge fields new audiences copy by default.
 DEFAULT_TEMPLATE_NAME = "Template Master Audience"
+
+# The JSON reader's own limit of 20 million characters a string would drop long values.
+WHOLE_STRINGS = {"maxStringLen": str(2**31 - 1)}

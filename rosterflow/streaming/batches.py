@@ -6,14 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import url_file_name
-from rosterflow.operators.batches import decode_results
+from rosterflow.operators.common import bounded_broadcast
 from rosterflow.schemas import MEMBER_COLUMNS
-from rosterflow.sources.archives import pick_data_entry, scan_batch_archives
+from rosterflow.sources.archives import inspect_archives, read_members
 from rosterflow.streaming.common import StreamRun, file_stream, run_until_caught_up, start, write_batch
 
 # By default batches are remembered for good, so a snapshot counts however late it lands.
 DEFAULT_LATENESS = None
 
+# Archive names that are sent to the scan as a filter.
+MAX_FILTERED_NAMES = 5000
+# Batch number under which the last look at late archives is logged.
+LATE = -1
+
 
 def finished_once(snapshots: DataFrame, lateness: str | None, operation: str | None = None) -> DataFrame:
     """Each batch once, from the first finished snapshot that arrives for it.
@@ -32,51 +37,43 @@ def finished_once(snapshots: DataFrame, lateness: str | None, operation: str | N
     return done.dropDuplicates(["batch_id"])
 
 
-def track_throughput(spark: SparkSession, snapshots_path: str, run: StreamRun, lateness: str | None = DEFAULT_LATENESS,
-                     max_files: int | None = None, available_now: bool = True):
-    """Hourly finished batches and operations per operation type, updated as snapshots arrive.
+def track_throughput(spark: SparkSession, snapshots_path: str, run: StreamRun, max_files: int | None = None,
+                     available_now: bool = True):
+    """Log the first finished snapshot of each batch in every trigger.
 
-    Each trigger writes the windows it changed under its batch number; the table is the
-    newest row of each (window, operation).
+    Which snapshot of a batch is its first is settled when the log is read, so neither the
+    order of the rows in a trigger nor a snapshot that lands late or again changes a count.
     """
     schema = spark.read.parquet(snapshots_path).schema
-    stream = file_stream(spark, snapshots_path, schema, max_files)
-    # The hour is computed with date_trunc rather than window(), which would silently drop a
-    # finished snapshot whose completed_at is missing; such a batch is kept under a NULL hour.
-    hour = F.date_trunc("hour", "completed_at").alias("window_start")
-    hourly = finished_once(stream, lateness).groupBy(hour, "operation").agg(
-        F.count(F.lit(1)).alias("n_batches"),
-        F.sum("finished_operations").alias("operations_finished"),
-        F.sum("errored_operations").alias("operations_errored"),
-    )
+    finished = file_stream(spark, snapshots_path, schema, max_files).where(F.col("status") == "finished")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        write_batch(first_finished(batch), f"{run.output}/finished", batch_id)
+
+    return start(finished.writeStream.foreachBatch(sink), run.checkpoint, available_now)
 
-    def sink(updated: DataFrame, batch_id: int) -> None:
-        rows = updated.select(
-            "window_start", "operation",
-            F.col("n_batches").cast("bigint").alias("n_batches"),
-            F.col("operations_finished").cast("bigint").alias("operations_finished"),
-            F.col("operations_errored").cast("bigint").alias("operations_errored"),
-            F.lit(batch_id).cast("bigint").alias("version"),
-        )
-        write_batch(rows, f"{run.output}/hourly", batch_id)
 
-    writer = hourly.writeStream.outputMode("update").foreachBatch(sink)
-    return start(writer, run.checkpoint, available_now)
+def first_finished(snapshots: DataFrame) -> DataFrame:
+    """Of each batch's finished snapshots the one received first; ties: polled, then completed first."""
+    fields = ("received_at", "polled_at", "completed_at", "operation", "finished_operations", "errored_operations")
+    return snapshots.groupBy("batch_id").agg(F.min(F.struct(*fields)).alias("_f")).select("batch_id", "_f.*")
 
 
 def throughput_table(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """The newest count of every (window_start, operation)."""
-    log = spark.read.parquet(f"{run.output}/hourly").drop("batch")
-    latest = log.groupBy("window_start", "operation").agg(F.max_by(F.struct(*[c for c in log.columns]), "version").alias("_r"))
-    return latest.select("_r.window_start", "_r.operation", "_r.n_batches", "_r.operations_finished",
-                         "_r.operations_errored")
+    """Finished batches and their operations by hour of completion and operation type."""
+    finished = first_finished(spark.read.parquet(f"{run.output}/finished"))
+    # date_trunc keeps a batch without completed_at, under a NULL hour; window() would drop it.
+    return finished.groupBy(F.date_trunc("hour", "completed_at").alias("window_start"), "operation").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_batches"),
+        F.sum("finished_operations").cast("bigint").alias("operations_finished"),
+        F.sum("errored_operations").cast("bigint").alias("operations_errored"))
 
 
 def stream_batch_throughput(spark: SparkSession, snapshots_path: str, run: StreamRun | None = None,
-                            lateness: str | None = DEFAULT_LATENESS, max_files: int | None = None) -> DataFrame:
+                            max_files: int | None = None) -> DataFrame:
     """Run the throughput stream until caught up and return the hourly table."""
     run = run or StreamRun.fresh(spark, "batch-throughput")
-    run_until_caught_up(track_throughput(spark, snapshots_path, run, lateness, max_files))
+    run_until_caught_up(track_throughput(spark, snapshots_path, run, max_files))
     return throughput_table(spark, run)
 
 
@@ -86,47 +83,73 @@ def decode_finished_exports(spark: SparkSession, snapshots_path: str, archives:
     """Decode the result archive of each export batch once, when it first reports finished.
 
     Per micro-batch: the newly finished export batches are matched to their archive by
-    file name (the URL's last path element), only those archives are unpacked, and their
+    file name (the URL's last path element), only those archives are read, and their
     members are written partitioned by batch_id with dynamic overwrite, so a replay
-    replaces the same batches. Finished batches without an archive are written to
-    ``missing_archives``, from where ``decode_late_archives`` takes them up.
+    replaces the same batches. Batches whose archive has not landed are logged in
+    ``missing_archives`` and those with a damaged one in ``damaged_archives``; the stream goes
+    on, and ``decode_late_archives`` takes both up once a good archive is there.
     """
     schema = spark.read.parquet(snapshots_path).schema
     stream = file_stream(spark, snapshots_path, schema, max_files)
     finished = finished_once(stream, lateness, "export").select(
         "batch_id", "segment_id", url_file_name("response_body_url").alias("file_name")
     )
-    files = archives.select("file_name", "content")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        _decode_batches(batch, files, run)
-        missing = batch.join(files.select("file_name"), "file_name", "left_anti")
+        landed = archives_named(archives, batch)
+        damaged = _decode_batches(spark, batch, landed, run, str(batch_id))
+        write_batch(damaged, f"{run.output}/damaged_archives", batch_id)
+        missing = batch.join(landed.select("file_name"), "file_name", "left_anti")
         write_batch(missing, f"{run.output}/missing_archives", batch_id)
         batch.unpersist()
 
     return start(finished.writeStream.foreachBatch(sink), run.checkpoint, available_now)
 
 
-def _decode_batches(batches: DataFrame, archives: DataFrame, run: StreamRun) -> None:
-    """Write the members of ``batches`` (batch_id, segment_id, file_name) whose archive is there."""
-    matched = archives.join(batches.select("file_name").distinct(), "file_name", "left_semi")
-    entries = pick_data_entry(scan_batch_archives(matched))
-    members = decode_results(entries.join(batches, "file_name"), ["batch_id", "segment_id"], MEMBER_COLUMNS)
-    (members.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{run.output}/members"))
+def archives_named(archives: DataFrame, batches: DataFrame) -> DataFrame:
+    """``archives`` with a ``file_name`` of ``batches``.
+
+    The names of a usual micro-batch are few and go to the scan as a filter, so that the
+    contents of other archives are skipped there; more names are joined.
+    """
+    names = batches.select("file_name").where("file_name is not null").distinct()
+    some = [r["file_name"] for r in names.limit(MAX_FILTERED_NAMES + 1).collect()]
+    if len(some) > MAX_FILTERED_NAMES:
+        return archives.join(names, "file_name", "left_semi")
+    return archives.where(F.col("file_name").isin(some))
+
+
+def _decode_batches(spark: SparkSession, batches: DataFrame, archives: DataFrame, run: StreamRun, name: str) -> DataFrame:
+    """Write the members of ``batches`` (batch_id, segment_id, file_name) whose archive is whole.
+
+    Returns the other batches that have an archive, with the time it landed. Each archive is
+    read to its end before any of its members is written.
+    """
+    path = f"{run.output}/checked_archives/{name}"
+    inspect_archives(archives).write.mode("overwrite").parquet(path)
+    checked = spark.read.parquet(path)
+    whole = archives_named(archives, checked.where("state = 'read'"))
+    members = read_members(whole, MEMBER_COLUMNS).join(bounded_broadcast(batches), "file_name")
+    (members.select("batch_id", "segment_id", "result_index", "member_index", *MEMBER_COLUMNS)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{run.output}/members"))
+    return batches.join(checked.where("state = 'damaged'").select("file_name", "modified_at"), "file_name")
 
 
 def decode_late_archives(spark: SparkSession, archives: DataFrame, run: StreamRun) -> None:
-    """Decode the archives that landed after their batch was logged as missing one.
+    """Decode the archives that landed, or landed again whole, after their batch was logged.
 
     Batches decoded before are left alone, so this can run as often as archives land.
     """
     done = decoded_members(spark, run).select("batch_id").distinct()
-    waiting = spark.read.parquet(f"{run.output}/missing_archives").drop("batch").join(done, "batch_id", "left_anti")
-    landed = waiting.join(archives.select("file_name"), "file_name", "left_semi").persist()
+    waiting = spark.read.parquet(f"{run.output}/missing_archives").unionByName(
+        spark.read.parquet(f"{run.output}/damaged_archives"), allowMissingColumns=True)
+    waiting = waiting.groupBy("batch_id", "segment_id", "file_name").agg(F.max("modified_at").alias("seen")).join(done, "batch_id", "left_anti")
+    newer = F.col("seen").isNull() | (F.col("modified_at") > F.col("seen"))
+    landed = waiting.join(archives.select("file_name", "modified_at"), "file_name").where(newer).drop("modified_at", "seen").persist()
     if not landed.isEmpty():
-        _decode_batches(landed, archives.select("file_name", "content"), run)
+        damaged = _decode_batches(spark, landed, archives_named(archives, landed), run, "late")
+        write_batch(damaged, f"{run.output}/damaged_archives", LATE)
     landed.unpersist()
 
 

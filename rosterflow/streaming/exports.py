@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.text import url_file_name
-from rosterflow.operators.batches import count_members
 from rosterflow.operators.common import bounded_broadcast
 from rosterflow.sources.archives import inspect_archives
 from rosterflow.streaming.common import StreamRun, file_stream, run_until_caught_up, start, write_batch
@@ -37,8 +36,7 @@ def track_archives(spark: SparkSession, archives_path: str, run: StreamRun, max_
     landed = file_stream(spark, archives_path, schema, max_files)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = inspect_archives(batch).select("file_name", "modified_at", "state", count_members("text").alias("members"))
-        write_batch(checked, f"{run.output}/archives", batch_id)
+        write_batch(inspect_archives(batch), f"{run.output}/archives", batch_id)
 
     return start(landed.writeStream.foreachBatch(sink), f"{run.checkpoint}/archives", available_now)
 

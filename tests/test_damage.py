@@ -10,10 +10,9 @@ import zipfile
 import pytest
 
 from rosterflow.operators import catalog
-from rosterflow.operators.batches import decode_results
 from rosterflow.plans import audiences, members
 from rosterflow.sources import files
-from rosterflow.sources.archives import scan_batch_archives
+from rosterflow.sources.archives import array_items, read_members, scan_batch_archives
 
 
 def _archives() -> tuple[bytes, bytes]:
@@ -40,11 +39,37 @@ def test_half_an_archive_fails(spark):
             scan_batch_archives(half).collect()
 
 
+def _zipped(text: str) -> bytearray:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("data.json", text)
+    return bytearray(out.getvalue())
+
+
 def test_long_response_keeps_its_members(spark):
-    member = {"id": "1", "email_address": "a@example.com", "status": "subscribed", "merge_fields": {"MODEL": "x" * 1000}}
+    member = {"id": "1", "email_address": "a@example.com", "status": "subscribed", "merge_fields": {"MODEL": "x" * 1000, "YEAR": 2015.0}}
     text = json.dumps([{"status_code": 200, "operation_id": "1", "response": json.dumps({"members": [member] * 21_000})}])
-    entries = spark.createDataFrame([("a", text)], "file_name string, text string")
-    assert decode_results(entries, ["file_name"]).count() == 21_000
+    found = read_members(spark.createDataFrame([("a", _zipped(text))], "file_name string, content binary"))
+    assert found.count() == 21_000
+    assert found.select("YEAR", "CITY", "result_index").distinct().collect() == [("2015.0", None, 0)]
+
+
+@pytest.mark.parametrize("text", ['{"members": []}', '[{"response": "{\\"members\\": ["}]', '[{"response": null}', "", "[1, 2,]", "[] x"])
+def test_data_that_is_no_list_of_results_fails(spark, text):
+    archives = spark.createDataFrame([("a", _zipped(text))], "file_name string, content binary")
+    with pytest.raises(Exception, match="archive a is damaged"):
+        read_members(archives).collect()
+
+
+def test_array_items_do_not_depend_on_where_reads_end():
+    class Dripping(io.StringIO):
+        def read(self, size=-1):
+            return super().read(step)
+
+    for value in ([], [1], [12, {"a": [1, "]"]}, "x,y", None, [[]], -5], ["é" * 50, ""]):
+        want = json.loads(json.dumps(value), parse_int=str)
+        for step in (1, 2, 7, 1000):
+            assert list(array_items(Dripping(json.dumps(value, indent=1)))) == want
 
 
 def test_unknown_names_write_nothing(spark, sf001, tmp_path):

@@ -9,7 +9,9 @@ import json
 import tarfile
 import zipfile
 
-from rosterflow.streaming.batches import decode_finished_export_batches
+from pyspark.sql import functions as F
+
+from rosterflow.streaming.batches import archives_named, decode_finished_export_batches
 from rosterflow.streaming.common import StreamRun
 from rosterflow.streaming.exports import verify_batch_exports
 
@@ -80,3 +82,29 @@ def test_members_of_late_archives_are_decoded(spark, tmp_path):
     assert decoded() == {"0002": 4}
     land(spark, tmp_path, [], [("0001.zip", packed(3, "zip"))])
     assert decoded() == decoded() == {"0001": 3, "0002": 4}
+
+
+def test_a_damaged_archive_is_set_aside_until_it_lands_whole(spark, tmp_path):
+    run = StreamRun(f"{tmp_path}/checkpoint", f"{tmp_path}/out")
+
+    def decoded():
+        archives = spark.read.parquet(f"{tmp_path}/archives")
+        newest = archives.groupBy("file_name").agg(F.max_by("content", "modified_at").alias("content"), F.max("modified_at").alias("modified_at"))
+        rows = decode_finished_export_batches(spark, f"{tmp_path}/snapshots", newest, run).groupBy("batch_id").count()
+        return {r["batch_id"]: r["count"] for r in rows.collect()}
+
+    land(spark, tmp_path, [("0001", "export", "finished", 1, "zip", 1), ("0002", "export", "finished", 2, "zip", 1)],
+         [("0001.zip", packed(3, "zip")[:-30]), ("0002.zip", packed(4, "zip"))])
+    assert decoded() == decoded() == {"0002": 4}
+    assert [r["batch_id"] for r in spark.read.parquet(f"{run.output}/damaged_archives").select("batch_id").distinct().collect()] == ["0001"]
+    spark.createDataFrame([("0001.zip", bytearray(packed(3, "zip")), NOW + dt.timedelta(days=1))],
+                          "file_name string, content binary, modified_at timestamp").write.mode("append").parquet(f"{tmp_path}/archives")
+    assert decoded() == {"0001": 3, "0002": 4}
+
+
+def test_only_the_archives_of_a_batch_are_scanned(spark, tmp_path):
+    land(spark, tmp_path, [], [("0001.zip", packed(3, "zip")), ("0002.zip", packed(4, "zip"))])
+    wanted = archives_named(spark.read.parquet(f"{tmp_path}/archives"), spark.createDataFrame([("0002.zip",)], "file_name string"))
+    plan = wanted._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(file_name,0002.zip)" in plan or "In(file_name" in plan
+    assert [r["file_name"] for r in wanted.collect()] == ["0002.zip"]

@@ -199,11 +199,9 @@ def test_tar_and_zip_give_the_same_members(spark):
     df = spark.createDataFrame(rows, "file_name string, content binary")
     entries = archives.scan_batch_archives(df)
     assert entries.count() == 4
-    picked = {r["file_name"]: r["entry_name"] for r in archives.pick_data_entry(entries).collect()}
+    picked = {r["file_name"]: r["entry_name"] for r in archives.pick_data_entry(df).collect()}
     assert picked == {"b1-response.tar.gz": "a/data.json", "b1-response.zip": "data.json"}
-    from rosterflow.operators.batches import decode_results
-
-    members = decode_results(archives.pick_data_entry(entries), ["file_name"]).collect()
+    members = archives.read_members(df).collect()
     assert len(members) == 2
     assert {(m["email_address"], m["YEAR"], m["CITY"]) for m in members} == {("a@example.com", "2015", None)}
 

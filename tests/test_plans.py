@@ -51,7 +51,7 @@ def test_only_archive_decoding_runs_python(spark):
     for df in jvm_only:
         text = plan_text(df)
         assert not [op for op in python_operators if op in text]
-    assert "MapInPandas" in plan_text(batches.scan_batch_archives(spark, where))
+    assert "MapInArrow" in plan_text(batches.scan_batch_archives(spark, where))
 
 
 def test_latest_member_pick_is_an_aggregate_not_a_window(spark):

@@ -25,21 +25,23 @@ STREAMS = {
 @pytest.mark.parametrize("folder", ("sf0.01", "odd"))
 @pytest.mark.parametrize("name", sorted(STREAMS))
 def test_stream_matches_expected_sql(spark, name, folder):
-    if (name, folder) == ("stream_batch_throughput", "odd"):
-        pytest.skip("odd data holds a batch finished twice with different values; counted once below")
     where = data_dir(folder)
     got = rows_of_spark(STREAMS[name](spark, where))
     want = rows_of_sql(duck(where), sql.load(name))
     assert_same_rows(got, want, f"{name} on {folder}")
 
 
-def test_throughput_counts_each_batch_once_on_odd_data(spark):
-    where = data_dir("odd")
-    got = streams.stream_batch_throughput(spark, where).agg(F.sum("n_batches").alias("n")).first()["n"]
-    want = duck(where).execute(
-        "SELECT count(DISTINCT batch_id) FROM batch_snapshots WHERE status = 'finished'"
-    ).fetchone()[0]
-    assert got == want
+def test_throughput_takes_the_first_finished_snapshot(spark, tmp_path):
+    """Every batch finishes twice with other values, in files that one trigger reads together."""
+    snapshots = spark.read.parquet(table_path(data_dir("sf0.01"), "batch_snapshots"))
+    again = snapshots.where("status = 'finished'").selectExpr(
+        "* except (completed_at, received_at, operation)", "completed_at + interval 3 hours as completed_at",
+        "received_at + interval 1 hour as received_at", "'delete' as operation")
+    # The later snapshots lie in the file that is read first.
+    for rows in (again.select(snapshots.columns), snapshots):
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "landed"))
+    got = batch_streams.stream_batch_throughput(spark, str(tmp_path / "landed"))
+    assert_same_rows(rows_of_spark(got), rows_of_sql(duck(data_dir("sf0.01")), sql.load("stream_batch_throughput")), "finished twice")
 
 
 def split_table(spark, source: str, order_col: str, parts: int) -> str:
