@@ -116,7 +116,7 @@ def page_slice(rows: DataFrame, segment_id: int, offset: int, count: int,
 
 
 def latest_pages(pages: DataFrame) -> DataFrame:
-    """Each (segment_id, page_no) once, as its copy with the latest ``landed_at``.
+    """Each (segment_id, page_no) once, as its copy with the latest ``landed_at``, for narrow ``pages``.
 
     Also returns ``copies``: how many times the page landed. A partial aggregate, so a
     page landed many times never gathers in one task.
@@ -128,6 +128,24 @@ def latest_pages(pages: DataFrame) -> DataFrame:
     ).select("segment_id", "page_no", "_p.*", "copies")
 
 
+def drop_superseded(pages: DataFrame) -> DataFrame:
+    """``pages`` without the copies that a later landing of the same page replaced.
+
+    The keys alone tell which copies those are, and few pages land again, so the members of
+    the others go from the scan to their reader without an aggregate or a shuffle. Only pages
+    that landed twice at the same instant are made single by comparing whole rows.
+    """
+    key = ["segment_id", "page_no"]
+    landings = pages.groupBy(*key, "landed_at").agg(F.count(F.lit(1)).alias("alike"))
+    again = landings.groupBy(*key).agg(F.count(F.lit(1)).alias("times"), F.max(F.struct("landed_at", "alike")).alias("last"))
+    again = materialize_small(again.where("times > 1 or last.alike > 1").select(*key, F.col("last.landed_at").alias("last"), "last.alike"))
+    latest = pages.join(again, key, "left").where("last is null or landed_at = last").drop("last")
+    if again.where("alike > 1").isEmpty():
+        return latest.drop("alike")
+    tied = F.coalesce(F.col("alike") > 1, F.lit(False))
+    return latest.where(~tied).unionByName(latest.where(tied).dropDuplicates(key)).drop("alike")
+
+
 def kept_count(n: Column, offset: Column, size: Column) -> Column:
     """Members of a page at index i kept while offset + i < n."""
     return F.greatest(F.lit(0), F.least(size, n - offset)).cast("bigint")
@@ -136,7 +154,7 @@ def kept_count(n: Column, offset: Column, size: Column) -> Column:
 def trimmed_members(pages: DataFrame, segments: DataFrame) -> DataFrame:
     """Members of the latest copy of each page with their position, trimmed to member_count."""
     counts = bounded_broadcast(segments.select("segment_id", "member_count"))
-    latest = latest_pages(pages).join(counts, "segment_id")
+    latest = drop_superseded(pages).join(counts, "segment_id")
     exploded = latest.select(
         "segment_id", "page_no", "page_offset", "landed_at", "member_count",
         F.posexplode("members").alias("_i", "_m"),
@@ -185,10 +203,18 @@ def page_summary(pages: DataFrame, segments: DataFrame) -> DataFrame:
     Only the member count of each page is carried into the latest-copy aggregate, never the
     member arrays themselves.
     """
+    return summary_of_copies(page_copies(pages), segments)
+
+
+def page_copies(pages: DataFrame) -> DataFrame:
+    """Landed page copies with their number of members in place of the members."""
+    return pages.select("segment_id", "page_no", "landed_at", "page_offset", "page_count", F.size("members").alias("n_members"))
+
+
+def summary_of_copies(copies: DataFrame, segments: DataFrame) -> DataFrame:
+    """``page_summary`` from the rows of ``page_copies``."""
     counts = bounded_broadcast(segments.select("segment_id", "member_count"))
-    slim = pages.select("segment_id", "page_no", "landed_at", "page_offset", "page_count",
-                        F.size("members").alias("n_members"))
-    latest = latest_pages(slim).join(counts, "segment_id")
+    latest = latest_pages(copies).join(counts, "segment_id")
     return latest.select(
         "segment_id", "page_no", "page_offset", "page_count", "landed_at", "member_count", "copies",
         kept_count(F.col("member_count"), F.col("page_offset"), F.col("n_members")).alias("kept"),
@@ -264,6 +290,19 @@ def refetch_from_progress(progress: DataFrame, segments: DataFrame) -> DataFrame
     )
 
 
+def requests_to_finish(pages: DataFrame, segments: DataFrame) -> DataFrame:
+    """GET requests that complete the exports of ``segments``.
+
+    Missing and short pages as in ``refetch_missing_pages``, and every page of the non-empty
+    segments of which no page has landed.
+    """
+    waiting = segments.join(pages.select("segment_id").distinct(), "segment_id", "left_anti")
+    untouched = export_request_ops(waiting).select(
+        "segment_id", (F.expr("offset div count") + 1).alias("page_no"), "method", "path", "count", "offset", F.lit("missing").alias("reason"))
+    landed = pages.join(bounded_broadcast(segments.select("segment_id")), "segment_id", "left_semi")
+    return refetch_missing_pages(landed, segments).unionByName(untouched)
+
+
 def complete_segments(pages: DataFrame, segments: DataFrame) -> DataFrame:
     """Segments whose latest page copies all arrived at their offsets with every expected member.
 

@@ -11,7 +11,7 @@ from rosterflow.operators.catalog import validate_manifest
 from rosterflow.operators.common import bounded_broadcast, materialize_small, stage_table
 from rosterflow.operators.dedup import dedup_segments_by_size
 from rosterflow.operators.operations import batch_ids, load_operations, nest_members
-from rosterflow.operators.paging import export_segments_from_pages, refetch_missing_pages
+from rosterflow.operators.paging import export_segments_from_pages, requests_to_finish
 from rosterflow.plans.audiences import DEFAULT_ID_SEED, write_new_audiences
 from rosterflow.plans.dedup import write_partitioned
 from rosterflow.schemas import DEFAULT_TEMPLATE_NAME, MEMBER_COLUMNS
@@ -47,7 +47,7 @@ def run_migration(spark: SparkSession, data_dir: str, out_dir: str, run_id: str,
     """Run the migration step by step; each step reads what the one before it wrote.
 
     Writes ``checks`` (every manifest row as ok, unknown_id or name_mismatch), ``redo`` (page
-    requests that incomplete segments still need), ``exported`` and ``kept`` (rows by segment,
+    requests that incomplete segments still need, also those that never landed), ``exported`` and ``kept`` (rows by segment,
     before and after deduplication), ``audiences``, ``merge_fields`` and ``registry`` (the
     created audiences), and ``operations`` (create-member requests, one batch per audience).
     """
@@ -57,8 +57,8 @@ def run_migration(spark: SparkSession, data_dir: str, out_dir: str, run_id: str,
     validate_manifest(t.manifest, t.segments).write.mode("overwrite").parquet(paths["checks"])
     listings = valid_listings(t.manifest, spark.read.parquet(paths["checks"]))
     ids = listings.select(parse_long("segment_id").alias("segment_id")).distinct()
-    refetch_missing_pages(t.member_pages.join(ids, "segment_id", "left_semi"), t.segments).write.mode(
-        "overwrite").parquet(paths["redo"])
+    listed = t.segments.join(ids, "segment_id", "left_semi")
+    requests_to_finish(t.member_pages, listed).write.mode("overwrite").parquet(paths["redo"])
 
     member_schema = ", ".join(f"{c} string" for c in MEMBER_COLUMNS)
     write_partitioned(export_listed(listings, t.member_pages, t.segments), paths["exported"], "segment_id")

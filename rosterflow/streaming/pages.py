@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.operators.common import bounded_broadcast
-from rosterflow.operators.paging import completeness_from_summary, kept_count, member_columns
+from rosterflow.operators.paging import completeness_from_summary, member_columns, page_copies, summary_of_copies
 from rosterflow.streaming.common import StreamRun, file_stream, run_until_caught_up, start, write_batch
 
 # Batch number of a compacted log, below that of any micro-batch.
@@ -93,30 +93,32 @@ def ingest_pages_stream(spark: SparkSession, pages_path: str, segments: DataFram
 
 def track_export_progress(spark: SparkSession, pages_path: str, segments: DataFrame, run: StreamRun,
                           max_files: int | None = None, available_now: bool = True):
-    """Keep per-page state in the stream's state store and rewrite the progress table each trigger.
+    """Log landed page copies, and with each trigger the new progress of the segments it touched.
 
-    State holds one row per landed page: its latest copy (offset, size, member count) and
-    the set of times it landed. The per-segment progress is recomputed from that state, so
-    a page landed again replaces its copy and is counted as re-landed once.
+    The log of copies, without their members, is the state. A trigger writes only folders of
+    its own number, so a stop at any moment leaves the progress of the trigger before readable,
+    and a replay replaces its own rows.
     """
     schema = spark.read.parquet(pages_path).schema
     stream = file_stream(spark, pages_path, schema, max_files)
-    per_page = stream.groupBy("segment_id", "page_no").agg(
-        F.max_by(F.struct("page_offset", "page_count", F.size("members").alias("n_members")), "landed_at").alias("_p"),
-        F.collect_set("landed_at").alias("_landings"),
-    )
-    counts = bounded_broadcast(segments.select("segment_id", "member_count"))
 
-    def sink(state: DataFrame, batch_id: int) -> None:
-        summary = state.join(counts, "segment_id").select(
-            "segment_id", "page_no", "_p.page_offset", "_p.page_count", "member_count",
-            F.size("_landings").alias("copies"),
-            kept_count(F.col("member_count"), F.col("_p.page_offset"), F.col("_p.n_members")).alias("kept"),
-        )
-        completeness_from_summary(summary).write.mode("overwrite").parquet(f"{run.output}/progress")
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        log = f"{run.output}/landings"
+        write_batch(page_copies(batch), log, batch_id)
+        touched = spark.read.parquet(f"{log}/batch={batch_id}").select("segment_id").distinct()
+        # A replayed trigger must not see what later ones logged.
+        copies = spark.read.parquet(log).where(F.col("batch") <= batch_id).drop("batch")
+        summary = summary_of_copies(copies.join(bounded_broadcast(touched), "segment_id", "left_semi"), segments)
+        write_batch(completeness_from_summary(summary), f"{run.output}/progress", batch_id)
+
+    return start(stream.writeStream.foreachBatch(sink), run.checkpoint, available_now)
+
 
-    writer = per_page.writeStream.outputMode("complete").foreachBatch(sink)
-    return start(writer, run.checkpoint, available_now)
+def progress_table(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """The newest progress of every segment of which a page landed."""
+    log = spark.read.parquet(f"{run.output}/progress")
+    latest = log.groupBy("segment_id").agg(F.max("batch").alias("batch"))
+    return log.join(latest, ["segment_id", "batch"], "left_semi").drop("batch")
 
 
 def stream_export_progress(spark: SparkSession, pages_path: str, segments: DataFrame, run: StreamRun | None = None,
@@ -124,4 +126,4 @@ def stream_export_progress(spark: SparkSession, pages_path: str, segments: DataF
     """Run the progress tracker until caught up and return the progress table."""
     run = run or StreamRun.fresh(spark, "export-progress")
     run_until_caught_up(track_export_progress(spark, pages_path, segments, run, max_files))
-    return spark.read.parquet(f"{run.output}/progress")
+    return progress_table(spark, run)

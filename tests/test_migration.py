@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from rosterflow.operators.paging import export_request_ops, refetch_missing_pages, requests_to_finish
 from rosterflow.plans import migration, sql
 from tests.conftest import assert_same_rows, duck, rows_of_spark, rows_of_sql
 
@@ -37,3 +38,14 @@ def test_job_loads_the_same_members(spark, sf001, tmp_path):
     fields = spark.read.parquet(paths["merge_fields"]).select("list_id").distinct().count()
     assert created == fields >= requests.select("batch_id").distinct().count() > 0
     assert {r[0] for r in spark.read.parquet(paths["checks"]).select("check").distinct().collect()} >= {"ok"}
+
+
+def test_segments_that_never_landed_are_requested(spark, sf001):
+    pages, segments = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("member_pages", "segments"))
+    gone = pages.groupBy("segment_id").count().orderBy("segment_id").first()["segment_id"]
+    listed = segments.join(pages.select("segment_id").distinct(), "segment_id", "left_semi")
+    redo = requests_to_finish(pages.where(f"segment_id != {gone}"), listed)
+    want = export_request_ops(listed.where(f"segment_id = {gone}")).select("path", "count", "offset")
+    assert want.count() and rows_of_spark(redo.where(f"segment_id = {gone}").select("path", "count", "offset")) == rows_of_spark(want)
+    others = redo.where(f"segment_id != {gone}")
+    assert rows_of_spark(others) == rows_of_spark(refetch_missing_pages(pages.where(f"segment_id != {gone}"), listed))

@@ -83,3 +83,9 @@ def test_dedup_shuffles_as_often_for_thirty_segments_as_for_three(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     assert few == many and few > 0
+
+
+def test_members_of_pages_stay_out_of_aggregates(spark, sf001):
+    plan = plan_text(paging.scan_member_pages(spark, sf001))
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "members" in line]
+    assert "hashpartitioning" not in plan

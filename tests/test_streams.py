@@ -12,7 +12,7 @@ from rosterflow.plans import sql, streams
 from rosterflow.sources.tables import Tables, table_path
 from rosterflow.streaming import batches as batch_streams
 from rosterflow.streaming import pages as page_streams
-from rosterflow.streaming.common import StreamRun
+from rosterflow.streaming.common import StreamRun, write_batch
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
 STREAMS = {
@@ -106,7 +106,7 @@ def test_progress_survives_a_restart(spark):
     first = page_streams.track_export_progress(spark, landing, t.segments, run, max_files=1, available_now=False)
     _stop_after(first, 1)
     page_streams.run_until_caught_up(page_streams.track_export_progress(spark, landing, t.segments, run, max_files=1))
-    got = rows_of_spark(spark.read.parquet(f"{run.output}/progress"))
+    got = rows_of_spark(page_streams.progress_table(spark, run))
     want = rows_of_sql(duck(where), sql.load("stream_export_progress"))
     assert_same_rows(got, want, "progress after restart")
 
@@ -143,3 +143,27 @@ def test_finished_exports_are_decoded_once(spark):
     assert decoded <= {r["batch_id"] for r in finished.select("batch_id").distinct().collect()}
     missing = spark.read.parquet(f"{run.output}/missing_archives")
     assert not decoded & {r["batch_id"] for r in missing.select("batch_id").collect()}
+
+
+def test_progress_stays_readable_when_a_write_stops(spark, monkeypatch):
+    where = data_dir("sf0.01")
+    t = Tables(spark, where)
+    landing = split_table(spark, table_path(where, "member_pages"), "landed_at", 2)
+    run = StreamRun.fresh(spark, "test-stopped")
+    written = []
+
+    def stop_at_second(rows, path, batch_id, fmt="parquet"):
+        if path.endswith("progress"):
+            if written:
+                raise OSError("stopped before writing")
+            written.append(batch_id)
+        write_batch(rows, path, batch_id, fmt)
+
+    monkeypatch.setattr(page_streams, "write_batch", stop_at_second)
+    with pytest.raises(Exception, match="stopped before writing"):
+        page_streams.run_until_caught_up(page_streams.track_export_progress(spark, landing, t.segments, run, max_files=1))
+    assert page_streams.progress_table(spark, run).count() > 0
+    monkeypatch.undo()
+    page_streams.run_until_caught_up(page_streams.track_export_progress(spark, landing, t.segments, run, max_files=1))
+    want = rows_of_sql(duck(where), sql.load("stream_export_progress"))
+    assert_same_rows(rows_of_spark(page_streams.progress_table(spark, run)), want, "progress after a stopped write")
