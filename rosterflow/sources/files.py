@@ -218,13 +218,31 @@ def sink_segment_csv(df: DataFrame, path: str, partition_col: str = "segment_nam
      .options(**_WRITE_OPTIONS).partitionBy(partition_col).csv(path))
 
 
-def sink_page_csv(df: DataFrame, path: str, columns: Sequence[str],
-                  segment_col: str = "segment_name", page_col: str = "page_no") -> None:
-    """One CSV per (segment, page) in the given column order."""
-    (df.select(segment_col, page_col, *columns).repartition(segment_col, page_col).write.mode("overwrite")
+def sink_page_csv(df: DataFrame, path: str, columns: Sequence[str], segment_col: str = "segment_name",
+                  page_col: str = "page_no", order_col: str | None = None) -> None:
+    """One CSV per (segment, page) in the given column order; other pages under ``path`` stay."""
+    order = [order_col] if order_col else []
+    pages = df.repartition(segment_col, page_col).sortWithinPartitions(segment_col, page_col, *order)
+    (pages.select(segment_col, page_col, *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**_WRITE_OPTIONS).partitionBy(segment_col, page_col).csv(path))
 
 
+def read_page_csv(spark: SparkSession, path: str, columns: Sequence[str], folders: str) -> DataFrame:
+    """The CSVs of ``sink_page_csv`` with ``columns``; ``folders`` has the names and types of their folders."""
+    schema = ", ".join(f"{c} string" for c in columns)
+    return spark.read.options(**_READ_OPTIONS).option("multiLine", "true").schema(f"{schema}, {folders}").csv(path)
+
+
+def sink_ordered_csv(df: DataFrame, path: str, columns: Sequence[str], folders: Sequence[str], order: Sequence[str]) -> None:
+    """One CSV folder per value of ``folders``, its files and rows in ``order``; other folders stay.
+
+    Rows are dealt by range, so a large folder is written by several tasks.
+    """
+    ordered = df.repartitionByRange(*folders, *order).sortWithinPartitions(*folders, *order)
+    (ordered.select(*folders, *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**_WRITE_OPTIONS).partitionBy(*folders).csv(path))
+
+
 def sink_member_json(df: DataFrame, path: str, partition_col: str | None = None) -> None:
     """Nested members as JSON Lines, optionally one folder per audience."""
     writer = df.write.mode("overwrite")
