@@ -11,6 +11,7 @@ small for ordinary identifiers and about its full length for key material.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -41,10 +42,11 @@ _EDGE = "(?<=[a-z])(?=[A-Z])|(?=[A-Z][a-z])"
 # The rest of the name belongs to the word, so that the context begins with the value.
 _SENSITIVE_WORD = (
     rf"(?:(?<![A-Za-z])|{_EDGE})(?i:{'|'.join(SENSITIVE_WORDS)})[sS]?(?:(?![A-Za-z])|{_EDGE})"
-    r"(?:[A-Z][A-Za-z0-9]*)?(?:[_-](?:[A-Za-z]+[0-9]{0,2}|[0-9]{1,4})(?![A-Za-z0-9]))*")
+    r"(?:[A-Z][A-Za-z0-9]*)?(?:[_-](?:[A-Za-z]+[0-9]{0,2}|[0-9]{1,4})(?![A-Za-z0-9]))*+")
 _SENSITIVE = re.compile(_SENSITIVE_WORD, re.ASCII)
 _PEM = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----")
 _STRING = re.compile(r"[A-Za-z0-9+/][A-Za-z0-9+/_-]*={0,2}")
+_HEXADECIMAL = re.compile("[0-9A-F-]*|[0-9a-f-]*")
 _MIXED = re.compile(r"(?=[^0-9]*[0-9])[^A-Za-z]*[A-Za-z]")
 _WORD = re.compile(r"[A-Z]?[a-z]{2,}|[A-Z]{3,}")
 _CONSONANTS = re.compile(r"[^aeiouy]{4}", re.IGNORECASE)
@@ -53,8 +55,10 @@ MIN_LENGTH = 16
 # Identifiers in the dictionary, and characters of surrounding text on each side.
 DICTIONARY_WORDS = 2000
 SURROUNDINGS = 1000
-# Marginal compressed bytes per character from which a string counts as random.
-NOVELTY = 0.7
+# Marginal compressed bytes per character from which a name counts as random, and the share of
+# what random characters of its own alphabet cost from which any other string does.
+NAME_NOVELTY = 0.7
+NOVELTY = 0.88
 
 
 def identifier_dictionary(docs: DataFrame, words: int = DICTIONARY_WORDS) -> bytes:
@@ -99,6 +103,24 @@ def novelty(text: str, start: int, end: int, dictionary: bytes) -> float:
     return (len(compressor.compress(around + string.encode("utf-8"))) - alone) / (end - start)
 
 
+def symbols(string: str) -> int:
+    """Size of the alphabet that ``string`` seems to be drawn from."""
+    if _HEXADECIMAL.fullmatch(string):
+        return 16
+    return sum(size for size, kind in ((10, "[0-9]"), (26, "[a-z]"), (26, "[A-Z]")) if re.search(kind, string))
+
+
+def is_random(text: str, start: int, end: int, dictionary: bytes) -> bool:
+    """Whether ``text[start:end]`` is about as long compressed as random characters are.
+
+    Neighbours of the same alphabet, as in a list of keys, teach the compressor its symbols but
+    not their order, so the limit depends on how many symbols there are.
+    """
+    string = text[start:end]
+    limit = NAME_NOVELTY if _is_name(string) else NOVELTY * math.log2(symbols(string)) / 8
+    return novelty(text, start, end, dictionary) >= limit
+
+
 def _is_long(string: str) -> bool:
     return len(string) >= MIN_LENGTH and _MIXED.match(string) is not None
 
@@ -158,7 +180,7 @@ def find_secrets(text: str | None, dictionary: bytes = b"") -> list[tuple[int, i
         for start, _, end in spans:
             known[start:end] = b"\1" * (end - start)
         spans += [(start, 3, end) for start, end in candidates(text)
-                  if known.find(1, start, end) < 0 and novelty(text, start, end, dictionary) >= NOVELTY]
+                  if known.find(1, start, end) < 0 and is_random(text, start, end, dictionary)]
     return sorted(spans)
 
 

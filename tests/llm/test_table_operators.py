@@ -33,6 +33,22 @@ def _check_shards(rows, shards):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_shards_of_ten_billion_rows(spark):
+    total, shards = 10_000_000_003, 40
+    starts = [-(-s * total // shards) for s in range(shards)]
+    ranks = [(r,) for start in starts for r in (start, start + 1)] + [(total - 1,)]
+    shard, slot = hilbert.shard_and_slot(total, shards)
+    rows = spark.createDataFrame(ranks, "_rank long").select("_rank", shard.alias("shard"), slot.alias("slot")).collect()
+    assert [(r["shard"], r["slot"]) for r in rows[:-1]] == [(s, k) for s in range(shards) for k in (0, 1)]
+    assert (rows[-1]["shard"], rows[-1]["slot"]) == (39, total - 1 - starts[39])
+
+
+def test_an_odd_value_leaves_shards_narrow(spark):
+    rows = [(i, "word", "en", f"https://site{i % 16:02}.org") for i in range(4000)] + [(4000, "word", "en", "arxiv")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    assert hilbert.shard_documents(docs).where("source = 'https://site07.org'").select("shard").distinct().count() <= 4
+
+
 def test_shards_are_even_and_narrow(spark, odd_documents, no_documents, tmp_path):
     rows = [(i, prose(i, 5 + i % 90), f"l{i % 4}", f"http://s{i % 16}") for i in range(2000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
