@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.functions.payloads import merge_fields_json
-from rosterflow.functions.text import remove_space
+from rosterflow.functions.text import remove_space, trim_space
 from rosterflow.operators.audiences import route_members
 from rosterflow.operators.common import bounded_broadcast, materialize_small, stage_table
 from rosterflow.operators.dedup import keep_best_priority, with_normalized_year
@@ -88,6 +88,17 @@ def dedup_csv_files(files: DataFrame, priorities: DataFrame, columns: Sequence[s
     return kept.select("segment_name", "priority", *columns)
 
 
+def merge_listed_files(lines: DataFrame, files: DataFrame, columns: Sequence[str] = MEMBER_COLUMNS) -> DataFrame:
+    """Rows of the files that a list names, one set for each line (pos, line) naming the file.
+
+    Lines are stripped of surrounding white space and then equal a file name exactly. A line
+    without a file gives no rows. A file named twice is read once and its rows are repeated.
+    """
+    named = bounded_broadcast(lines.select("pos", trim_space("line").alias("file_name")))
+    listed = files.join(named.select("file_name").distinct(), "file_name", "left_semi")
+    return read_rows(listed, columns).join(named, "file_name").select("pos", "file_name", *columns)
+
+
 def _upload_text(column: str) -> Column:
     """A value as the upload reads it from CSV: blank is "", and spaces after a delimiter are
     skipped unless the value stands in quotes."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rosterflow.operators.common import bounded_broadcast
@@ -54,3 +54,29 @@ def segment_catalog(parsed: DataFrame) -> DataFrame:
     owners = latest_items(parsed, "lists").select(F.col("id").alias("list_id"), F.col("name").alias("list_name"))
     return latest_items(parsed, "segments").join(bounded_broadcast(owners), "list_id", "left").select(
         F.col("id").alias("segment_id"), "list_id", "list_name", "name", "member_count", "fetched_at")
+
+
+def segment_states(parsed: DataFrame) -> DataFrame:
+    """What each listing says of a segment: its state at the time that the listing was fetched.
+
+    Of several items for one segment and time, that of the greatest response id counts, then
+    the last one in the array.
+    """
+    items = parsed.select("fetched_at", "response_id", F.posexplode("segments").alias("_at", "_item")).where("_item.id is not null")
+    states = items.groupBy(F.col("_item.id").alias("segment_id"), "fetched_at").agg(
+        F.max(F.struct("response_id", "_at", F.struct("_item.list_id", "_item.name", "_item.member_count").alias("state"))).alias("_l"))
+    return states.select("segment_id", "fetched_at", F.col("_l.response_id").alias("response_id"), F.col("_l._at").alias("place"), "_l.state")
+
+
+def segment_versions(states: DataFrame) -> DataFrame:
+    """The versions of each segment, from rows of ``segment_states``: equal states in a row are one.
+
+    ``valid_to`` is the next version's ``valid_from``, NULL for the last. A segment has one
+    state per fetched listing, so its history is short enough for one task.
+    """
+    latest = states.groupBy("segment_id", "fetched_at").agg(F.max(F.struct("response_id", "place", "state"))["state"].alias("state"))
+    in_time = Window.partitionBy("segment_id").orderBy("fetched_at")
+    # A first state has no row before it, which differs from a row of NULLs.
+    begins = ~F.lag(F.struct("state")).over(in_time).eqNullSafe(F.struct("state"))
+    first = latest.withColumn("begins", begins).where("begins")
+    return first.select("segment_id", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(in_time).alias("valid_to"), "state.*")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rosterflow.functions.ids import email_hash, member_hash
 from rosterflow.functions.payloads import delete_member_path
 from rosterflow.functions.text import email_key
-from rosterflow.operators.common import bounded_broadcast, expand_counts
+from rosterflow.operators.common import bounded_broadcast, expand_counts, materialize_small
 from rosterflow.schemas import MEMBER_COLUMNS, TAGS
 
 SNAPSHOT_COLUMNS = ("list_id", "member_id", "email_address", "status", "last_changed")
@@ -241,3 +241,49 @@ def verify_load(rows: DataFrame, segments: DataFrame, members: DataFrame, tags:
         .when(F.max((F.col("_sent") > 0) & F.col("_current")), F.lit("same"))
         .otherwise(F.lit("changed")).alias("state"),
     ).where("sent_rows > 0")
+
+
+def dedup_audiences(members: DataFrame) -> DataFrame:
+    """Deletions that leave everyone subscribed in one audience, the largest that they are in.
+
+    Audiences rank by their subscribed members before any deletion, ties by ``list_id``. Only
+    current members with status 'subscribed' count. A person's audiences meet in one row, so
+    the members are shuffled once; there are at most as many as audiences.
+    """
+    subscribed = filter_subscribed(members).select("list_id", "member_id")
+    sizes = subscribed.groupBy("list_id").agg(F.count(F.lit(1)).alias("_n"))
+    ranked = subscribed.join(materialize_small(sizes), "list_id")
+    places = ranked.groupBy("member_id").agg(F.array_sort(F.collect_list(F.struct((-F.col("_n")).alias("_less"), "list_id"))).alias("_in"))
+    return places.where(F.size("_in") > 1).select(
+        F.explode(F.expr("slice(_in, 2, size(_in) - 1).list_id")).alias("list_id"), "member_id", F.col("_in")[0]["list_id"].alias("kept_list_id"))
+
+
+def delete_ops(deletions: DataFrame) -> DataFrame:
+    """The permanent-delete request of every (list_id, member_id) in ``deletions``."""
+    return deletions.select("list_id", F.lit("POST").alias("method"), delete_member_path("list_id", "member_id").alias("path"))
+
+
+def exported_id(email: str = "email_address") -> Column:
+    """Member id of an exported row, whose e-mail may be padded or capitalised."""
+    return F.md5(F.encode(email_key(email), "UTF-8"))
+
+
+def lapsed_subscribers(rows: DataFrame, segments: DataFrame, members: DataFrame) -> DataFrame:
+    """Per segment, exported subscribers who have since left the audience they came from.
+
+    Someone has left if the source audience knows them with another current status than
+    'subscribed'; whoever it does not know stays. ``n_rows`` counts their exported rows. Rows
+    are counted per person before they meet the members, so a repeated row costs no more.
+    """
+    owners = bounded_broadcast(segments.select("segment_id", "list_id"))
+    exported = rows.where(F.col("status") == "subscribed").join(owners, "segment_id").groupBy(
+        "segment_id", "list_id", exported_id().alias("member_id")).agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"))
+    left = current_members(members).where(F.col("status") != "subscribed").select("list_id", "member_id", "status", "last_changed")
+    return exported.join(left, ["list_id", "member_id"]).select(
+        "segment_id", "member_id", "list_id", "status", "last_changed", "n_rows")
+
+
+def without_lapsed(rows: DataFrame, lapsed: DataFrame) -> DataFrame:
+    """``rows`` without the subscriber rows of the people in ``lapsed`` (segment_id, member_id)."""
+    keyed = rows.withColumn("member_id", F.when(F.col("status") == "subscribed", exported_id()))
+    return keyed.join(lapsed.select("segment_id", "member_id"), ["segment_id", "member_id"], "left_anti").select(rows.columns)

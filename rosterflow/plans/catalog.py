@@ -87,6 +87,27 @@ def run_catalog_from_listings(spark: SparkSession, data_dir: str, out_dir: str)
     return {name: f"{out}/{name}" for name in tables}
 
 
+def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each segment's audience, name and member count in the landed listings."""
+    return listings.segment_versions(listings.segment_states(listings.parse_listings(Tables(spark, data_dir).service_listings)))
+
+
+def run_segment_history(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Extend the history by the listings that landed since the last run with the same ``out_dir``.
+
+    Writes ``states``, a log of what each listing says, and ``history``. The history comes from
+    the whole log, so a listing that lands late takes its place in time.
+    """
+    out = out_dir.rstrip("/")
+    paths = {"states": f"{out}/states", "history": f"{out}/history"}
+    states = listings.segment_states(listings.parse_listings(Tables(spark, data_dir).service_listings))
+    states.limit(0).write.mode("append").parquet(paths["states"])
+    known = spark.read.parquet(paths["states"]).select("response_id", "fetched_at").distinct()
+    states.join(known, ["response_id", "fetched_at"], "left_anti").select(states.columns).write.mode("append").parquet(paths["states"])
+    listings.segment_versions(spark.read.parquet(paths["states"])).write.mode("overwrite").parquet(paths["history"])
+    return paths
+
+
 def export_candidates(manifest: DataFrame, segments: DataFrame) -> DataFrame:
     """Listed ids (either kind) whose catalog name matches a listing exactly."""
     checked = ops.validate_manifest(manifest, segments).where(F.col("check") == "ok")

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterflow.functions.payloads import members_path
+from rosterflow.functions.text import trim_space
 from rosterflow.operators import csv_dedup as ops
 from rosterflow.operators.common import temporary_tables
 from rosterflow.operators.operations import batch_ids
 from rosterflow.plans.dedup import write_partitioned
 from rosterflow.schemas import MEMBER_COLUMNS, TAGS, WHOLE_STRINGS
-from rosterflow.sources.files import sink_segment_csv
+from rosterflow.sources.csv_table import read_headers
+from rosterflow.sources.files import read_registry, sink_ordered_csv, sink_segment_csv
 from rosterflow.sources.tables import Tables
 
 
@@ -70,3 +72,33 @@ def run_load_csv_files(spark: SparkSession, data_dir: str, kept_path: str, out_d
                              F.to_json(F.struct("email_address", "status", "merge_fields")).alias("body"))
     write_partitioned(batch_ids(requests, run_id), paths["operations"], "batch_id", "json")
     return paths
+
+
+def _manifest_lines(manifest: DataFrame) -> DataFrame:
+    """The CSV file name of every named manifest row, as a list file would hold them."""
+    return manifest.where("segment_name is not null").select("pos", F.concat("segment_name", F.lit(".csv")).alias("line"))
+
+
+def merge_listed_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the landed CSV files that the manifest names, in one table."""
+    t = Tables(spark, data_dir)
+    return ops.merge_listed_files(_manifest_lines(t.manifest), t.member_csv_files)
+
+
+def run_merge_listed_csv(spark: SparkSession, data_dir: str, list_path: str, out_dir: str) -> dict[str, str]:
+    """Concatenate the landed CSV files that the text file ``list_path`` names, one a line.
+
+    Writes ``merged``, one CSV folder in the order of the list with every column that a listed
+    file has, and ``missing``, the names without a file.
+    """
+    files, out = Tables(spark, data_dir).member_csv_files, out_dir.rstrip("/")
+    paths = {"merged": f"{out}/merged", "missing": f"{out}/missing"}
+    lines = read_registry(spark, list_path).select(F.col("line_no").alias("pos"), "line").where(trim_space("line") != "")
+    names = lines.select(trim_space("line").alias("file_name")).distinct()
+    names.join(files.select("file_name"), "file_name", "left_anti").write.mode("overwrite").parquet(paths["missing"])
+    headers = read_headers(files.join(names, "file_name", "left_semi")).select(F.posexplode("columns").alias("place", "column"))
+    columns = [r["column"] for r in headers.groupBy("column").agg(F.min("place").alias("place")).orderBy("place", "column").collect()]
+    if columns:
+        rows = ops.merge_listed_files(lines, files, columns).withColumn("place", F.monotonically_increasing_id())
+        sink_ordered_csv(rows, paths["merged"], columns, [], ["pos", "place"])
+    return paths

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from rosterflow.operators import members as ops
 from rosterflow.operators.common import bounded_broadcast, stage_table, temporary_tables
 from rosterflow.operators.catalog import audience_id_by_name, segment_list_id
+from rosterflow.operators.operations import batch_ids
 from rosterflow.operators.operations import create_member_ops as create_ops
 from rosterflow.operators.operations import nest_members as nest
 from rosterflow.plans.catalog import DEFAULT_SEGMENT_ID
+from rosterflow.plans.dedup import write_partitioned
 from rosterflow.schemas import DEFAULT_TEMPLATE_NAME
 from rosterflow.sources.tables import Tables, table_path
 
@@ -176,3 +178,39 @@ def nest_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Segment rows in the nested upload shape."""
     return nest(Tables(spark, data_dir).segment_rows)
 
+
+def dedup_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members to delete so that everyone is subscribed in one audience only."""
+    return ops.dedup_audiences(Tables(spark, data_dir).audience_members)
+
+
+def run_dedup_audiences(spark: SparkSession, data_dir: str, out_dir: str, run_id: str) -> dict[str, str]:
+    """Remove the overlap between audiences.
+
+    Writes ``deletions``, ``operations`` (the permanent-delete requests, one batch per audience)
+    and ``audience_members``, the snapshot without the deleted members.
+    """
+    out = out_dir.rstrip("/")
+    paths = {"deletions": f"{out}/deletions", "operations": f"{out}/operations", "members": table_path(out, "audience_members")}
+    members = Tables(spark, data_dir).audience_members
+    ops.dedup_audiences(members).write.mode("overwrite").parquet(paths["deletions"])
+    deletions = spark.read.parquet(paths["deletions"])
+    write_partitioned(batch_ids(ops.delete_ops(deletions), run_id, "delete"), paths["operations"], "batch_id", "json")
+    gone = deletions.withColumnRenamed("member_id", "_id")
+    ops.delete_members(members, gone, members.columns).write.mode("overwrite").parquet(paths["members"])
+    return paths
+
+
+def screen_lapsed_subscribers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exported subscribers who have since left their source audience."""
+    t = Tables(spark, data_dir)
+    return ops.lapsed_subscribers(t.segment_rows, t.segments, t.audience_members)
+
+
+def run_screen_lapsed(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write ``lapsed`` and ``segment_rows`` without their rows, as input for the dedup."""
+    t = Tables(spark, data_dir)
+    paths = {"lapsed": f"{out_dir.rstrip('/')}/lapsed", "segment_rows": table_path(out_dir, "segment_rows")}
+    screen_lapsed_subscribers(spark, data_dir).write.mode("overwrite").parquet(paths["lapsed"])
+    ops.without_lapsed(t.segment_rows, spark.read.parquet(paths["lapsed"])).write.mode("overwrite").parquet(paths["segment_rows"])
+    return paths

@@ -74,6 +74,9 @@ QUERIES = {
     "archive_name": batches.archive_name,
     "verify_audience_load": members.verify_audience_load,
     "catalog_from_listings": catalog.catalog_from_listings,
+    "segment_history": catalog.segment_history,
+    "dedup_audiences": members.dedup_audiences,
+    "screen_lapsed_subscribers": members.screen_lapsed_subscribers,
 }
 
 FOLDERS = ("sf0.01", "odd")
