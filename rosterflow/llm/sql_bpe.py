@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+from collections.abc import Iterator
 from functools import lru_cache
 
 import duckdb
@@ -22,17 +23,18 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Rounds of one recursive query; a longer word goes on in the next query from where it is,
-# so the rows that the recursion keeps stay few.
-ROUNDS = 24
+# Rounds of one recursive query at most, and the rows that its recursion may keep; a word that
+# needs more rounds goes on in the next query from where it is.
+ROUNDS, RECURSION_ROWS = 24, 3_000_000
 # Words of up to so many bytes contract one pair per round. Longer ones, such as rules of
-# dashes, contract every occurrence of their lowest pair at once.
+# dashes, contract all pairs at once that are the lowest within the reach of a token.
 SHORT_WORD = 48
-# Words per query, and words whose tokens a task remembers between batches.
-WORDS_PER_QUERY = 60_000
-REMEMBERED_WORDS = 900_000
-# Texts that are assembled at once.
-TEXTS_PER_CALL = 2000
+# Bytes of the words in one query, and of the texts that are assembled at once.
+BYTES_PER_QUERY, BYTES_PER_CALL = 250_000, 4 << 20
+# Memory of a query, and per byte of a word that is longer than a query's usual share.
+QUERY_MB, WORD_BYTES_KEPT = 400, 900
+# Bytes of the words whose tokens a task remembers between texts.
+REMEMBERED_BYTES = 5 << 20
 
 # A token's key holds its word in the upper and its place in the lower 32 bits.
 _PAIRS = """
@@ -60,30 +62,31 @@ WITH RECURSIVE rounds(round, key, token) AS (
     SELECT p.round + 1, p.key,
            CASE WHEN p.key & 4294967295 = b.pair & 4294967295 THEN (b.pair >> 32)::INT ELSE p.token END
     FROM pairs p JOIN best b USING (word)
-    WHERE p.key <> b.gone AND p.round < {ROUNDS})
+    WHERE p.key <> b.gone AND p.round < $rounds)
 ) {_LAST}"""
 
-# The same, for all occurrences of the lowest-ranked pair. In a run such as "aaaa" they
-# overlap; from the left, every second one counts.
+# The same for every pair that is the lowest among those within $reach, the bytes of the longest
+# token. No merge further away can touch it first, so the order between such pairs is free. In
+# a run such as "aaaa" pairs overlap; from the left, every second one counts.
 CONTRACT_LONG = f"""
 WITH RECURSIVE rounds(round, key, token) AS (
     SELECT 0, key, token FROM tokens
   UNION ALL
-    (WITH pairs AS (SELECT *, row_number() OVER (ORDER BY key) AS place FROM ({_PAIRS})), best AS (
-        SELECT word, min(merged) AS merged FROM pairs GROUP BY word HAVING min(merged) IS NOT NULL
-    ), hits AS (
-        SELECT word, place, merged, place - row_number() OVER (PARTITION BY word ORDER BY place) AS run
-        FROM pairs SEMI JOIN best USING (word, merged)
+    (WITH pairs AS (SELECT *, row_number() OVER (ORDER BY key) AS place FROM ({_PAIRS})), near AS (
+        SELECT place, word, merged, place - row_number() OVER (PARTITION BY word, merged ORDER BY place) AS run,
+               merged = min(merged) OVER (PARTITION BY word ORDER BY place ROWS BETWEEN $reach PRECEDING AND $reach FOLLOWING) AS lowest
+        FROM pairs
     ), chosen AS (
-        SELECT place, merged FROM hits
-        QUALIFY row_number() OVER (PARTITION BY word, run ORDER BY place) % 2 = 1
+        SELECT place, merged FROM near WHERE merged IS NOT NULL
+        WINDOW along AS (PARTITION BY word, merged, run ORDER BY place)
+        QUALIFY lowest AND first_value(lowest) OVER along AND row_number() OVER along % 2 = 1
     )
     SELECT p.round + 1, p.key, coalesce(c.merged, p.token)
     FROM pairs p
-    SEMI JOIN best b ON b.word = p.word
+    SEMI JOIN (SELECT word FROM pairs WHERE merged IS NOT NULL) b ON b.word = p.word
     LEFT JOIN chosen c ON c.place = p.place
     ANTI JOIN chosen gone ON gone.place = p.place - 1
-    WHERE p.round < {ROUNDS})
+    WHERE p.round < $rounds)
 ) {_LAST}"""
 
 # Words from their tokens: the bytes that they decode to.
@@ -101,14 +104,28 @@ def parse_ranks(content: bytes) -> dict[bytes, int]:
 _DIGESTS = pa.struct({"n_tokens": pa.int64(), "ids_sha256": pa.string(), "decoded_sha256": pa.string()})
 
 
+def slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in parts of about BYTES_PER_CALL, a longer text by itself."""
+    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        before = ends[at - 1] if at else 0
+        end = max(at + 1, int(np.searchsorted(ends, before + BYTES_PER_CALL, "right")))
+        yield texts[at:end]
+        at = end
+
+
 class WordEncoder:
     """Encodes texts by the rank file ``content`` and remembers the tokens of words."""
 
     def __init__(self, content: bytes):
         self.ranks = parse_ranks(content)
+        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.reach = max(map(len, self.ranks))
         self.byte_ranks = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         self.words: dict[str, tuple[bytes, bytes]] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "temp_directory": ""})
+        self.remembered = 0
+        self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         rules = np.array([(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
                           for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks], np.int32)
         first, second, merged = rules.reshape(-1, 3).T
@@ -125,16 +142,22 @@ class WordEncoder:
         """Tokens, as packed integers, and decoded bytes of each of ``words``, none of them empty."""
         lengths = np.array([len(w) for w in words])
         starts = lengths.cumsum() - lengths
+        # Only a single word can be longer than a query's usual share.
+        self.db.execute(f"SET memory_limit = '{max(QUERY_MB, int(lengths.sum()) * WORD_BYTES_KEPT >> 20)}MB'")
         self._table("tokens", key=np.repeat((np.arange(len(words)) << 32) - starts, lengths) + np.arange(lengths.sum()),
                     token=self.byte_ranks[np.frombuffer(b"".join(words), np.uint8)])
         self.db.execute("CREATE OR REPLACE TABLE done (key BIGINT, token INT)")
-        while self.db.execute("SELECT count(*) FROM tokens").fetchone()[0]:
-            self.db.execute(f"CREATE OR REPLACE TABLE reached AS {query}")
-            self.db.execute(f"INSERT INTO done SELECT key, token FROM reached WHERE round < {ROUNDS}")
-            self.db.execute(f"CREATE OR REPLACE TABLE tokens AS SELECT key, token FROM reached WHERE round = {ROUNDS}")
+        while left := self.db.execute("SELECT count(*) FROM tokens").fetchone()[0]:
+            rounds = max(2, min(ROUNDS, RECURSION_ROWS // left))
+            bounded = query.replace("$rounds", str(rounds)).replace("$reach", str(self.reach))
+            self.db.execute(f"CREATE OR REPLACE TABLE reached AS {bounded}")
+            self.db.execute(f"INSERT INTO done SELECT key, token FROM reached WHERE round < {rounds}")
+            self.db.execute(f"CREATE OR REPLACE TABLE tokens AS SELECT key, token FROM reached WHERE round = {rounds}")
         done = self.db.execute("SELECT key, token FROM done ORDER BY key").fetchnumpy()
         packed, bounds = done["token"].tobytes(), np.searchsorted(done["key"], np.arange(len(words) + 1) << 32) * 4
         decoded = self.db.sql(DECODE).to_arrow_table().column("bytes").to_pylist()
+        for name in ("tokens", "reached", "done"):
+            self.db.execute(f"DROP TABLE {name}")
         return [(packed[a:b], bytes.fromhex(text)) for a, b, text in zip(bounds.tolist(), bounds[1:].tolist(), decoded)]
 
     def learn(self, words: set[str]) -> None:
@@ -143,20 +166,24 @@ class WordEncoder:
         for word in words:
             if word not in self.words:
                 raw = word.encode("utf-8")
+                self.remembered += len(raw)
+                rank = self.ranks.get(raw)
                 # A word that is itself a token needs no merges.
-                if raw in self.ranks:
-                    self.words[word] = np.int32(self.ranks[raw]).tobytes(), raw
+                if rank is not None:
+                    self.words[word] = np.int32(rank).tobytes(), self.tokens[rank]
                 else:
                     (short if len(raw) <= SHORT_WORD else long).append((word, raw))
         for query, group in ((CONTRACT_SHORT, short), (CONTRACT_LONG, long)):
-            for at in range(0, len(group), WORDS_PER_QUERY):
-                names, raws = zip(*group[at:at + WORDS_PER_QUERY])
-                self.words.update(zip(names, self.contract(raws, query)))
+            sizes = np.cumsum([len(raw) for _, raw in group])
+            for some in np.split(np.arange(len(group)), np.flatnonzero(np.diff(sizes // BYTES_PER_QUERY)) + 1):
+                if len(some):
+                    names, raws = zip(*group[some[0]:some[-1] + 1])
+                    self.words.update(zip(names, self.contract(raws, query)))
 
     def digests(self, parts: pa.ListArray) -> pa.Table:
         """Token counts and digests of texts that are given as lists of their chunks."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+        if self.remembered > REMEMBERED_BYTES:
+            self.words, self.remembered = {}, 0
         chunked = parts.flatten().dictionary_encode()
         words = [split(chunk) for chunk in chunked.dictionary.to_pylist()]
         self.learn({w for ws in words for w in ws})
@@ -213,7 +240,7 @@ def round_trip(docs: DataFrame, ranks_path: str) -> Column:
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digests(texts: pa.Array) -> pa.Array:
         encoder = _encoder(content.value)
-        parts = [encoder.encode(texts[at:at + TEXTS_PER_CALL]) for at in range(0, len(texts), TEXTS_PER_CALL)]
+        parts = [encoder.encode(part) for part in slices(texts)]
         return pa.concat_tables(parts).to_struct_array().combine_chunks() if parts else pa.array([], _DIGESTS)
 
     return digests("text")
