@@ -17,6 +17,7 @@ import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ MAGIC = b"EFID"
 SAMPLE_EVERY = 64
 # Ids from which a file is closed; a longer document has a file of its own.
 IDS_PER_FILE = 4_000_000
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 500_000
+# Pieces that are encoded as one line.
+PIECES_PER_LINE = 200
 TEXTS_PER_CALL = 2000
 
 
@@ -101,8 +104,20 @@ def unpack(content: bytes) -> tuple[np.ndarray, EliasFano]:
     return np.frombuffer(content, f"<u{width}", offset=at), EliasFano(count, low_width, *parts)
 
 
+def pieces(word: str) -> tuple[str, str]:
+    """A word and the full stops and commas that close it, which the tokenizer treats apart.
+
+    ASCII letters are put in lower case, as the tokenizer does too, so that fewer pieces differ.
+    """
+    body = word.rstrip(".,")
+    # A capital I with a dot leaves that dot behind, which joins what follows.
+    if not body.isalpha() or "\u0130" in body:
+        return word, ""
+    return body.lower() if body.isascii() else body, word[len(body):]
+
+
 class WordTokenizer:
-    """A tokenizer that drops white space, applied to each distinct word once."""
+    """A lower-case tokenizer that drops white space, applied to each distinct piece of a word once."""
 
     def __init__(self, definition: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -110,29 +125,39 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {"": b""}
+
+    def learn(self, new: list[str]) -> None:
+        """Encode and remember pieces of words."""
+        plain = [piece for piece in new if piece.isalpha()]
+        for at in range(0, len(plain), PIECES_PER_LINE):
+            some = plain[at:at + PIECES_PER_LINE]
+            line = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            owners, packed = np.array(line.word_ids), np.array(line.ids, np.uint32).tobytes()
+            # A piece that the tokenizer cuts, unlike others of letters, is left for below.
+            if owners[-1] + 1 == len(some):
+                bounds = (np.searchsorted(owners, np.arange(len(some) + 1)) * 4).tolist()
+                self.known.update(zip(some, [packed[a:b] for a, b in zip(bounds, bounds[1:])]))
+        rest = [piece for piece in new if piece not in self.known]
+        for piece, encoding in zip(rest, self.tokenizer.encode_batch(rest, add_special_tokens=False)):
+            self.known[piece] = np.array(encoding.ids, np.uint32).tobytes()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Concatenated ids of ``texts``, each closed by ``end_id``, and ids per text."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {"": b""}
         parts = pc.split_pattern(pc.replace_substring(texts.fill_null(""), "\n", " "), " ")
         words = parts.flatten().dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        new = [w for w in distinct if w not in self.words]
-        for word, encoding in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.words[word] = np.array(encoding.ids, np.uint32).tobytes()
-        encoded = [self.words[w] for w in distinct]
-        # Each text ends with a word of its own that stands for the end id.
-        encoded.append(np.uint32(end_id).tobytes())
-        sizes = np.array([len(e) // 4 for e in encoded])
-        counts = np.diff(parts.offsets.to_numpy())
-        index = np.insert(words.indices.to_numpy(), counts.cumsum(), len(distinct))
-        lengths = sizes[index]
-        firsts = np.repeat((sizes.cumsum() - sizes)[index] - (lengths.cumsum() - lengths), lengths)
-        ids = np.frombuffer(b"".join(encoded), np.uint32)[firsts + np.arange(len(firsts))]
-        ends = lengths.cumsum()[(counts + 1).cumsum() - 1]
-        return ids, np.diff(ends, prepend=0)
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.known]
+        cut = list(map(pieces, new))
+        self.learn([piece for piece in dict.fromkeys(chain.from_iterable(cut)) if piece not in self.known])
+        self.known.update(zip(new, [self.known[body] + self.known[end] for body, end in cut]))
+        encoded = pa.array([self.known[word] for word in distinct], pa.binary()).take(words.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(parts.offsets, parts.offsets[0]), encoded), b"")
+        closed = pc.binary_join_element_wise(joined, np.uint32(end_id).tobytes(), b"")
+        counts = pc.binary_length(closed).to_numpy() // 4
+        return np.frombuffer(closed.buffers()[2] or b"", np.uint32, int(counts.sum())), counts.astype(np.int64)
 
 
 @lru_cache(maxsize=1)

@@ -185,7 +185,7 @@ class WordEncoder:
         if self.remembered > REMEMBERED_BYTES:
             self.words, self.remembered = {}, 0
         chunked = parts.flatten().dictionary_encode()
-        words = [split(chunk) for chunk in chunked.dictionary.to_pylist()]
+        words = [split(chunk) for chunk in chunked.dictionary.to_numpy(zero_copy_only=False).tolist()]
         self.learn({w for ws in words for w in ws})
         ids, decoded = [], []
         for ws in words:

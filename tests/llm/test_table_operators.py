@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 import corpus_pipeline
@@ -99,6 +100,21 @@ def test_token_ids_survive_the_files(spark, odd_documents, no_documents):
     assert id_store.read_documents(spark, empty).count() == 0
 
 
+def test_ids_of_odd_words_equal_the_library():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "rb") as file:
+        definition = file.read()
+    library, own = Tokenizer.from_buffer(definition), id_store.WordTokenizer(definition)
+    library.encode_special_tokens = True
+    texts = ["İstanbul İ, İ.", "ΑΣ ΑΣ, ΑΣ.Σ", "H̱ello H̱, Å.", "don't, it's. I'LL", "...,, a.b,c. ., .", "x² ½ ٣ abc123, 12.", "ǅungla ŉ ß, ẞ.",
+             "日本語, テキスト。", "á, b́.", "<|endoftext|>, x", " ", "", None, " a\u2003b, c", "The the THE the. The, " * 300]
+    for group in (texts, *[[text] for text in texts], texts[::-1]):
+        ids, counts = own.encode(pa.array(group, pa.string()), 1)
+        want = [[*library.encode(text or "", add_special_tokens=False).ids, 1] for text in group]
+        assert counts.tolist() == list(map(len, want)) and ids.tolist() == list(itertools.chain(*want))
+
+
 def _near(text: str, changes: int) -> str:
     words = text.split()
     for i in range(changes):
