@@ -15,12 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rosterflow.operators.common import bounded_broadcast, stage_table
+from rosterflow.operators.common import bounded_broadcast, stage_table, temporary_tables
 
 SHARDS = 40
 BITS = 4
-# Rows among which the values of a text column are ranked, about.
-SAMPLED_ROWS = 20_000
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -49,21 +47,29 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 def range_bounds(docs: DataFrame, dimensions: Sequence[str], ranges: int) -> dict[str, list]:
-    """For each dimension the values that cut ``docs`` into ``ranges`` of about equal row counts.
+    """For each dimension the values that end all but the last of ``ranges`` with about equal row counts.
 
-    Strings are ranked whole, in a sample of ``SAMPLED_ROWS`` rows, as a range partitioning does.
+    Every row with a value counts. The distinct values are counted and put in order over many
+    tasks, so a column may hold as many of them as there are rows.
     """
-    strings = [d for d in dimensions if dict(docs.dtypes)[d] == "string"]
-    steps = [i / ranges for i in range(1, ranges)]
-    bounds = docs.agg(F.count(F.lit(1)).alias("_rows"), *[
-        F.percentile_approx(d, steps, 10_000).alias(d) for d in dimensions if d not in strings]).first().asDict()
-    if strings:
-        share = min(1.0, SAMPLED_ROWS / max(1, bounds["_rows"]))
-        sample = docs.select(*strings).sample(share, seed=1).toArrow()
-        for d in strings:
-            values = sorted(v for v in sample.column(d).to_pylist() if v is not None)
-            bounds[d] = [values[int(step * len(values))] for step in steps] if values else []
-    return {d: bounds[d] or [] for d in dimensions}
+    values = docs.groupingSets([[d] for d in dimensions], *dimensions).agg(
+        F.grouping_id().alias("_dimension"), F.count("*").alias("_n")).dropna("all", subset=list(dimensions))
+    ranged = values.repartitionByRange("_dimension", *dimensions).withColumn("_part", F.spark_partition_id())
+    with temporary_tables():
+        # Written once: a range shuffle that ran twice could cut the values at other places.
+        stored = stage_table(ranged, "value-counts")
+        whole = Window.partitionBy("_dimension")
+        before = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        parts = stored.groupBy("_dimension", "_part").agg(F.sum("_n").alias("_rows")).select(
+            "_dimension", "_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"),
+            F.sum("_rows").over(whole).alias("_total"))
+        inside = Window.partitionBy("_dimension", "_part").orderBy(*dimensions)
+        counted = stored.withColumn("_inside", F.sum("_n").over(inside)).join(parts, ["_dimension", "_part"])
+        # A value ends the ranges whose last row it holds: several if it is frequent.
+        ends = counted.withColumn("_last", F.col("_before") + F.col("_inside")).withColumn("_ends", F.expr(
+            f"least(_last * {ranges} div _total, {ranges - 1}) - (_last - _n) * {ranges} div _total"))
+        found = sorted(ends.where("_ends > 0").select(*dimensions, "_last", "_ends").collect(), key=lambda r: r["_last"])
+    return {d: [r[d] for r in found if r[d] is not None for _ in range(r["_ends"])] for d in dimensions}
 
 
 def curve_position(docs: DataFrame, dimensions: Sequence[str], bits: int = BITS) -> Column:

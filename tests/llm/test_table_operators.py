@@ -44,6 +44,14 @@ def test_shards_of_ten_billion_rows(spark):
     assert (rows[-1]["shard"], rows[-1]["slot"]) == (39, total - 1 - starts[39])
 
 
+def test_every_row_counts_for_the_ranges(spark):
+    docs = spark.range(100_000).selectExpr("format_string('site%05d', id) AS source", "id * id AS size",
+                                           "CASE id % 4 WHEN 0 THEN 'en' WHEN 1 THEN 'de' WHEN 2 THEN 'en' END AS lang")
+    last = [25_000 * i - 1 for i in (1, 2, 3)]
+    assert hilbert.range_bounds(docs, ["source", "size", "lang"], 4) == {
+        "source": [f"site{i:05}" for i in last], "size": [i * i for i in last], "lang": ["de", "en", "en"]}
+
+
 def test_an_odd_value_leaves_shards_narrow(spark):
     rows = [(i, "word", "en", f"https://site{i % 16:02}.org") for i in range(4000)] + [(4000, "word", "en", "arxiv")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
