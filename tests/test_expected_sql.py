@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rosterflow.plans import audiences, batches, catalog, dedup, members, paging, sql
+from rosterflow.plans import audiences, batches, catalog, dedup, members, page_export, paging, sql
 from tests.conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 
 QUERIES = {
@@ -41,6 +41,7 @@ QUERIES = {
     "export_completeness": paging.export_completeness,
     "refetch_missing_pages": paging.refetch_missing_pages,
     "export_segments_from_pages": paging.export_segments_from_pages,
+    "export_pages_to_csv": page_export.export_pages_to_csv,
     "flatten_members": paging.flatten_members,
     "scan_member_pages": paging.scan_member_pages,
     "scan_segment_members": paging.scan_segment_members,
